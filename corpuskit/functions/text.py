@@ -99,9 +99,10 @@ def strip_unicode(col: Column | str) -> Column:
     return F.regexp_replace(_text(col), f"^{UNICODE_WS}+|{UNICODE_WS}+$", "")
 
 
-def ngrams(tokens: Column, n: int, sep: str = " ") -> Column:
+def ngrams(tokens: Column, n: int | Column, sep: str = " ") -> Column:
     """All runs of ``n`` consecutive tokens joined by ``sep``, in order of their first token."""
-    k = F.size(tokens) - F.lit(n) + F.lit(1)
+    nn = n if isinstance(n, Column) else F.lit(n)
+    k = F.size(tokens) - nn + F.lit(1)
     grams = F.transform(F.sequence(F.lit(1), F.greatest(k, F.lit(1))),
-                        lambda i: F.array_join(F.slice(tokens, i, n), sep))
+                        lambda i: F.array_join(F.slice(tokens, i, nn), sep))
     return F.when(k >= 1, grams).otherwise(F.array().cast("array<string>"))

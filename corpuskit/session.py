@@ -48,9 +48,14 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder for stored intermediate results under the shared checkpoint folder.
 
-    With ``fresh`` a new unique sub-folder is returned, so concurrent runs never collide.
+    Without ``spark.checkpoint.dir`` the session's warehouse folder is used, which a cluster also
+    places on shared storage. With ``fresh`` a new unique sub-folder is returned, so concurrent
+    runs never collide.
     """
-    root = checkpoint_root(spark).rstrip("/")
+    root = checkpoint_root(spark, required=False)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_corpuskit_work"
+    root = root.rstrip("/")
     if fresh:
         return f"{root}/corpuskit/{name}/{uuid.uuid4().hex}"
     return f"{root}/corpuskit/{name}"
