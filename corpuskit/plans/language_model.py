@@ -154,3 +154,102 @@ __all__ = [
     "encoded_sequences", "training_windows", "prepare_language_model", "bigram_losses",
     "evaluate_language_model", "heldout_perplexity", "fit_word_embeddings", "regroup_ordered",
 ]
+
+
+# --- reference SQL (DuckDB, input tables as views) stating what the jobs above return ----------------
+
+# Shared pieces: white-space tokens of a line, and the training vocabulary with <eos>.
+_TOKENS = r"list_filter(regexp_split_to_array(text, '[ \t\n\r\v\f]+'), x -> x <> '')"
+
+SPLIT_TOKEN_COUNTS_SQL = f"""
+WITH t AS (SELECT split, unnest({_TOKENS}) AS token FROM lm_lines)
+SELECT split, token, count(*) AS count FROM t GROUP BY split, token
+"""
+
+TRAINING_VOCAB_SQL = f"""
+WITH t AS (SELECT unnest(list_append({_TOKENS}, '<eos>')) AS token FROM lm_lines WHERE split = 'train'),
+c AS (SELECT token, count(*) AS count FROM t GROUP BY token)
+SELECT token, CAST(row_number() OVER (ORDER BY count DESC, token) - 1 AS INT) AS id, count FROM c
+"""
+
+TOKEN_SEQUENCE_SQL = f"""
+WITH l AS (SELECT split, line_no, list_append({_TOKENS}, '<eos>') AS toks FROM lm_lines),
+e AS (SELECT split, line_no, unnest(toks) AS token, generate_subscripts(toks, 1) AS i FROM l)
+SELECT split, row_number() OVER (PARTITION BY split ORDER BY line_no, i) - 1 AS pos, token FROM e
+"""
+
+KNOWN_TOKEN_IDS_SQL = f"""
+WITH l AS (SELECT line_id, split, {_TOKENS} AS toks FROM lm_lines),
+c AS (SELECT token, count(*) AS n FROM (SELECT unnest(toks) AS token FROM l WHERE split = 'train') GROUP BY token),
+v AS (SELECT token, CAST(row_number() OVER (ORDER BY n DESC, token) - 1 AS INT) AS id FROM c),
+e AS (SELECT line_id, unnest(toks) AS token, generate_subscripts(toks, 1) AS i FROM l),
+k AS (SELECT e.line_id, list(v.id ORDER BY e.i) AS ids FROM e JOIN v USING (token) GROUP BY e.line_id)
+SELECT l.line_id, l.split, COALESCE(k.ids, CAST([] AS INT[])) AS ids FROM l LEFT JOIN k USING (line_id)
+"""
+
+# Known-token sequences of every split (tokens then <eos> per line, unknown tokens removed), as
+# (split, pos, token, id); the window and bigram statements below start from it.
+_KNOWN_SEQUENCE = f"""
+l AS (SELECT split, line_no, list_append({_TOKENS}, '<eos>') AS toks FROM lm_lines),
+c AS (SELECT token, count(*) AS n FROM (SELECT unnest(toks) AS token FROM l WHERE split = 'train') GROUP BY token),
+v AS (SELECT token, CAST(row_number() OVER (ORDER BY n DESC, token) - 1 AS INT) AS id FROM c),
+e AS (SELECT split, line_no, unnest(toks) AS token, generate_subscripts(toks, 1) AS i FROM l),
+s AS (SELECT e.split, row_number() OVER (PARTITION BY e.split ORDER BY e.line_no, e.i) - 1 AS pos,
+             e.token, v.id, e.line_no
+      FROM e JOIN v USING (token))
+"""
+
+_WINDOWS = """
+g AS (SELECT split, count(*) // 20 AS lane_len FROM s GROUP BY split),
+d AS (SELECT s.split, s.pos // g.lane_len AS lane, s.pos % g.lane_len AS o, s.id,
+             (g.lane_len - 1) // 20 AS w
+      FROM s JOIN g USING (split) WHERE g.lane_len >= 1 AND s.pos < 20 * g.lane_len),
+xs AS (SELECT split, o // 20 AS step, lane, list(id ORDER BY o) AS x FROM d WHERE o < w * 20 GROUP BY ALL),
+ys AS (SELECT split, (o - 1) // 20 AS step, lane, list(id ORDER BY o) AS y FROM d
+       WHERE o >= 1 AND o <= w * 20 GROUP BY ALL)
+"""
+
+PREPARED_WINDOWS_SQL = f"""
+WITH {_KNOWN_SEQUENCE}, {_WINDOWS}
+SELECT split, CAST(step AS BIGINT) AS step, CAST(lane AS INT) AS lane, x, y FROM xs JOIN ys USING (split, step, lane)
+"""
+
+TRAINING_WINDOWS_SQL = f"""
+WITH {_KNOWN_SEQUENCE}, {_WINDOWS}
+SELECT CAST(step AS BIGINT) AS step, CAST(lane AS INT) AS lane, x, y
+FROM xs JOIN ys USING (split, step, lane) WHERE split = 'train'
+"""
+
+_BIGRAM = """
+h AS (SELECT split, pos, token, line_no,
+             lag(token, 1, '<eos>') OVER (PARTITION BY split ORDER BY pos) AS history FROM s),
+chw AS (SELECT history, token, count(*) AS chw FROM h WHERE split = 'train' GROUP BY ALL),
+ch AS (SELECT history, count(*) AS ch FROM h WHERE split = 'train' GROUP BY ALL),
+nv AS (SELECT count(*) AS vocab_size FROM v),
+scored AS (SELECT h.split, h.pos, h.token, h.history, h.line_no,
+                  -ln((COALESCE(chw.chw, 0) + 1.0) / (COALESCE(ch.ch, 0) + 1.0 * nv.vocab_size)) AS loss
+           FROM h LEFT JOIN chw USING (history, token) LEFT JOIN ch USING (history) CROSS JOIN nv)
+"""
+
+BIGRAM_LOSSES_SQL = f"""
+WITH {_KNOWN_SEQUENCE}, {_BIGRAM}
+SELECT split, pos, token, history, loss FROM scored WHERE split IN ('valid', 'test')
+"""
+
+SPLIT_PERPLEXITY_SQL = f"""
+WITH {_KNOWN_SEQUENCE}, {_BIGRAM},
+names AS (SELECT unnest(['train', 'valid', 'test']) AS split),
+a AS (SELECT split, count(*) AS n_tokens, exp(avg(loss)) AS perplexity FROM scored GROUP BY split)
+SELECT names.split, CAST(COALESCE(a.n_tokens, 0) AS BIGINT) AS n_tokens, a.perplexity
+FROM names LEFT JOIN a USING (split)
+"""
+
+HELDOUT_PERPLEXITY_SQL = f"""
+WITH {_KNOWN_SEQUENCE}, {_BIGRAM},
+per_line AS (SELECT split, line_no, count(*) AS n, sum(loss) AS total FROM scored
+             WHERE split IN ('valid', 'test') GROUP BY split, line_no)
+SELECT split, CAST(sum(n) AS BIGINT) AS n_tokens, count(*) AS n_lines,
+       exp(sum(total) / sum(n)) AS token_perplexity,
+       CASE WHEN avg(total / n) >= 300 THEN 'Infinity'::DOUBLE ELSE exp(avg(total / n)) END AS sentence_perplexity
+FROM per_line GROUP BY split
+"""
