@@ -1,7 +1,24 @@
-"""DuckDB SQL that states what a query returns, keyed by query name.
+"""DuckDB SQL that states what a job returns, keyed by job name, with the result's key columns.
 
 The statements live beside the code of each job as module constants; this module only gathers
 them. Each runs over the input tables registered as DuckDB views under their table names.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from corpuskit.plans import language_model as lm
+
+# job name -> (reference SQL, key columns of its result)
+ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
+    "token_counts": (lm.SPLIT_TOKEN_COUNTS_SQL, ("split", "token")),
+    "vocab_by_frequency": (lm.TRAINING_VOCAB_SQL, ("token",)),
+    "token_sequence": (lm.TOKEN_SEQUENCE_SQL, ("split", "pos")),
+    "encode_known_tokens": (lm.KNOWN_TOKEN_IDS_SQL, ("line_id",)),
+    "next_word_windows": (lm.TRAINING_WINDOWS_SQL, ("step", "lane")),
+    "prepare_language_model": (lm.PREPARED_WINDOWS_SQL, ("split", "step", "lane")),
+    "bigram_language_model": (lm.BIGRAM_LOSSES_SQL, ("split", "pos")),
+    "evaluate_language_model": (lm.SPLIT_PERPLEXITY_SQL, ("split",)),
+    "heldout_perplexity": (lm.HELDOUT_PERPLEXITY_SQL, ("split",)),
+}
+
+ORACLE_SQL: dict[str, str] = {name: sql for name, (sql, _) in ORACLES.items()}

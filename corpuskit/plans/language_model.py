@@ -159,7 +159,7 @@ __all__ = [
 # --- reference SQL (DuckDB, input tables as views) stating what the jobs above return ----------------
 
 # Shared pieces: white-space tokens of a line, and the training vocabulary with <eos>.
-_TOKENS = r"list_filter(regexp_split_to_array(text, '[ \t\n\r\v\f]+'), x -> x <> '')"
+_TOKENS = r"list_filter(regexp_split_to_array(text, '[ \t\n\r\v\f]+'), lambda x: x <> '')"
 
 SPLIT_TOKEN_COUNTS_SQL = f"""
 WITH t AS (SELECT split, unnest({_TOKENS}) AS token FROM lm_lines)
