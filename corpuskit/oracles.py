@@ -7,6 +7,7 @@ them. Each runs over the input tables registered as DuckDB views under their tab
 from __future__ import annotations
 
 from corpuskit.plans import language_model as lm
+from corpuskit.plans import parallel
 
 # job name -> (reference SQL, key columns of its result)
 ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -19,6 +20,17 @@ ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "bigram_language_model": (lm.BIGRAM_LOSSES_SQL, ("split", "pos")),
     "evaluate_language_model": (lm.SPLIT_PERPLEXITY_SQL, ("split",)),
     "heldout_perplexity": (lm.HELDOUT_PERPLEXITY_SQL, ("split",)),
+    "tokenize_text": (parallel.TOKENIZED_LINES_SQL, ("line_id",)),
+    "vocab_top_k": (parallel.CAPPED_VOCAB_SQL, ("lang", "id")),
+    "encode_tokens": (parallel.ENCODED_LINES_SQL, ("line_id",)),
+    "decode_ids": (parallel.DECODED_LINES_SQL, ("line_id",)),
+    "align_parallel": (parallel.ALIGNED_PAIRS_SQL, ("split", "line_no")),
+    "assign_buckets": (parallel.PAIR_BUCKETS_SQL, ("split", "line_no")),
+    "prepare_parallel_corpus": (parallel.PREPARED_PAIRS_SQL, ("split", "line_no")),
+    "seq2seq_features": (parallel.SEQ2SEQ_FEATURES_SQL, ("split", "line_no")),
+    "bucket_distribution": (parallel.BUCKET_SHARES_SQL, ("bucket",)),
+    "vocab_file_roundtrip": (parallel.VOCAB_FILES_SQL, ("lang", "id")),
+    "id_lines_roundtrip": (parallel.ID_LINES_SQL, ("split", "lang", "line_no")),
 }
 
 ORACLE_SQL: dict[str, str] = {name: sql for name, (sql, _) in ORACLES.items()}

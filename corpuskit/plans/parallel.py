@@ -256,3 +256,105 @@ def translate(sources: DataFrame, vocab: DataFrame, score_batch: Callable, batch
     text = decode_ids(decoded.withColumn("_key", F.struct("split", "line_no")), ["_key"], "ids",
                       vocab.filter(F.col("lang") == "ja").select("id", "token"), UNK, name="hypothesis")
     return text.select(F.col("_key.split").alias("split"), F.col("_key.line_no").alias("line_no"), "hypothesis")
+
+
+# --- reference SQL (DuckDB, input tables as views) stating what the jobs above return ----------------
+
+# Tokens of a parallel line: ASCII digits to 0, then each split-off punctuation character or run of
+# other non-white-space characters is a token.
+_PTOKENS = ("regexp_extract_all(regexp_replace(COALESCE(text, ''), '[0-9]', '0', 'g'), "
+            "'[.,!?\"'':;)(]|[^ \\t\\n\\r\\v\\f.,!?\"'':;)(]+')")
+
+TOKENIZED_LINES_SQL = f"SELECT line_id, {_PTOKENS} AS tokens FROM parallel_lines"
+
+
+def _vocab_sql(pairs_only: bool) -> str:
+    """Capped vocabulary per language from train lines (only paired ones with ``pairs_only``)."""
+    paired = """AND EXISTS (SELECT 1 FROM parallel_lines o WHERE o.split = p.split AND o.line_no = p.line_no
+                           AND o.lang <> p.lang)""" if pairs_only else ""
+    return f"""
+t AS (SELECT lang, unnest({_PTOKENS}) AS token FROM parallel_lines p WHERE split = 'train' {paired}),
+c AS (SELECT lang, token, count(*) AS count FROM t GROUP BY lang, token),
+r AS (SELECT * FROM (VALUES (0, '_PAD'), (1, '_GO'), (2, '_EOS'), (3, '_UNK')) AS r(id, token)),
+res AS (SELECT g.lang, r.id, r.token, COALESCE(c.count, 0) AS count
+        FROM (SELECT DISTINCT lang FROM c) g CROSS JOIN r LEFT JOIN c ON c.lang = g.lang AND c.token = r.token),
+rest AS (SELECT lang, token, count, row_number() OVER (PARTITION BY lang ORDER BY count DESC, token) + 3 AS id
+         FROM c WHERE token NOT IN ('_PAD', '_GO', '_EOS', '_UNK')),
+v AS (SELECT lang, CAST(id AS INT) AS id, token, CAST(count AS BIGINT) AS count FROM res
+      UNION ALL SELECT lang, CAST(id AS INT), token, CAST(count AS BIGINT) FROM rest WHERE id < 10000)
+"""
+
+
+def _encoded_sql(pairs_only: bool) -> str:
+    """Every line encoded with its language's vocabulary, unknown tokens as 3 (``e``)."""
+    return _vocab_sql(pairs_only) + f""",
+l AS (SELECT line_id, split, lang, line_no, {_PTOKENS} AS toks FROM parallel_lines),
+x AS (SELECT line_id, lang, unnest(toks) AS token, generate_subscripts(toks, 1) AS i FROM l),
+k AS (SELECT x.line_id, list(COALESCE(v.id, 3) ORDER BY x.i) AS ids, string_agg(COALESCE(v.token, '_UNK'), ' ' ORDER BY x.i) AS back
+      FROM x LEFT JOIN v ON v.lang = x.lang AND v.token = x.token GROUP BY x.line_id),
+e AS (SELECT l.line_id, l.split, l.lang, l.line_no, COALESCE(k.ids, CAST([] AS INT[])) AS ids,
+             COALESCE(k.back, '') AS back
+      FROM l LEFT JOIN k USING (line_id))
+"""
+
+
+CAPPED_VOCAB_SQL = f"WITH {_vocab_sql(False)} SELECT lang, id, token, count FROM v"
+
+ENCODED_LINES_SQL = f"WITH {_encoded_sql(False)} SELECT line_id, ids FROM e"
+
+DECODED_LINES_SQL = f"WITH {_encoded_sql(False)} SELECT line_id, back AS text FROM e WHERE lang = 'ja'"
+
+ALIGNED_PAIRS_SQL = """
+SELECT en.split, en.line_no, en.text AS source, ja.text AS target
+FROM parallel_lines en JOIN parallel_lines ja ON en.split = ja.split AND en.line_no = ja.line_no
+WHERE en.lang = 'en' AND ja.lang = 'ja'
+"""
+
+PAIR_BUCKETS_SQL = f"""
+WITH l AS (SELECT split, lang, line_no, len({_PTOKENS}) AS n FROM parallel_lines),
+p AS (SELECT en.split, en.line_no, CAST(en.n AS INT) AS src_len, CAST(ja.n + 1 AS INT) AS tgt_len
+      FROM l en JOIN l ja ON en.split = ja.split AND en.line_no = ja.line_no WHERE en.lang = 'en' AND ja.lang = 'ja')
+SELECT split, line_no, src_len, tgt_len,
+       CAST(CASE WHEN src_len < 5 AND tgt_len < 10 THEN 0 WHEN src_len < 10 AND tgt_len < 15 THEN 1
+                 WHEN src_len < 20 AND tgt_len < 25 THEN 2 WHEN src_len < 50 AND tgt_len < 50 THEN 3 END AS INT) AS bucket
+FROM p
+"""
+
+_PREPARED = _encoded_sql(True) + """,
+pr AS (SELECT en.split, en.line_no, en.ids AS src_ids, list_append(ja.ids, 2) AS tgt_ids
+       FROM e en JOIN e ja ON en.split = ja.split AND en.line_no = ja.line_no WHERE en.lang = 'en' AND ja.lang = 'ja'),
+b AS (SELECT *, CAST(CASE WHEN len(src_ids) < 5 AND len(tgt_ids) < 10 THEN 0 WHEN len(src_ids) < 10 AND len(tgt_ids) < 15 THEN 1
+                          WHEN len(src_ids) < 20 AND len(tgt_ids) < 25 THEN 2 WHEN len(src_ids) < 50 AND len(tgt_ids) < 50 THEN 3
+                     END AS INT) AS bucket FROM pr)
+"""
+
+PREPARED_PAIRS_SQL = f"WITH {_PREPARED} SELECT split, line_no, bucket, src_ids, tgt_ids FROM b WHERE bucket IS NOT NULL"
+
+SEQ2SEQ_FEATURES_SQL = f"""
+WITH {_PREPARED},
+s AS (SELECT split, line_no, bucket, src_ids, tgt_ids, [5, 10, 20, 50][bucket + 1] AS i_len,
+             [10, 15, 25, 50][bucket + 1] AS o_len FROM b WHERE bucket IS NOT NULL),
+f AS (SELECT split, line_no, bucket,
+             list_reverse(list_concat(src_ids, list_transform(range(i_len - len(src_ids)), lambda z: 0))) AS encoder,
+             list_concat([1], tgt_ids, list_transform(range(o_len - 1 - len(tgt_ids)), lambda z: 0)) AS decoder, o_len
+      FROM s)
+SELECT split, line_no, bucket, CAST(encoder AS INT[]) AS encoder, CAST(decoder AS INT[]) AS decoder,
+       CAST(list_append(decoder[2:o_len], 0) AS INT[]) AS labels,
+       CAST(list_transform(list_append(decoder[2:o_len], 0), lambda z: CASE WHEN z = 0 THEN 0.0 ELSE 1.0 END) AS FLOAT[]) AS weights
+FROM f
+"""
+
+BUCKET_SHARES_SQL = f"""
+WITH p AS ({PAIR_BUCKETS_SQL}),
+n AS (SELECT bucket, count(*) AS n_pairs FROM p WHERE split = 'train' AND bucket IS NOT NULL GROUP BY bucket),
+t AS (SELECT g.bucket, CAST(COALESCE(n.n_pairs, 0) AS BIGINT) AS n_pairs
+      FROM (SELECT CAST(unnest([0, 1, 2, 3]) AS INT) AS bucket) g LEFT JOIN n USING (bucket))
+SELECT bucket, n_pairs,
+       CASE WHEN sum(n_pairs) OVER () > 0 THEN n_pairs / sum(n_pairs) OVER () END AS share,
+       CASE WHEN sum(n_pairs) OVER () > 0 THEN sum(n_pairs) OVER (ORDER BY bucket) / sum(n_pairs) OVER () END AS cumulative_share
+FROM t
+"""
+
+VOCAB_FILES_SQL = f"WITH {_vocab_sql(True)} SELECT lang, id, token FROM v"
+
+ID_LINES_SQL = f"WITH {_encoded_sql(True)} SELECT split, lang, line_no, ids FROM e"
