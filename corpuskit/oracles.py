@@ -7,7 +7,7 @@ them. Each runs over the input tables registered as DuckDB views under their tab
 from __future__ import annotations
 
 from corpuskit.plans import language_model as lm
-from corpuskit.plans import parallel
+from corpuskit.plans import parallel, runs, translations
 
 # job name -> (reference SQL, key columns of its result)
 ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -31,6 +31,22 @@ ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "bucket_distribution": (parallel.BUCKET_SHARES_SQL, ("bucket",)),
     "vocab_file_roundtrip": (parallel.VOCAB_FILES_SQL, ("lang", "id")),
     "id_lines_roundtrip": (parallel.ID_LINES_SQL, ("split", "lang", "line_no")),
+    "sentence_bleu": (translations.SENTENCE_BLEU_SQL, ("hyp_id",)),
+    "bleu_summary": (translations.BLEU_SUMMARY_SQL, ("run_id", "split")),
+    "evaluate_translations": (translations.RUN_BLEU_SQL, ("run_id",)),
+    "latest_translations": (translations.LATEST_DECODES_SQL, ("run_id", "split", "line_no")),
+    "upsert_run_metrics": (runs.REDUCED_LOG_SQL, ("run_id", "metric", "step")),
+    "stream_run_metrics_latest": (runs.LATEST_VALUES_SQL, ("run_id", "metric", "step")),
+    "run_summary": (runs.RUN_SUMMARY_SQL, ("run_id",)),
+    "running_perplexity": (runs.RUNNING_PERPLEXITY_SQL, ("run_id", "step")),
+    "checkpoint_rollup": (runs.BLOCK_ROLLUP_SQL, ("run_id", "block")),
+    "stream_checkpoint_rollup": (runs.BLOCK_ROLLUP_SQL, ("run_id", "block")),
+    "patience_stop": (runs.PATIENCE_STOP_SQL, ("run_id",)),
+    "rising_metric_stop": (runs.RISING_STOP_SQL, ("run_id",)),
+    "plateau_report": (runs.PLATEAU_SQL, ("run_id", "step")),
+    "run_metrics_report": (runs.METRICS_REPORT_SQL, ("run_id", "step")),
+    "compare_runs": (runs.RUN_SERIES_SQL, ("run_id", "step", "series")),
+    "fit_linear": (runs.LINE_FIT_SQL, ("run_id", "metric")),
 }
 
 ORACLE_SQL: dict[str, str] = {name: sql for name, (sql, _) in ORACLES.items()}
