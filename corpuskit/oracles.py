@@ -7,7 +7,7 @@ them. Each runs over the input tables registered as DuckDB views under their tab
 from __future__ import annotations
 
 from corpuskit.plans import language_model as lm
-from corpuskit.plans import parallel, runs, translations
+from corpuskit.plans import parallel, runs, translations, vectors
 
 # job name -> (reference SQL, key columns of its result)
 ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -47,6 +47,15 @@ ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "run_metrics_report": (runs.METRICS_REPORT_SQL, ("run_id", "step")),
     "compare_runs": (runs.RUN_SERIES_SQL, ("run_id", "step", "series")),
     "fit_linear": (runs.LINE_FIT_SQL, ("run_id", "metric")),
+    "load_word_vectors": (vectors.KEPT_VECTORS_SQL, ("token",)),
+    "lookup_embeddings": (vectors.TOKEN_VECTORS_SQL, ("line_id", "pos")),
+    "pair_similarity": (vectors.PAIR_SIMILARITY_SQL, ("probe_id",)),
+    "similarity_probe": (vectors.PROBE_SCORE_SQL, ("n_probes",)),
+    "accuracy": (vectors.GROUP_ACCURACY_SQL, ("group",)),
+    "cross_entropy": (vectors.MEAN_CROSS_ENTROPY_SQL, ("n",)),
+    "greedy_decode": (vectors.GREEDY_IDS_SQL, ("word_id",)),
+    "vector_stats": (vectors.VALUE_HISTOGRAM_SQL, ("bin",)),
+    "mean_embedding": (vectors.SENTENCE_MEANS_SQL, ("line_id",)),
 }
 
 ORACLE_SQL: dict[str, str] = {name: sql for name, (sql, _) in ORACLES.items()}

@@ -204,3 +204,113 @@ def mean_embedding(lines: DataFrame, kept: DataFrame, include_pad: bool = False,
     missing = with_vec.filter(F.col("embedding").isNull()).select("line_id", empty_value.alias("embedding"))
     empty = t.filter(F.size("_w") == 0).select("line_id", empty_value.alias("embedding"))
     return with_vec.filter(F.col("embedding").isNotNull()).unionByName(missing).unionByName(empty)
+
+
+# --- reference SQL (DuckDB, input tables as views) stating what the jobs above return ----------------
+
+# Kept vectors: exactly 50 finite values, one row per token (least word_id); and the <unk> vector.
+_KEPT = """
+kept AS (SELECT token, word_id, vector FROM (
+           SELECT *, row_number() OVER (PARTITION BY token ORDER BY word_id) AS rn FROM word_vectors
+           WHERE vector IS NOT NULL AND len(vector) = 50 AND len(list_filter(vector, lambda x: isfinite(x))) = 50)
+         WHERE rn = 1),
+unk AS (SELECT vector AS uvec FROM kept WHERE token = '<unk>')
+"""
+
+# Examples read from rows with exactly 50 non-null values.
+_EXAMPLES = """
+ex AS (SELECT word_id, token, vector, CAST(vector[1:5] AS DOUBLE[]) AS logits, CAST(((word_id % 5) + 5) % 5 AS INT) AS label
+       FROM word_vectors WHERE vector IS NOT NULL AND len(vector) = 50 AND len(list_filter(vector, lambda x: x IS NOT NULL)) = 50)
+"""
+
+KEPT_VECTORS_SQL = f"WITH {_KEPT} SELECT token, word_id, vector FROM kept"
+
+TOKEN_VECTORS_SQL = f"""
+WITH {_KEPT},
+l AS (SELECT line_id, list_filter(regexp_split_to_array(text, '[ \\t\\n\\r\\v\\f]+'), lambda x: x <> '') AS toks FROM lm_lines),
+e AS (SELECT line_id, unnest(toks) AS token, generate_subscripts(toks, 1) - 1 AS pos FROM l)
+SELECT e.line_id, CAST(e.pos AS INT) AS pos, e.token, COALESCE(k.vector, unk.uvec) AS vector
+FROM e LEFT JOIN kept k ON k.token = e.token LEFT JOIN unk ON true
+"""
+
+_PAIR_SIMS = _KEPT + """,
+w AS (SELECT probe_id, 'a' AS role, a AS word FROM probes UNION ALL SELECT probe_id, 'b', b FROM probes
+      UNION ALL SELECT probe_id, 'c', c FROM probes UNION ALL SELECT probe_id, 'd', d FROM probes),
+x AS (SELECT w.probe_id, w.role, CASE WHEN k.token IS NULL THEN '<unk>' ELSE w.word END AS vkey,
+             CAST(COALESCE(k.vector, unk.uvec) AS DOUBLE[]) AS v, k.token IS NULL AS unknown
+      FROM w LEFT JOIN kept k ON k.token = w.word LEFT JOIN unk ON true),
+p AS (SELECT probe_id,
+             any_value(vkey) FILTER (WHERE role = 'a') AS ka, any_value(v) FILTER (WHERE role = 'a') AS va,
+             any_value(vkey) FILTER (WHERE role = 'b') AS kb, any_value(v) FILTER (WHERE role = 'b') AS vb,
+             any_value(vkey) FILTER (WHERE role = 'c') AS kc, any_value(v) FILTER (WHERE role = 'c') AS vc,
+             any_value(vkey) FILTER (WHERE role = 'd') AS kd, any_value(v) FILTER (WHERE role = 'd') AS vd,
+             CAST(count(*) FILTER (WHERE unknown) AS INT) AS unknown
+      FROM x GROUP BY probe_id),
+c AS (SELECT probe_id, unknown, ka = kb AND va IS NOT NULL AS same_ab, kc = kd AND vc IS NOT NULL AS same_cd,
+             CASE WHEN list_inner_product(va, va) > 0 AND list_inner_product(vb, vb) > 0
+                  THEN list_inner_product(va, vb) / (sqrt(list_inner_product(va, va)) * sqrt(list_inner_product(vb, vb))) END AS cos_ab,
+             CASE WHEN list_inner_product(vc, vc) > 0 AND list_inner_product(vd, vd) > 0
+                  THEN list_inner_product(vc, vd) / (sqrt(list_inner_product(vc, vc)) * sqrt(list_inner_product(vd, vd))) END AS cos_cd
+      FROM p),
+s AS (SELECT probe_id, CASE WHEN same_ab AND cos_ab IS NOT NULL THEN 1.0 ELSE cos_ab END AS sim_ab,
+             CASE WHEN same_cd AND cos_cd IS NOT NULL THEN 1.0 ELSE cos_cd END AS sim_cd, unknown FROM c)
+"""
+
+PAIR_SIMILARITY_SQL = f"WITH {_PAIR_SIMS} SELECT probe_id, sim_ab, sim_cd, unknown FROM s"
+
+PROBE_SCORE_SQL = f"""
+WITH {_PAIR_SIMS}
+SELECT count(*) AS n_probes, count(*) FILTER (WHERE sim_ab IS NOT NULL AND sim_cd IS NOT NULL) AS n_scored,
+       count(*) FILTER (WHERE sim_ab > sim_cd) AS score FROM s
+"""
+
+GROUP_ACCURACY_SQL = f"""
+WITH {_EXAMPLES},
+t AS (SELECT CASE WHEN regexp_matches(token, '\\p{{Lu}}') THEN 'upper' ELSE 'lower' END AS grp,
+             CAST(list_position(logits, list_max(logits)) - 1 = label AS DOUBLE) AS ok FROM ex)
+SELECT grp AS "group", count(*) AS n, avg(ok) AS accuracy FROM t GROUP BY grp
+UNION ALL SELECT 'all', count(*), avg(ok) FROM t
+"""
+
+MEAN_CROSS_ENTROPY_SQL = f"""
+WITH {_EXAMPLES},
+l AS (SELECT list_max(logits) + ln(list_sum(list_transform(logits, lambda x: exp(x - list_max(logits)))))
+             - logits[label + 1] AS loss FROM ex)
+SELECT count(*) AS n, avg(loss) AS mean_loss, avg(loss) AS total FROM l
+"""
+
+GREEDY_IDS_SQL = """
+WITH f AS (SELECT word_id, CAST(vector AS DOUBLE[]) AS v FROM word_vectors
+           WHERE vector IS NOT NULL AND len(vector) = 50 AND len(list_filter(vector, lambda x: x IS NOT NULL)) = 50),
+b AS (SELECT word_id, list_transform(range(5), lambda p: CAST(list_position(v[p * 10 + 1:p * 10 + 10],
+                                                                       list_max(v[p * 10 + 1:p * 10 + 10])) - 1 AS INT)) AS best
+      FROM f)
+SELECT word_id, CASE WHEN COALESCE(list_position(best, 2), 0) > 0 THEN best[1:list_position(best, 2) - 1] ELSE best END AS ids
+FROM b
+"""
+
+VALUE_HISTOGRAM_SQL = """
+WITH v AS (SELECT CAST(unnest(vector) AS DOUBLE) AS v FROM word_vectors WHERE vector IS NOT NULL),
+vv AS (SELECT v FROM v WHERE v IS NOT NULL),
+b AS (SELECT CASE WHEN v < -4.0 THEN 0 WHEN v >= 4.0 THEN 21 ELSE CAST(floor(20 * (v + 4.0) / 8.0) AS INT) + 1 END AS bin, v FROM vv),
+c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin),
+totals AS (SELECT count(*) AS n_values, count(*) FILTER (WHERE v = 0) / count(*) AS zero_fraction,
+                  min(v) AS min_value, max(v) AS max_value FROM vv),
+g AS (SELECT CAST(unnest(range(22)) AS INT) AS bin)
+SELECT g.bin, CASE WHEN g.bin >= 1 THEN -4.0 + (g.bin - 1) * 0.4 END AS lower,
+       CASE WHEN g.bin <= 20 THEN -4.0 + g.bin * 0.4 END AS upper, COALESCE(c.n, 0) AS count,
+       totals.n_values, totals.zero_fraction, totals.min_value, totals.max_value
+FROM g LEFT JOIN c USING (bin) CROSS JOIN totals
+"""
+
+SENTENCE_MEANS_SQL = f"""
+WITH {_KEPT},
+l AS (SELECT line_id, list_filter(string_split(COALESCE(text, ''), ' '), lambda x: x <> '') AS w FROM polarity_lines),
+e AS (SELECT line_id, unnest(w) AS word FROM l),
+x AS (SELECT e.line_id, CAST(COALESCE(k.vector, unk.uvec) AS DOUBLE[]) AS v
+      FROM e LEFT JOIN kept k ON k.token = e.word LEFT JOIN unk ON true),
+d AS (SELECT line_id, generate_subscripts(v, 1) AS i, unnest(v) AS val FROM x WHERE v IS NOT NULL),
+m AS (SELECT line_id, i, avg(val) AS mv FROM d GROUP BY line_id, i),
+agg AS (SELECT line_id, list(mv ORDER BY i) AS embedding FROM m GROUP BY line_id)
+SELECT l.line_id, agg.embedding FROM l LEFT JOIN agg USING (line_id)
+"""
