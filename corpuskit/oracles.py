@@ -7,7 +7,7 @@ them. Each runs over the input tables registered as DuckDB views under their tab
 from __future__ import annotations
 
 from corpuskit.plans import language_model as lm
-from corpuskit.plans import parallel, runs, translations, vectors
+from corpuskit.plans import parallel, reviews, runs, sentences, translations, vectors
 
 # job name -> (reference SQL, key columns of its result)
 ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -56,6 +56,18 @@ ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "greedy_decode": (vectors.GREEDY_IDS_SQL, ("word_id",)),
     "vector_stats": (vectors.VALUE_HISTOGRAM_SQL, ("bin",)),
     "mean_embedding": (vectors.SENTENCE_MEANS_SQL, ("line_id",)),
+    "ingest_reviews": (reviews.INGESTED_CORPUS_SQL, ("review_id",)),
+    "corpus_csv_roundtrip": (reviews.CSV_ROWS_SQL, ("review_id",)),
+    "export_label_lines": (reviews.LABEL_LINES_SQL, ("review_id",)),
+    "corpus_profile": (reviews.CORPUS_PROFILE_SQL, ("split",)),
+    "heavy_hitter_tokens": (reviews.TOP_TOKENS_SQL, ("token",)),
+    "bag_of_words": (reviews.BAG_OF_WORDS_SQL, ("review_id", "term")),
+    "tfidf": (reviews.TFIDF_SQL, ("review_id", "term")),
+    "clean_text": (sentences.CLEANED_LINES_SQL, ("line_id",)),
+    "ngram_vocab": (sentences.NGRAM_VOCAB_SQL, ("n", "gram")),
+    "prepare_review_classification": (sentences.PREPARED_REVIEWS_SQL, ("review_id",)),
+    "materialize_prepared_splits": (sentences.PREPARED_VARIANTS_SQL, ("max_n", "split")),
+    "merge_corpora": (sentences.MERGED_CORPORA_SQL, ()),
 }
 
 ORACLE_SQL: dict[str, str] = {name: sql for name, (sql, _) in ORACLES.items()}

@@ -167,3 +167,67 @@ def tfidf(corpus: DataFrame, max_features: int = 10000) -> DataFrame:
     w = bow.join(F.broadcast(idf), "term").withColumn("_raw", F.col("count") * F.col("_idf"))
     norms = w.groupBy("review_id").agg(F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
     return w.join(norms, "review_id").select("review_id", "term", (F.col("_raw") / F.col("_norm")).alias("weight"))
+
+
+# --- reference SQL (DuckDB, input tables as views) stating what the jobs above return ----------------
+
+# The ingested corpus: rows with a valid review path, one per review_id, split/label/rating from the path.
+CORPUS_CTE = """
+corpus AS (
+  SELECT review_id, regexp_extract(lower(path), '^(train|test|unsup)/(pos|neg|unsup)/([0-9]+)_([0-9]+)\\.txt$', 1) AS split,
+         regexp_extract(lower(path), '^(train|test|unsup)/(pos|neg|unsup)/([0-9]+)_([0-9]+)\\.txt$', 2) AS label,
+         TRY_CAST(regexp_extract(lower(path), '^(train|test|unsup)/(pos|neg|unsup)/([0-9]+)_([0-9]+)\\.txt$', 4) AS INT) AS rating,
+         movie_id, COALESCE(text, '') AS text
+  FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY path, text) AS rn FROM reviews
+        WHERE regexp_matches(lower(path), '^(train|test|unsup)/(pos|neg|unsup)/([0-9]+)_([0-9]+)\\.txt$'))
+  WHERE rn = 1)
+"""
+
+# White-space tokens of a review's text.
+_WS_TOKENS = "list_filter(regexp_split_to_array(text, '[ \\t\\n\\r\\v\\f]+'), lambda x: x <> '')"
+
+# Kept terms: the 10,000 terms with the highest corpus count (ties by term); ``terms`` holds every occurrence.
+_TOP_TERMS = CORPUS_CTE + """,
+terms AS (SELECT review_id, unnest(regexp_extract_all(lower(text), '[\\p{L}\\p{N}_]{2,}')) AS term FROM corpus),
+top AS (SELECT term FROM terms GROUP BY term ORDER BY count(*) DESC, term LIMIT 10000),
+bow AS (SELECT review_id, term, count(*) AS count FROM terms SEMI JOIN top USING (term) GROUP BY review_id, term)
+"""
+
+INGESTED_CORPUS_SQL = f"""
+WITH {CORPUS_CTE}
+SELECT review_id, split, label, rating, movie_id, text, CAST(length(text) AS INT) AS n_chars FROM corpus
+"""
+
+CSV_ROWS_SQL = f"WITH {CORPUS_CTE} SELECT review_id, text, label FROM corpus"
+
+LABEL_LINES_SQL = f"""
+WITH {CORPUS_CTE}
+SELECT review_id, split, regexp_replace(text, '[\\r\\n]', ' ', 'g') || ' __label__' || label || ' ' AS line
+FROM corpus WHERE split IN ('train', 'test') AND label IN ('pos', 'neg')
+"""
+
+CORPUS_PROFILE_SQL = f"""
+WITH {CORPUS_CTE},
+t AS (SELECT review_id, split, {_WS_TOKENS} AS toks FROM corpus),
+d AS (SELECT split, count(DISTINCT token) AS n_distinct_tokens FROM (SELECT split, unnest(toks) AS token FROM t) GROUP BY split)
+SELECT split, count(*) AS n_docs, count(*) FILTER (WHERE len(toks) = 0) AS n_empty, CAST(max(len(toks)) AS INT) AS max_tokens,
+       CAST(sum(len(toks)) AS BIGINT) AS total_tokens, CAST(COALESCE(any_value(d.n_distinct_tokens), 0) AS BIGINT) AS n_distinct_tokens
+FROM t LEFT JOIN d USING (split) GROUP BY split
+"""
+
+TOP_TOKENS_SQL = f"""
+WITH {CORPUS_CTE},
+t AS (SELECT unnest(list_filter(regexp_split_to_array(lower(text), '[ \\t\\n\\r\\v\\f]+'), lambda x: x <> '')) AS token FROM corpus)
+SELECT token, count(*) AS est_count FROM t GROUP BY token ORDER BY count(*) DESC, token LIMIT 100
+"""
+
+BAG_OF_WORDS_SQL = f"WITH {_TOP_TERMS} SELECT review_id, term, count FROM bow"
+
+TFIDF_SQL = f"""
+WITH {_TOP_TERMS},
+n AS (SELECT count(*) AS n_docs FROM corpus),
+df AS (SELECT term, count(*) AS df FROM bow GROUP BY term),
+w AS (SELECT bow.review_id, bow.term, bow.count * (ln((1.0 + n.n_docs) / (1.0 + df.df)) + 1) AS raw
+      FROM bow JOIN df USING (term) CROSS JOIN n)
+SELECT review_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_id)) AS weight FROM w
+"""

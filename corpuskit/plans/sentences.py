@@ -213,3 +213,97 @@ def merge_corpora(polarity: DataFrame, reviews_raw: DataFrame) -> DataFrame:
         F.lit("reviews").alias("source"), F.col("review_id").alias("doc_id"),
         F.when(lab == "pos", 1).otherwise(0).alias("label"), F.coalesce("text", F.lit("")).alias("text"))
     return a.unionByName(b)
+
+
+# --- reference SQL (DuckDB, input tables as views) stating what the jobs above return ----------------
+
+def clean_sentence_sql(text: str) -> str:
+    """DuckDB expression cleaning ``text`` as ``clean_sentence`` does."""
+    s = f"regexp_replace(COALESCE({text}, ''), '[^A-Za-z0-9(),!?''`]', ' ', 'g')"
+    for suffix in ["''s", "''ve", "n''t", "''re", "''d", "''ll"]:
+        s = f"regexp_replace({s}, '{suffix}', ' {suffix}', 'g')"
+    for p in [",", "!", "\\(", "\\)", "\\?"]:
+        s = f"regexp_replace({s}, '{p}', ' {p[-1]} ', 'g')"
+    return f"lower(trim(regexp_replace({s}, ' {{2,}}', ' ', 'g')))"
+
+
+def _words_sql(text: str) -> str:
+    return f"list_filter(string_split({text}, ' '), lambda x: x <> '')"
+
+
+def _grams_sql(orders: str) -> str:
+    """Gram rows ``(review_id, split, label, n, seq_pos, gram)`` of the cleaned words in CTE ``rw``."""
+    return f"""
+gr AS (SELECT review_id, split, label, n, len(w) AS nw,
+              unnest(list_transform(range(1, len(w) - n + 2),
+                                    lambda i: struct_pack(p := i - 1, g := array_to_string(w[i:i + n - 1], ' ')))) AS x
+       FROM rw, (SELECT unnest({orders}) AS n)),
+g AS (SELECT review_id, split, label, n, x.g AS gram,
+             x.p + CASE n WHEN 1 THEN 0 WHEN 2 THEN greatest(nw, 0) ELSE greatest(nw, 0) + greatest(nw - 1, 0) END AS seq_pos
+      FROM gr)
+"""
+
+
+def _kept_grams_sql() -> str:
+    return """
+c AS (SELECT n, gram, count(*) AS count FROM g WHERE split = 'train' GROUP BY n, gram),
+kept AS (SELECT n, gram, count, rank FROM (
+           SELECT *, CAST(row_number() OVER (PARTITION BY n ORDER BY count DESC, gram) AS INT) AS rank FROM c)
+         WHERE rank <= CASE n WHEN 1 THEN 9999 WHEN 2 THEN 4999 ELSE 2499 END)
+"""
+
+
+def _prepared_sql(max_n: int) -> str:
+    """Prepared review rows ``(review_id, split, label, ids)`` for grams of orders 1..max_n (CTE ``prep``)."""
+    from corpuskit.plans.reviews import CORPUS_CTE
+
+    orders = "[" + ", ".join(str(n) for n in range(1, max_n + 1)) + "]"
+    return CORPUS_CTE + f""",
+rw AS (SELECT review_id, split, CASE WHEN label = 'pos' THEN 1 ELSE 0 END AS label, {_words_sql(clean_sentence_sql('text'))} AS w
+       FROM corpus WHERE split IN ('train', 'test') AND label IN ('pos', 'neg')),
+{_grams_sql(orders)},
+{_kept_grams_sql()},
+firsts AS (SELECT g.n, g.gram, min(struct_pack(r := g.review_id, s := g.seq_pos)) AS f
+           FROM g SEMI JOIN kept USING (n, gram) WHERE g.split = 'train' GROUP BY g.n, g.gram),
+ids AS (SELECT n, gram, CAST(row_number() OVER (ORDER BY f.r, f.s) AS INT) AS id FROM firsts),
+enc AS (SELECT g.review_id, list(COALESCE(ids.id, 0) ORDER BY g.seq_pos) AS e
+        FROM g LEFT JOIN ids USING (n, gram) WHERE g.seq_pos < 300 GROUP BY g.review_id),
+prep AS (SELECT rw.review_id, rw.split, CAST(rw.label AS INT) AS label,
+                list_concat(COALESCE(enc.e, CAST([] AS INT[])),
+                            list_transform(range(300 - len(COALESCE(enc.e, []))), lambda z: 0)) AS ids
+         FROM rw LEFT JOIN enc USING (review_id))
+"""
+
+
+CLEANED_LINES_SQL = f"SELECT line_id, {clean_sentence_sql('text')} AS clean FROM polarity_lines"
+
+
+def _ngram_vocab_sql() -> str:
+    from corpuskit.plans.reviews import CORPUS_CTE
+
+    return f"""
+WITH {CORPUS_CTE},
+rw AS (SELECT review_id, split, 0 AS label, {_words_sql(clean_sentence_sql('text'))} AS w FROM corpus WHERE split = 'train'),
+{_grams_sql('[1, 2, 3]')},
+{_kept_grams_sql()}
+SELECT CAST(n AS INT) AS n, gram, count, rank FROM kept
+"""
+
+
+NGRAM_VOCAB_SQL = _ngram_vocab_sql()
+
+PREPARED_REVIEWS_SQL = f"WITH {_prepared_sql(3)} SELECT review_id, split, label, CAST(ids AS INT[]) AS ids FROM prep"
+
+PREPARED_VARIANTS_SQL = "\nUNION ALL\n".join(
+    f"(WITH {_prepared_sql(m)} SELECT CAST({m} AS INT) AS max_n, split, count(*) AS n_rows, "
+    f"CAST(sum(len(list_filter(ids, lambda z: z <> 0))) AS BIGINT) AS n_nonzero FROM prep GROUP BY split)"
+    for m in (1, 2, 3))
+
+MERGED_CORPORA_SQL = """
+SELECT 'polarity' AS source, line_id AS doc_id, CASE WHEN file = 'sentences.pos' THEN 1 ELSE 0 END AS label, text
+FROM polarity_lines
+UNION ALL
+SELECT 'reviews', review_id, CASE WHEN regexp_extract(lower(path), '^(train|test)/(pos|neg)/', 2) = 'pos' THEN 1 ELSE 0 END,
+       COALESCE(text, '')
+FROM reviews WHERE regexp_matches(lower(path), '^(train|test)/(pos|neg)/')
+"""

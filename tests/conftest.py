@@ -108,6 +108,12 @@ def assert_same_rows(actual_pdf, expected_pdf, key, rel: float = 1e-6):
     got = rows_of(actual_pdf, columns)
     want = rows_of(expected_pdf, columns)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    if not key:
+        from collections import Counter
+
+        extra, missing = Counter(got) - Counter(want), Counter(want) - Counter(got)
+        assert not extra and not missing, f"rows differ, e.g. {list(extra)[:2]} vs {list(missing)[:2]}"
+        return
     kidx = [columns.index(k) for k in key]
 
     def keyed(rows):
