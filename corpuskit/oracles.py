@@ -7,7 +7,7 @@ them. Each runs over the input tables registered as DuckDB views under their tab
 from __future__ import annotations
 
 from corpuskit.plans import language_model as lm
-from corpuskit.plans import parallel, reviews, runs, sentences, translations, vectors
+from corpuskit.plans import parallel, reviews, runs, sentences, translations, trees, vectors
 
 # job name -> (reference SQL, key columns of its result)
 ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -68,6 +68,15 @@ ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "prepare_review_classification": (sentences.PREPARED_REVIEWS_SQL, ("review_id",)),
     "materialize_prepared_splits": (sentences.PREPARED_VARIANTS_SQL, ("max_n", "split")),
     "merge_corpora": (sentences.MERGED_CORPORA_SQL, ()),
+    "read_polarity_lines": (sentences.POLARITY_EXAMPLES_SQL, ("line_id",)),
+    "expand_ngrams": (sentences.SENTENCE_NGRAMS_SQL, ("line_id", "n")),
+    "mask_rare_ngrams": (sentences.MASKED_GRAMS_SQL, ("line_id",)),
+    "pad_sequences": (sentences.PADDED_WORDS_SQL, ("line_id",)),
+    "vocab_first_seen": (sentences.FIRST_SEEN_SQL, ("token",)),
+    "read_sentiment_trees": (trees.PARSED_TREES_SQL, ("line_id",)),
+    "encode_labels": (trees.BINARY_LABELS_SQL, ("line_id",)),
+    "vocab_min_count": (trees.TREE_VOCAB_SQL, ("token",)),
+    "prepare_tree_sentiment": (trees.TREE_EXAMPLES_SQL, ("line_id",)),
 }
 
 ORACLE_SQL: dict[str, str] = {name: sql for name, (sql, _) in ORACLES.items()}

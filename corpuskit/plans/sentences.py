@@ -307,3 +307,40 @@ SELECT 'reviews', review_id, CASE WHEN regexp_extract(lower(path), '^(train|test
        COALESCE(text, '')
 FROM reviews WHERE regexp_matches(lower(path), '^(train|test)/(pos|neg)/')
 """
+
+_LINE_WORDS = _words_sql("COALESCE(text, '')")
+
+POLARITY_EXAMPLES_SQL = """
+SELECT line_id, CASE WHEN file = 'sentences.pos' THEN 1 ELSE 0 END AS label,
+       CASE WHEN file = 'sentences.pos' THEN [0, 1] ELSE [1, 0] END AS one_hot,
+       regexp_replace(text, '^[\\x{0009}-\\x{000D}\\x{0020}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\x{0009}-\\x{000D}\\x{0020}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g') AS text
+FROM polarity_lines
+"""
+
+SENTENCE_NGRAMS_SQL = f"""
+WITH l AS (SELECT line_id, {_LINE_WORDS} AS w FROM polarity_lines)
+SELECT line_id, CAST(n AS INT) AS n, list_transform(range(1, len(w) - n + 2), lambda i: array_to_string(w[i:i + n - 1], ' ')) AS grams
+FROM l, (SELECT unnest([1, 2, 3]) AS n)
+"""
+
+MASKED_GRAMS_SQL = f"""
+WITH rw AS (SELECT line_id AS review_id, 'train' AS split, 0 AS label, {_LINE_WORDS} AS w FROM polarity_lines),
+{_grams_sql('[1, 2, 3]')},
+{_kept_grams_sql()},
+m AS (SELECT g.review_id, list(CASE WHEN kept.gram IS NULL THEN 'oov' ELSE g.gram END ORDER BY g.seq_pos) AS grams
+      FROM g LEFT JOIN kept USING (n, gram) GROUP BY g.review_id)
+SELECT rw.review_id AS line_id, COALESCE(m.grams, CAST([] AS VARCHAR[])) AS grams FROM rw LEFT JOIN m USING (review_id)
+"""
+
+PADDED_WORDS_SQL = f"""
+WITH l AS (SELECT line_id, {_LINE_WORDS} AS w FROM polarity_lines),
+m AS (SELECT max(len(w)) AS L FROM l)
+SELECT line_id, list_concat(w[1:L], list_transform(range(greatest(L - len(w), 0)), lambda z: '<PAD>')) AS words FROM l, m
+"""
+
+FIRST_SEEN_SQL = f"""
+WITH l AS (SELECT line_id, regexp_extract_all({clean_sentence_sql('text')}, '[A-Za-z0-9_''\\-]+') AS w FROM polarity_lines),
+e AS (SELECT line_id, unnest(w) AS token, generate_subscripts(w, 1) AS pos FROM l),
+f AS (SELECT token, min(struct_pack(l := line_id, p := pos)) AS f FROM e GROUP BY token)
+SELECT token, CAST(row_number() OVER (ORDER BY f.l, f.p) AS INT) AS id, f.l AS first_line_id FROM f
+"""

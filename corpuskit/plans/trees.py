@@ -78,3 +78,51 @@ def prepare_tree_sentiment(trees: DataFrame, threshold: int = 10, length: int =
     enc = encode_tokens(toks, ["line_id", "split", "_y"], "tokens", vocab.select("token", "id"), unk_id=1)
     pad = F.array_repeat(F.lit(0), F.lit(length) - F.size("ids"))
     return enc.select("line_id", "split", F.col("_y").cast("int").alias("label"), F.concat(pad, "ids").alias("ids"))
+
+
+# --- reference SQL (DuckDB, input tables as views) stating what the jobs above return ----------------
+
+# Well-formed trees, found by collapsing innermost nodes "(d child ...)" into a marker until none is
+# left: a line is one tree when it starts with "(" and collapses to the marker alone.
+PARSED_TREES_CTE = """
+base AS (SELECT line_id, split, regexp_replace(COALESCE(tree, ''), '\\r$', '') AS s FROM tree_lines),
+red AS (SELECT line_id, s AS cur, 0 AS k FROM base
+        UNION ALL
+        SELECT line_id, regexp_replace(cur, '\\([0-4]( [^ ()]+)+\\)', '#', 'g'), k + 1 FROM red
+        WHERE regexp_matches(cur, '\\([0-4]( [^ ()]+)+\\)') AND k < 10000),
+fin AS (SELECT line_id, arg_max(cur, k) AS cur FROM red GROUP BY line_id),
+trees AS (SELECT b.line_id, b.split, CAST(substr(b.s, 2, 1) AS INT) AS label,
+                 array_to_string(regexp_extract_all(b.s, ' ([^ ()]+)', 1), ' ') AS text
+          FROM base b JOIN fin USING (line_id) WHERE b.s LIKE '(%' AND fin.cur = '#')
+"""
+
+PARSED_TREES_SQL = f"WITH RECURSIVE {PARSED_TREES_CTE} SELECT line_id, split, label, text FROM trees"
+
+BINARY_LABELS_SQL = f"""
+WITH RECURSIVE {PARSED_TREES_CTE}
+SELECT line_id, CAST(CASE WHEN label IN (0, 1) THEN 0 ELSE 1 END AS INT) AS label_index,
+       CASE WHEN label IN (0, 1) THEN [1, 0] ELSE [0, 1] END AS one_hot
+FROM trees WHERE label IN (0, 1, 3, 4)
+"""
+
+_TREE_VOCAB = PARSED_TREES_CTE + """,
+tt AS (SELECT line_id, split, label, list_filter(regexp_split_to_array(lower(text), '[ \\t\\n\\r\\v\\f]+'), lambda x: x <> '') AS toks
+       FROM trees),
+c AS (SELECT token, count(*) AS count FROM (SELECT unnest(toks) AS token FROM tt WHERE split = 'train' AND label <> 2)
+      GROUP BY token HAVING count(*) > 10),
+v AS (SELECT '<PAD>' AS token, 0 AS id, CAST(NULL AS BIGINT) AS count UNION ALL SELECT '<UNK>', 1, NULL
+      UNION ALL SELECT token, CAST(row_number() OVER (ORDER BY count DESC, token) + 1 AS INT), count FROM c)
+"""
+
+TREE_VOCAB_SQL = f"WITH RECURSIVE {_TREE_VOCAB} SELECT token, CAST(id AS INT) AS id, count FROM v"
+
+TREE_EXAMPLES_SQL = f"""
+WITH RECURSIVE {_TREE_VOCAB},
+k AS (SELECT line_id, split, CASE WHEN label IN (0, 1) THEN 0 ELSE 1 END AS label,
+             toks[greatest(len(toks) - 19, 1):] AS last FROM tt WHERE label IN (0, 1, 3, 4)),
+e AS (SELECT line_id, unnest(last) AS token, generate_subscripts(last, 1) AS i FROM k),
+x AS (SELECT e.line_id, list(COALESCE(v.id, 1) ORDER BY e.i) AS ids FROM e LEFT JOIN v USING (token) GROUP BY e.line_id)
+SELECT k.line_id, k.split, CAST(k.label AS INT) AS label,
+       CAST(list_concat(list_transform(range(20 - len(COALESCE(x.ids, []))), lambda z: 0), COALESCE(x.ids, CAST([] AS INT[]))) AS INT[]) AS ids
+FROM k LEFT JOIN x USING (line_id)
+"""
