@@ -416,7 +416,7 @@ def fit_embedding_classifier(spark, root):
     emb = vectors.mean_embedding(_t(spark, root, "polarity_lines"), _kept(spark, root))
     emb = emb.withColumn("embedding", F.coalesce("embedding", F.array_repeat(F.lit(0.0), vectors.DIM)))
     data = rows.join(emb, "line_id")
-    model = models.fit_embedding_classifier(data.filter(F.col("split") == "train"))
+    model = models.fit_embedding_classifier(data.filter(F.col("split") == "train"), data.filter(F.col("split") == "val"))
     model.write().overwrite().save(work_path(spark, "embedding_classifier"))
     return models.score_embeddings(model, data.filter(F.col("split") == "test"), ["line_id", "label"])
 

@@ -1,13 +1,17 @@
 """Text classifiers that Spark fits at scale, their storage and batch scoring.
 
-The text classifier is an MLlib pipeline (regex tokens, bigrams, counts over a vocabulary fitted on
-training rows, IDF, logistic regression); the pipeline model holds its vocabulary, so a scorer
-loads one folder. Saved models are versioned folders; a version counts once its completion marker
-exists, and scoring loads the newest complete one.
+The text classifier is an MLlib pipeline: regex word tokens, counts over the most frequent terms
+of the training rows, and multinomial naive Bayes. Its fit is two aggregation passes (term
+document frequencies, then per-class term counts), so it scales with the corpus, and restricting
+the vocabulary to frequent terms keeps the rare words that dominate noisy text from swamping the
+signal. The pipeline model holds its vocabulary, so a scorer loads one folder. Saved models are
+versioned folders; a version counts once its completion marker exists, and scoring loads the
+newest complete one.
 """
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +22,19 @@ from corpuskit.sources import fs
 TOKEN_PATTERN = r"[a-z0-9']+|[(),!?]"
 
 
-def text_pipeline(text_col: str = "text", label_col: str = "label", vocab_size: int = 1 << 18, min_df: float = 2.0,
-                  reg: float = 0.02, max_iter: int = 60):
+def text_pipeline(text_col: str = "text", label_col: str = "label", vocab_size: int = 2000, min_df: float = 2.0,
+                  smoothing: float = 1.0):
+    """Word counts over the ``vocab_size`` most frequent training terms (seen in ``min_df`` rows or
+    more), then multinomial naive Bayes with additive ``smoothing``."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import IDF, CountVectorizer, NGram, RegexTokenizer, SQLTransformer
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 
     return Pipeline(stages=[
         RegexTokenizer(inputCol=text_col, outputCol="_tok", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True),
-        NGram(n=2, inputCol="_tok", outputCol="_bi"),
-        SQLTransformer(statement="SELECT *, concat(_tok, _bi) AS _terms FROM __THIS__"),
-        CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=vocab_size, minDF=min_df),
-        IDF(inputCol="_tf", outputCol="_x"),
-        LogisticRegression(featuresCol="_x", labelCol=label_col, regParam=reg, maxIter=max_iter,
-                           probabilityCol="_prob", predictionCol="_pred", rawPredictionCol="_raw"),
+        CountVectorizer(inputCol="_tok", outputCol="_tf", vocabSize=vocab_size, minDF=min_df),
+        NaiveBayes(featuresCol="_tf", labelCol=label_col, smoothing=smoothing, modelType="multinomial",
+                   probabilityCol="_prob", predictionCol="_pred", rawPredictionCol="_raw"),
     ])
 
 
@@ -78,16 +81,39 @@ def score_text(model, df: DataFrame, keep: list[str], text_col: str = "text") ->
     return predictions(model.transform(rows), keep)
 
 
-def fit_embedding_classifier(train: DataFrame, hidden: int = 100, seed: int = 11, max_iter: int = 200, dim: int = 50):
-    """A one-hidden-layer perceptron over fixed mean word vectors (``embedding`` array, ``label``)."""
+def fit_embedding_classifier(train: DataFrame, validation: DataFrame, hidden: int = 100, seed: int = 11,
+                             iterations=(1, 10, 100), dim: int = 50):
+    """A one-hidden-layer perceptron over fixed mean word vectors (``embedding`` array, ``label``).
+
+    Training starts from the class prior: input and output weights are zero and the output bias
+    holds the training log-odds, so an untrained network predicts the prior. Candidates trained for
+    each number of ``iterations`` (on ``train`` rows only) are compared on ``validation`` rows and the
+    most accurate one is kept, the shortest on ties. This early stopping keeps the network at the
+    prior when the vectors carry no signal instead of fitting noise.
+    """
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.functions import array_to_vector
-
-    rows = train.select(array_to_vector("embedding").alias("_x"), F.col("label").cast("double").alias("label"))
-    mlp = MultilayerPerceptronClassifier(featuresCol="_x", labelCol="label", layers=[dim, hidden, 2], seed=seed,
-                                         maxIter=max_iter, probabilityCol="_prob", predictionCol="_pred",
-                                         rawPredictionCol="_raw")
-    return mlp.fit(rows)
+    from pyspark.ml.linalg import Vectors
+
+    def rows(df: DataFrame) -> DataFrame:
+        return df.select(array_to_vector("embedding").alias("_x"), F.col("label").cast("double").alias("label"))
+
+    tr, va = rows(train), rows(validation)
+    p1 = tr.agg(F.avg("label")).first()[0]
+    p1 = min(max(p1 if p1 is not None else 0.5, 1e-6), 1 - 1e-6)
+    weights = [0.0] * (dim * hidden + hidden + hidden * 2 + 2)
+    weights[-1] = math.log(p1 / (1 - p1))
+    best, best_acc = None, -1.0
+    for it in sorted(iterations):
+        mlp = MultilayerPerceptronClassifier(featuresCol="_x", labelCol="label", layers=[dim, hidden, 2], seed=seed,
+                                             maxIter=it, initialWeights=Vectors.dense(weights),
+                                             probabilityCol="_prob", predictionCol="_pred", rawPredictionCol="_raw")
+        model = mlp.fit(tr)
+        acc = model.transform(va).agg(F.avg((F.col("_pred") == F.col("label")).cast("double"))).first()[0]
+        acc = -1.0 if acc is None else acc
+        if acc > best_acc:
+            best, best_acc = model, acc
+    return best
 
 
 def score_embeddings(model, df: DataFrame, keep: list[str]) -> DataFrame:
