@@ -129,6 +129,27 @@ def collate_batches(spark, root):
     return parallel.collate_batches(spark.read.parquet(path), parallel.seq2seq_features(prepared))
 
 
+def translate_with_user_model(spark, root, score_batch, split: str = "test", run_id: int = 0,
+                              batch_size: int = 64):
+    """Translate the English lines of ``split`` with a user batch scoring function, decode greedily
+    and store the hypotheses as a table shaped like ``translations``, ready for BLEU scoring.
+
+    ``score_batch`` receives a list of encoded source arrays and returns, per source, a 2-D array of
+    scores (positions by Japanese ids). Sources are encoded with the English vocabulary of the
+    prepared parallel corpus; ids are decoded with its Japanese vocabulary.
+    """
+    lines = _t(spark, root, "parallel_lines")
+    vocab = parallel.vocabularies(lines)
+    enc = parallel.encode_lines(lines.filter((F.col("lang") == "en") & (F.col("split") == split)), vocab)
+    sources = enc.select("split", "line_no", F.col("ids").alias("src_ids"))
+    hyps = parallel.translate(sources, vocab, score_batch, batch_size=batch_size)
+    out = hyps.select(F.xxhash64(F.lit(run_id), "split", "line_no").alias("hyp_id"), F.lit(run_id).cast("long").alias("run_id"),
+                      "split", "line_no", "hypothesis", F.current_timestamp().alias("decoded_at"))
+    path = work_path(spark, "user_translations")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def vocab_file_roundtrip(spark, root):
     lines = _t(spark, root, "parallel_lines")
     path = work_path(spark, "vocab_files")

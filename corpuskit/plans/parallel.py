@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -236,11 +238,7 @@ def translate(sources: DataFrame, vocab: DataFrame, score_batch: Callable, batch
     scores (positions by target ids). Each position takes the best id (lowest on ties); the output
     stops before the first ``eos_id``. ``sources`` has ``split, line_no, src_ids``.
     """
-    from pyspark.sql.functions import pandas_udf
-    import numpy as np
-    import pandas as pd
-
-    @pandas_udf("array<int>")
+    @F.pandas_udf("array<int>")
     def best_ids(src: pd.Series) -> pd.Series:
         out = []
         for start in range(0, len(src), batch_size):
