@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -436,7 +437,8 @@ def fit_embedding_classifier(spark, root):
     rows = _polarity_split(spark, root)
     emb = vectors.mean_embedding(_t(spark, root, "polarity_lines"), _kept(spark, root))
     emb = emb.withColumn("embedding", F.coalesce("embedding", F.array_repeat(F.lit(0.0), vectors.DIM)))
-    data = rows.join(emb, "line_id")
+    # the split and the mean vectors feed three subsets and several fits: build them once
+    data = rows.join(emb, "line_id").persist(StorageLevel.MEMORY_AND_DISK)
     model = models.fit_embedding_classifier(data.filter(F.col("split") == "train"), data.filter(F.col("split") == "val"))
     model.write().overwrite().save(work_path(spark, "embedding_classifier"))
     return models.score_embeddings(model, data.filter(F.col("split") == "test"), ["line_id", "label"])

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,19 +87,32 @@ def fit_embedding_classifier(train: DataFrame, validation: DataFrame, hidden: in
     """A one-hidden-layer perceptron over fixed mean word vectors (``embedding`` array, ``label``).
 
     Training starts from the class prior: input and output weights are zero and the output bias
-    holds the training log-odds, so an untrained network predicts the prior. Candidates trained for
-    each number of ``iterations`` (on ``train`` rows only) are compared on ``validation`` rows and the
-    most accurate one is kept, the shortest on ties. This early stopping keeps the network at the
-    prior when the vectors carry no signal instead of fitting noise.
+    holds the training log-odds, so an untrained network predicts the prior. Candidates are trained
+    (on ``train`` rows only) for each number of ``iterations`` in increasing order and scored on
+    ``validation`` rows; the search stops at the first candidate that is not more accurate than the
+    best so far, which is kept. This early stopping keeps the network at the prior when the vectors
+    carry no signal instead of fitting noise.
     """
-    from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.linalg import Vectors
 
     def rows(df: DataFrame) -> DataFrame:
         return df.select(array_to_vector("embedding").alias("_x"), F.col("label").cast("double").alias("label"))
 
-    tr, va = rows(train), rows(validation)
+    # the optimiser rescans its input on every iteration: keep the vectors instead of recomputing
+    # the embedding joins each time (memory first, spilling to disk; lost blocks are recomputed)
+    tr = rows(train).persist(StorageLevel.MEMORY_AND_DISK)
+    va = rows(validation).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_from_prior(tr, va, hidden, seed, iterations, dim)
+    finally:
+        tr.unpersist()
+        va.unpersist()
+
+
+def _fit_from_prior(tr: DataFrame, va: DataFrame, hidden: int, seed: int, iterations, dim: int):
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.linalg import Vectors
+
     p1 = tr.agg(F.avg("label")).first()[0]
     p1 = min(max(p1 if p1 is not None else 0.5, 1e-6), 1 - 1e-6)
     weights = [0.0] * (dim * hidden + hidden + hidden * 2 + 2)
@@ -111,8 +125,9 @@ def fit_embedding_classifier(train: DataFrame, validation: DataFrame, hidden: in
         model = mlp.fit(tr)
         acc = model.transform(va).agg(F.avg((F.col("_pred") == F.col("label")).cast("double"))).first()[0]
         acc = -1.0 if acc is None else acc
-        if acc > best_acc:
-            best, best_acc = model, acc
+        if acc <= best_acc:
+            break  # validation stopped improving: longer training would only fit noise
+        best, best_acc = model, acc
     return best
 
 

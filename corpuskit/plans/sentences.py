@@ -143,19 +143,38 @@ def ngram_vocab(corpus: DataFrame, sizes: Sequence[int] = GRAM_SIZES) -> DataFra
     return frequent_grams(review_grams(train, range(1, len(sizes) + 1)), sizes)
 
 
+def labelled_reviews(corpus: DataFrame) -> DataFrame:
+    """Train and test reviews labelled pos or neg, with ``target`` 1 for pos and 0 for neg."""
+    return corpus.filter(F.col("split").isin("train", "test") & F.col("label").isin("pos", "neg")) \
+        .withColumn("target", F.when(F.col("label") == "pos", 1).otherwise(0))
+
+
+def labelled_review_grams(corpus: DataFrame, max_n: int = 3) -> DataFrame:
+    """Gram rows of the labelled reviews for orders 1..max_n.
+
+    They are recomputed by each step that reads them rather than stored: cleaning and expanding a
+    review is cheaper than writing and reading back its gram rows, which are about three times
+    its token count (measured on the test scales).
+    """
+    return review_grams(labelled_reviews(corpus), list(range(1, max_n + 1)))
+
+
 def prepare_reviews(corpus: DataFrame, max_n: int = 3, sizes: Sequence[int] = GRAM_SIZES,
-                    max_len: int = MAX_SEQUENCE, vocab_path: str | None = None) -> DataFrame:
+                    max_len: int = MAX_SEQUENCE, vocab_path: str | None = None,
+                    grams: DataFrame | None = None) -> DataFrame:
     """Labelled reviews as ``max_len`` n-gram ids (``review_id, split, label, ids``).
 
     Grams outside their order's frequent set (fitted on train reviews) are ``oov``; the sequence is
     the unigrams, then bigrams, then trigrams, cut to ``max_len``. Kept grams get ids 1, 2, ... in
     order of first appearance over the train reviews (by review_id, then sequence position); 0 is
-    ``oov`` and padding. The gram vocabularies are bounded by ``sum(sizes)`` rows.
+    ``oov`` and padding. The gram vocabularies are bounded by ``sum(sizes)`` rows. ``grams`` may
+    hold precomputed rows of ``labelled_review_grams`` for orders up to ``max_n`` or beyond.
     """
     orders = list(range(1, max_n + 1))
-    rows = corpus.filter(F.col("split").isin("train", "test") & F.col("label").isin("pos", "neg")) \
-        .withColumn("target", F.when(F.col("label") == "pos", 1).otherwise(0))
-    grams = review_grams(rows, orders)
+    rows = labelled_reviews(corpus)
+    if grams is None:
+        grams = labelled_review_grams(corpus, max_n)
+    grams = grams.filter(F.col("n") <= max_n)
     train_grams = grams.filter(F.col("split") == "train")
     kept = frequent_grams(train_grams, sizes[:max_n]).select("n", "gram")
     # sequence position: all grams of order 1, then order 2, ...; offsets per review come from the
@@ -187,11 +206,14 @@ def materialize_variants(corpus: DataFrame, root: str, variants=(1, 2, 3), **kwa
     from scratch. Returns row counts and non-zero id counts per variant and split, read from storage.
     """
     spark = corpus.sparkSession
+    paths = {m: f"{root.rstrip('/')}/max_n={m}" for m in variants}
+    todo = [m for m in variants if not fs.is_complete(spark, paths[m])]
     frames = []
     for max_n in variants:
-        path = f"{root.rstrip('/')}/max_n={max_n}"
-        if not fs.is_complete(spark, path):
-            prepare_reviews(corpus, max_n=max_n, **kwargs).write.mode("overwrite").partitionBy("split").parquet(path)
+        path = paths[max_n]
+        if max_n in todo:
+            prepared = prepare_reviews(corpus, max_n=max_n, **kwargs)
+            prepared.write.mode("overwrite").partitionBy("split").parquet(path)
         stored = spark.read.parquet(path)
         frames.append(stored.groupBy("split").agg(
             F.count(F.lit(1)).alias("n_rows"),
