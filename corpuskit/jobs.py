@@ -151,6 +151,10 @@ def translate_with_user_model(spark, root, score_batch, split: str = "test", run
     return spark.read.parquet(path)
 
 
+def unknown_token_rate(spark, root):
+    return parallel.unknown_token_rate(_t(spark, root, "parallel_lines"))
+
+
 def vocab_file_roundtrip(spark, root):
     lines = _t(spark, root, "parallel_lines")
     path = work_path(spark, "vocab_files")

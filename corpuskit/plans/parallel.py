@@ -223,6 +223,24 @@ def read_id_lines(spark, path: str, line_numbers: DataFrame) -> DataFrame:
     return t.join(ranked, ["split", "lang", "k"]).select("split", "lang", "line_no", "ids")
 
 
+def unknown_token_rate(lines: DataFrame, max_size: int = 10000) -> DataFrame:
+    """How much of each split and language the capped training vocabulary misses.
+
+    The vocabulary is the one of the prepared corpus (paired train lines, ``max_size`` entries per
+    language). One row per language and split: ``n_tokens``, ``n_unknown`` (tokens encoded as
+    ``_UNK``) and ``unknown_share``, the basis for choosing ``max_size``. The vocabulary is
+    broadcast (at most ``max_size`` rows per language) and every count is a partial aggregate.
+    """
+    vocab = F.broadcast(vocabularies(lines, max_size).filter(F.col("id") != UNK_ID).select("lang", "token"))
+    toks = tokenize(lines).select("lang", "split", F.explode("tokens").alias("token"))
+    known = vocab.withColumn("_known", F.lit(True))
+    j = toks.join(known, ["lang", "token"], "left")
+    g = j.groupBy("lang", "split").agg(F.count(F.lit(1)).alias("n_tokens"),
+                                       F.count_if(F.col("_known").isNull()).alias("n_unknown"))
+    return g.select("lang", "split", "n_tokens", "n_unknown",
+                    (F.col("n_unknown") / F.col("n_tokens")).alias("unknown_share"))
+
+
 def decode_lines(encoded: DataFrame, vocab: DataFrame, lang: str = "ja") -> DataFrame:
     """Ids of ``lang`` rows back to space-joined text; ids without an entry render as ``_UNK``."""
     rows = encoded.filter(F.col("lang") == lang)
@@ -356,3 +374,12 @@ FROM t
 VOCAB_FILES_SQL = f"WITH {_vocab_sql(True)} SELECT lang, id, token FROM v"
 
 ID_LINES_SQL = f"WITH {_encoded_sql(True)} SELECT split, lang, line_no, ids FROM e"
+
+UNKNOWN_RATE_SQL = f"""
+WITH {_vocab_sql(True)},
+every AS (SELECT lang, split, unnest({_PTOKENS}) AS token FROM parallel_lines)
+SELECT every.lang, every.split, count(*) AS n_tokens, count(*) FILTER (WHERE v.token IS NULL) AS n_unknown,
+       count(*) FILTER (WHERE v.token IS NULL) / count(*) AS unknown_share
+FROM every LEFT JOIN (SELECT lang, token FROM v WHERE id <> 3) v ON v.lang = every.lang AND v.token = every.token
+GROUP BY every.lang, every.split
+"""
