@@ -353,8 +353,11 @@ def ngram_vocab(spark, root):
 
 def prepare_review_classification(spark, root):
     base = work_path(spark, "review_prep")
-    out = sentences.prepare_reviews(_corpus(spark, root), vocab_path=f"{base}/vocab")
+    corpus = _corpus(spark, root)
+    words = sentences.labelled_review_words(corpus).persist(StorageLevel.MEMORY_AND_DISK)
+    out = sentences.prepare_reviews(corpus, vocab_path=f"{base}/vocab", words=words)
     out.write.mode("overwrite").partitionBy("split").parquet(f"{base}/rows")
+    words.unpersist()
     return spark.read.parquet(f"{base}/rows").select("review_id", "split", "label", "ids")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -149,32 +150,39 @@ def labelled_reviews(corpus: DataFrame) -> DataFrame:
         .withColumn("target", F.when(F.col("label") == "pos", 1).otherwise(0))
 
 
-def labelled_review_grams(corpus: DataFrame, max_n: int = 3) -> DataFrame:
-    """Gram rows of the labelled reviews for orders 1..max_n.
+def labelled_review_words(corpus: DataFrame) -> DataFrame:
+    """Cleaned words of the labelled reviews (``review_id, split, target, words``).
 
-    They are recomputed by each step that reads them rather than stored: cleaning and expanding a
-    review is cheaper than writing and reading back its gram rows, which are about three times
-    its token count (measured on the test scales).
+    Cleaning is a chain of regular expressions over every review and preparation reads the grams
+    three times (counts, first appearances, encoding), so callers persist these rows once: one row
+    per review, much smaller than the gram rows, which are recomputed from them cheaply.
     """
-    return review_grams(labelled_reviews(corpus), list(range(1, max_n + 1)))
+    rows = labelled_reviews(corpus)
+    return rows.select("review_id", "split", "target", space_tokens(clean_sentence("text")).alias("words"))
+
+
+def grams_of_words(words: DataFrame, max_n: int = 3) -> DataFrame:
+    """Gram rows of orders 1..max_n from ``labelled_review_words`` rows."""
+    t = words.select("review_id", "split", "target", F.col("words").alias("_w"),
+                     F.explode(F.array(*[F.lit(n) for n in range(1, max_n + 1)])).alias("n"))
+    return t.select("review_id", "split", "target", "n", F.size("_w").alias("_nw"),
+                    F.posexplode(ngrams(F.col("_w"), F.col("n"), " ")).alias("pos", "gram"))
 
 
 def prepare_reviews(corpus: DataFrame, max_n: int = 3, sizes: Sequence[int] = GRAM_SIZES,
                     max_len: int = MAX_SEQUENCE, vocab_path: str | None = None,
-                    grams: DataFrame | None = None) -> DataFrame:
+                    words: DataFrame | None = None) -> DataFrame:
     """Labelled reviews as ``max_len`` n-gram ids (``review_id, split, label, ids``).
 
     Grams outside their order's frequent set (fitted on train reviews) are ``oov``; the sequence is
     the unigrams, then bigrams, then trigrams, cut to ``max_len``. Kept grams get ids 1, 2, ... in
     order of first appearance over the train reviews (by review_id, then sequence position); 0 is
-    ``oov`` and padding. The gram vocabularies are bounded by ``sum(sizes)`` rows. ``grams`` may
-    hold precomputed rows of ``labelled_review_grams`` for orders up to ``max_n`` or beyond.
+    ``oov`` and padding. The gram vocabularies are bounded by ``sum(sizes)`` rows. ``words`` may hold
+    the (persisted) rows of ``labelled_review_words``.
     """
     orders = list(range(1, max_n + 1))
     rows = labelled_reviews(corpus)
-    if grams is None:
-        grams = labelled_review_grams(corpus, max_n)
-    grams = grams.filter(F.col("n") <= max_n)
+    grams = grams_of_words(labelled_review_words(corpus) if words is None else words, max_n)
     train_grams = grams.filter(F.col("split") == "train")
     kept = frequent_grams(train_grams, sizes[:max_n]).select("n", "gram")
     # sequence position: all grams of order 1, then order 2, ...; offsets per review come from the
@@ -208,17 +216,21 @@ def materialize_variants(corpus: DataFrame, root: str, variants=(1, 2, 3), **kwa
     spark = corpus.sparkSession
     paths = {m: f"{root.rstrip('/')}/max_n={m}" for m in variants}
     todo = [m for m in variants if not fs.is_complete(spark, paths[m])]
+    # every variant still to build starts from the same cleaned words
+    words = labelled_review_words(corpus).persist(StorageLevel.MEMORY_AND_DISK) if todo else None
     frames = []
     for max_n in variants:
         path = paths[max_n]
         if max_n in todo:
-            prepared = prepare_reviews(corpus, max_n=max_n, **kwargs)
+            prepared = prepare_reviews(corpus, max_n=max_n, words=words, **kwargs)
             prepared.write.mode("overwrite").partitionBy("split").parquet(path)
         stored = spark.read.parquet(path)
         frames.append(stored.groupBy("split").agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.sum(F.size(F.filter("ids", lambda i: i != 0))).cast("long").alias("n_nonzero"))
             .select(F.lit(max_n).cast("int").alias("max_n"), "split", "n_rows", "n_nonzero"))
+    if words is not None:
+        words.unpersist()
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
