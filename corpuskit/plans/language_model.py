@@ -131,17 +131,19 @@ def heldout_perplexity(losses: DataFrame, overflow: float = 300.0) -> DataFrame:
 
 
 def fit_word_embeddings(lines: DataFrame, dim: int = 50, min_count: int = 5, seed: int = 7,
-                        partitions: int = 8) -> DataFrame:
+                        partitions: int = 8, train_partitions: int = 1) -> DataFrame:
     """Word2Vec vectors for every train token seen at least ``min_count`` times (``token, vector``).
 
-    The sentences are hash-partitioned by line id and sorted, so the fit sees the same partitions
-    on every run and the result depends only on the input and the seed.
+    The sentences are hash-partitioned by line id and sorted, so the input order is the same on
+    every run. Training runs on ``train_partitions`` tasks. With one, the result depends only on the
+    input and the seed. With more, the model copies are averaged after each iteration in an order
+    that varies between runs, so training scales out but the vectors differ slightly from run to run.
     """
     from pyspark.ml.feature import Word2Vec
 
     train = line_tokens(lines.filter(F.col("split") == "train"))
     train = train.repartition(partitions, "line_id").sortWithinPartitions("line_id").select("tokens")
-    model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, numPartitions=1, maxIter=1,
+    model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, numPartitions=train_partitions, maxIter=1,
                      inputCol="tokens", outputCol="_v", windowSize=5).fit(train)
     vec = model.getVectors()
     from pyspark.ml.functions import vector_to_array
