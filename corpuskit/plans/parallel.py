@@ -151,7 +151,9 @@ def sample_bucket_batches(prepared: DataFrame, steps: int = 1000, batch_size: in
     """Per step, a bucket drawn in proportion to its size, then ``batch_size`` pairs from it with
     replacement. Draws are hashes of the seed, step and slot, so they do not depend on partitioning."""
     spark = prepared.sparkSession
-    train = prepared.filter(F.col("split") == "train").select("bucket", "line_no")
+    # two columns per train pair, read by the sizes and by every level of the blocked rank: store
+    # them once (in the shared checkpoint folder) instead of re-running the whole preparation
+    train = prepared.filter(F.col("split") == "train").select("bucket", "line_no").checkpoint(eager=True)
     sizes = train.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_pairs"))
     # one row per bucket: a handful of numbers that define the draw
     shares = bucket_shares(sizes, n_buckets).collect()
@@ -178,15 +180,25 @@ def sample_bucket_batches(prepared: DataFrame, steps: int = 1000, batch_size: in
 
 
 def collate_batches(batches: DataFrame, features: DataFrame) -> DataFrame:
-    """Time-major records: per step, side and time, the values of the step's examples in slot order."""
+    """Time-major records: per step, side and time, the values of the step's examples in slot order.
+
+    Each step's examples are gathered into one group (a batch holds ``batch_size`` rows, a bound
+    fixed by the caller) and transposed with array functions, so the shuffle moves one row per
+    example rather than one per value.
+    """
     f = features.filter(F.col("split") == "train").select("line_no", "encoder", "decoder")
     j = batches.join(f, "line_no")
-    sides = F.array(F.struct(F.lit("encoder").alias("side"), F.col("encoder").alias("v")),
-                    F.struct(F.lit("decoder").alias("side"), F.col("decoder").alias("v")))
-    e = j.select("step", "slot", F.explode(sides).alias("s")).select("step", "slot", "s.side", F.posexplode("s.v").alias("t", "value"))
-    g = e.groupBy("step", "side", F.col("t").cast("int").alias("t")).agg(
-        F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("_v"))
-    return g.select("step", "side", "t", F.transform("_v", lambda s: s["value"]).alias("values"))
+    g = j.groupBy("step").agg(F.sort_array(F.collect_list(F.struct("slot", "encoder", "decoder"))).alias("_ex"))
+    def field(name: str):
+        return lambda e: e[name]
+
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.transform("_ex", field(side)).alias("m"))
+                      for side in ("encoder", "decoder")])
+    e = g.select("step", F.explode(sides).alias("s")).select("step", "s.side", "s.m")
+    width = F.size(F.get(F.col("m"), 0))
+    columns = F.transform(F.sequence(F.lit(0), width - 1), lambda t: F.transform("m", lambda row: F.get(row, t)))
+    out = e.select("step", "side", F.posexplode(columns).alias("t", "values"))
+    return out.select("step", "side", F.col("t").cast("int").alias("t"), "values")
 
 
 def write_vocab_files(vocab: DataFrame, path: str) -> None:
