@@ -60,15 +60,17 @@ def next_word_windows(seq: DataFrame, group: Sequence[str], batch_size: int, num
     lane = F.floor(F.col("pos") / F.col("_L"))
     off = F.col("pos") - lane * F.col("_L")
     j = j.withColumn("_lane", lane).withColumn("_o", off).filter(F.col("_lane") < B)
-    x_part = F.struct(F.floor(F.col("_o") / T).alias("i"), F.pmod(F.col("_o"), F.lit(T)).alias("t"),
-                      F.lit(0).alias("k"), F.col(value).alias("v"))
-    y_part = F.struct(F.floor((F.col("_o") - 1) / T).alias("i"), F.pmod(F.col("_o") - 1, F.lit(T)).alias("t"),
-                      F.lit(1).alias("k"), F.col(value).alias("v"))
-    parts = F.filter(F.array(x_part, F.when(F.col("_o") >= 1, y_part)),
-                     lambda s: s.isNotNull() & (s["i"] < F.col("_W")))
+    # a window needs T + 1 consecutive values (x is the first T, y the last T): every position goes
+    # to its own window, and a window's first position also closes the window before it, so the
+    # shuffle carries 1 + 1/T rows per position
+    i = F.floor(F.col("_o") / T)
+    t = F.pmod(F.col("_o"), F.lit(T)).cast("int")
+    own = F.struct(i.alias("i"), t.alias("t"), F.col(value).alias("v"))
+    closing = F.when((t == 0) & (i >= 1), F.struct((i - 1).alias("i"), F.lit(T).alias("t"), F.col(value).alias("v")))
+    parts = F.filter(F.array(own, closing), lambda s: s.isNotNull() & (s["i"] < F.col("_W")))
     e = j.select(*group, "_lane", F.explode(parts).alias("e"))
     g = e.groupBy(*group, F.col("e.i").alias("step"), F.col("_lane").cast("int").alias("lane")).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("e.k"), F.col("e.t"), F.col("e.v")))).alias("_e"))
+        F.sort_array(F.collect_list(F.struct(F.col("e.t"), F.col("e.v")))).alias("_e"))
+    vals = F.transform("_e", lambda s: s["v"])
     return g.select(*group, F.col("step").cast("long").alias("step"), "lane",
-                    F.transform(F.filter("_e", lambda s: s["k"] == 0), lambda s: s["v"]).alias("x"),
-                    F.transform(F.filter("_e", lambda s: s["k"] == 1), lambda s: s["v"]).alias("y"))
+                    F.slice(vals, 1, T).alias("x"), F.slice(vals, 2, T).alias("y"))
