@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuskit.functions.text import punct_tokens
+from corpuskit.functions.text import ascii_lower, punct_tokens, whitespace_tokens, word_runs
 from corpuskit.operators.encode import decode_ids, encode_tokens
 from corpuskit.operators.ordering import dense_rank_by_key, seeded_uniform
 from corpuskit.operators.vocab import capped_vocab, token_counts, top_k
@@ -30,9 +30,30 @@ PAD_ID, GO_ID, EOS_ID, UNK_ID = 0, 1, 2, 3
 BUCKETS = [(5, 10), (10, 15), (20, 25), (50, 50)]
 
 
-def tokenize(lines: DataFrame, normalize_digits: bool = True, lower: bool = False) -> DataFrame:
-    """``lines`` with ``tokens``."""
-    return lines.withColumn("tokens", punct_tokens("text", normalize_digits=normalize_digits, lower=lower))
+def tokenize(lines: DataFrame, normalize_digits: bool = True, lower: bool = False,
+             mode: str | Callable = "punct") -> DataFrame:
+    """``lines`` with ``tokens``.
+
+    ``mode`` is ``punct`` (white space, with punctuation split off), ``whitespace``, ``word`` (runs of
+    word characters, apostrophes and hyphens) or a user function from the text column to an
+    ``array<string>`` column, such as a pandas UDF; digits and case are normalised before it runs.
+    """
+    if mode == "punct":
+        return lines.withColumn("tokens", punct_tokens("text", normalize_digits=normalize_digits, lower=lower))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    if lower:
+        text = ascii_lower(text)
+    if normalize_digits:
+        text = F.regexp_replace(text, "[0-9]", "0")
+    if mode == "whitespace":
+        toks = whitespace_tokens(text)
+    elif mode == "word":
+        toks = word_runs(text)
+    elif callable(mode):
+        toks = mode(text)
+    else:
+        raise ValueError("mode must be 'punct', 'whitespace', 'word' or a function of the text column")
+    return lines.withColumn("tokens", toks)
 
 
 def paired_keys(lines: DataFrame) -> DataFrame:

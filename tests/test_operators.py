@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corpuskit.functions.text import clean_sentence, punct_tokens
 from corpuskit.operators.ordering import lookback, ordered_index, prefix_scan
 from corpuskit.operators.sequences import next_word_windows
-from corpuskit.plans import runs, translations, trees
+from corpuskit.plans import parallel, runs, translations, trees
 from corpuskit.sources.text_files import read_numbered_lines, write_ordered_lines
 
 
@@ -117,3 +117,19 @@ def test_sentence_bleu_hand_computed(spark):
     assert got[2]["bleu"] == 0.0 and got[2]["p1"] is None and got[4]["bleu"] == 0.0
     # clipped unigrams: 1 of 3; bigram "a a" never in the reference
     assert got[3]["p1"] == pytest.approx(1 / 3) and got[3]["p2"] == 0.0 and got[3]["bleu"] == 0.0
+
+
+def test_tokenizer_modes_and_user_function(spark):
+    df = spark.createDataFrame([(1, "It's 42 o'clock, well-known!"), (2, None)], "line_id long, text string")
+
+    @F.pandas_udf("array<string>")
+    def by_comma(texts):
+        return texts.map(lambda t: [p.strip() for p in t.split(",") if p.strip()])
+
+    def toks(**kw):
+        return {r["line_id"]: r["tokens"] for r in parallel.tokenize(df, **kw).collect()}
+
+    assert toks()[1] == ["It", "'", "s", "00", "o", "'", "clock", ",", "well-known", "!"]
+    assert toks(mode="whitespace", lower=True)[1] == ["it's", "00", "o'clock,", "well-known!"]
+    assert toks(mode="word", normalize_digits=False)[1] == ["It's", "42", "o'clock", "well-known"]
+    assert toks(mode=by_comma) == {1: ["It's 00 o'clock", "well-known!"], 2: []}
