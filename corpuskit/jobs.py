@@ -7,8 +7,6 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from corpuskit.plans import language_model as lm
 from corpuskit.plans import models, parallel, reviews, runs, sentences, translations, trees, vectors
 from corpuskit.session import work_path
+from corpuskit.sources import fs
 from corpuskit.sources.store import VersionedTable
 from corpuskit.sources.tables import read_table
 from corpuskit.streaming import run_metrics as stream
@@ -25,9 +24,10 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _stable(spark: SparkSession, name: str, root: str) -> str:
-    """A work folder that is the same for every run over the same input root."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+def _stable(spark: SparkSession, name: str, root: str, table: str) -> str:
+    """A work folder that is the same for every run over the same, unchanged input table, so a
+    complete stored result is reused and a changed input gets a fresh folder."""
+    tag = fs.fingerprint(spark, f"{root.rstrip('/')}/{table}.parquet")
     return work_path(spark, f"{name}/{tag}", fresh=False)
 
 
@@ -312,7 +312,7 @@ def _corpus(spark, root):
 
 
 def ingest_reviews(spark, root):
-    return reviews.ingest_reviews(spark, _t(spark, root, "reviews"), _stable(spark, "reviews", root))
+    return reviews.ingest_reviews(spark, _t(spark, root, "reviews"), _stable(spark, "reviews", root, "reviews"))
 
 
 def corpus_csv_roundtrip(spark, root):
@@ -362,7 +362,7 @@ def prepare_review_classification(spark, root):
 
 
 def materialize_prepared_splits(spark, root):
-    return sentences.materialize_variants(_corpus(spark, root), _stable(spark, "prepared_splits", root))
+    return sentences.materialize_variants(_corpus(spark, root), _stable(spark, "prepared_splits", root, "reviews"))
 
 
 def merge_corpora(spark, root):
@@ -370,7 +370,7 @@ def merge_corpora(spark, root):
 
 
 def _review_models(spark, root):
-    return models.ModelStore(spark, _stable(spark, "review_models", root))
+    return models.ModelStore(spark, _stable(spark, "review_models", root, "reviews"))
 
 
 def train_review_classifier(spark, root):

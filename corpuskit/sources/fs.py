@@ -27,3 +27,21 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A folder written by a Spark job is complete once the job commit left ``_SUCCESS`` in it."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short hash of the files under ``path`` (names, lengths and modification times), so a stored
+    result derived from them can be reused only while they are unchanged."""
+    import hashlib
+
+    fsys, p = _fs_and_path(spark, path)
+    h = hashlib.sha1(path.rstrip("/").encode())
+    if fsys.exists(p):
+        entries = []
+        it = fsys.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()[:16]
