@@ -18,21 +18,27 @@ LOG_SCHEMA = ("run_id long, run_name string, task string, epoch int, step long,
               "value double, logged_at timestamp")
 
 
-def read_log_stream(spark: SparkSession, folder: str, name_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+# Files per micro-batch. Each micro-batch commits one new version of the stored table, so larger
+# batches mean fewer full rewrites when many log files are waiting.
+FILES_PER_BATCH = 1000
+
+
+def read_log_stream(spark: SparkSession, folder: str, name_glob: str = "*.parquet",
+                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The log files in ``folder`` whose names match ``name_glob``, read as a stream of Parquet files."""
     return (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .option("pathGlobFilter", name_glob).parquet(folder))
 
 
 def stream_latest(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                  name_glob: str = "*.parquet") -> DataFrame:
+                  name_glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the stream until every available file is processed; return the stored latest-value table."""
     table = VersionedTable(spark, table_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         runs.upsert(table, batch)
 
-    q = (read_log_stream(spark, source, name_glob).writeStream.foreachBatch(apply)
+    q = (read_log_stream(spark, source, name_glob, files_per_batch).writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     out = table.read()
@@ -45,7 +51,7 @@ ROLLUP_SCHEMA = "run_id long, block long, mean_cost double, perplexity double"
 
 
 def stream_rollup(spark: SparkSession, source: str, root: str, checkpoint: str, every: int = 200,
-                  name_glob: str = "*.parquet") -> DataFrame:
+                  name_glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Maintain per-block language-model roll-ups from the streamed log.
 
     Each micro-batch merges its cost and num_steps rows into a stored latest-value table, then
@@ -67,7 +73,7 @@ def stream_rollup(spark: SparkSession, source: str, root: str, checkpoint: str,
             fresh = current.join(touched, ["run_id", "block"], "left_anti").unionByName(fresh)
         rollup.commit(fresh)
 
-    q = (read_log_stream(spark, source, name_glob).writeStream.foreachBatch(apply)
+    q = (read_log_stream(spark, source, name_glob, files_per_batch).writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     out = rollup.read()

@@ -93,7 +93,8 @@ def test_stream_resumes_after_restart_without_repeats(spark):
     assert sorted(tuple(r) for r in first.collect()) == sorted(tuple(r) for r in batch.collect())
     _write_log(src, "part2.parquet", LOG[4:])
     _write_log(src, "part3.parquet", LOG[:2])  # rows delivered a second time
-    again = stream.stream_latest(spark, src, f"{base}/table", f"{base}/checkpoint")
+    # one file per micro-batch, so the restarted stream commits several versions
+    again = stream.stream_latest(spark, src, f"{base}/table", f"{base}/checkpoint", files_per_batch=1)
     batch = runs.reduce_latest(spark.createDataFrame(LOG, LOG_SCHEMA)).select(*LATEST)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in batch.collect())
 
