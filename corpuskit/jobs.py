@@ -151,6 +151,10 @@ def translate_with_user_model(spark, root, score_batch, split: str = "test", run
     return spark.read.parquet(path)
 
 
+def bucket_padding(spark, root):
+    return parallel.bucket_padding(parallel.prepare_parallel(_t(spark, root, "parallel_lines")))
+
+
 def unknown_token_rate(spark, root):
     return parallel.unknown_token_rate(_t(spark, root, "parallel_lines"))
 

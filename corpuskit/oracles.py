@@ -32,6 +32,7 @@ ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "vocab_file_roundtrip": (parallel.VOCAB_FILES_SQL, ("lang", "id")),
     "id_lines_roundtrip": (parallel.ID_LINES_SQL, ("split", "lang", "line_no")),
     "unknown_token_rate": (parallel.UNKNOWN_RATE_SQL, ("lang", "split")),
+    "bucket_padding": (parallel.BUCKET_PADDING_SQL, ("split", "bucket")),
     "sentence_bleu": (translations.SENTENCE_BLEU_SQL, ("hyp_id",)),
     "bleu_summary": (translations.BLEU_SUMMARY_SQL, ("run_id", "split")),
     "evaluate_translations": (translations.RUN_BLEU_SQL, ("run_id",)),

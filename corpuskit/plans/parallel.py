@@ -256,6 +256,23 @@ def read_id_lines(spark, path: str, line_numbers: DataFrame) -> DataFrame:
     return t.join(ranked, ["split", "lang", "k"]).select("split", "lang", "line_no", "ids")
 
 
+def bucket_padding(prepared: DataFrame, buckets=BUCKETS) -> DataFrame:
+    """How much of each bucket's model input is padding, per split and bucket.
+
+    For bucket (I, O) every pair fills I encoder positions and O decoder positions (GO, the target
+    with its EOS, then padding). One row per split and bucket with pairs: ``n_pairs``,
+    ``src_tokens``, ``tgt_tokens`` (EOS included), ``slots`` = n_pairs * (I + O) and ``pad_share``,
+    the share of slots holding padding. Tighter buckets lower it. All counts are partial aggregates.
+    """
+    size = F.element_at(F.array(*[F.lit(i + o) for i, o in buckets]), F.col("bucket") + 1)
+    g = prepared.groupBy("split", "bucket").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.sum(F.size("src_ids")).cast("long").alias("src_tokens"),
+        F.sum(F.size("tgt_ids")).cast("long").alias("tgt_tokens"), F.sum(size).cast("long").alias("slots"))
+    used = F.col("src_tokens") + F.col("tgt_tokens") + F.col("n_pairs")  # the GO symbol fills one slot per pair
+    return g.select("split", F.col("bucket").cast("int"), "n_pairs", "src_tokens", "tgt_tokens", "slots",
+                    (F.lit(1.0) - used / F.col("slots")).alias("pad_share"))
+
+
 def unknown_token_rate(lines: DataFrame, max_size: int = 10000) -> DataFrame:
     """How much of each split and language the capped training vocabulary misses.
 
@@ -416,3 +433,12 @@ SELECT every.lang, every.split, count(*) AS n_tokens, count(*) FILTER (WHERE v.t
 FROM every LEFT JOIN (SELECT lang, token FROM v WHERE id <> 3) v ON v.lang = every.lang AND v.token = every.token
 GROUP BY every.lang, every.split
 """
+
+BUCKET_PADDING_SQL = f"""
+WITH {_PREPARED},
+kept_pairs AS (SELECT * FROM b WHERE bucket IS NOT NULL)
+SELECT split, bucket, count(*) AS n_pairs, CAST(sum(len(src_ids)) AS BIGINT) AS src_tokens,
+       CAST(sum(len(tgt_ids)) AS BIGINT) AS tgt_tokens, CAST(sum([15, 25, 45, 100][bucket + 1]) AS BIGINT) AS slots,
+       1.0 - (sum(len(src_ids)) + sum(len(tgt_ids)) + count(*)) / sum([15, 25, 45, 100][bucket + 1]) AS pad_share
+FROM kept_pairs GROUP BY split, bucket
+"""
