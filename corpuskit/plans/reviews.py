@@ -7,7 +7,7 @@ corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuskit.functions.text import unicode_terms, whitespace_tokens
@@ -161,12 +161,15 @@ def bag_of_words(corpus: DataFrame, max_features: int = 10000) -> DataFrame:
 def tfidf(corpus: DataFrame, max_features: int = 10000) -> DataFrame:
     """Smoothed TF-IDF of each review's kept terms, ``tf * (ln((1+N)/(1+df)) + 1)``, L2-normalised."""
     n_docs = corpus.count()
-    bow = bag_of_words(corpus, max_features)
+    # the per-review term counts feed both the document frequencies and the weights: store them
+    # once (in the shared checkpoint folder) rather than extracting terms from every review twice
+    bow = bag_of_words(corpus, max_features).checkpoint(eager=True)
     df = bow.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     idf = df.select("term", (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("_df"))) + 1).alias("_idf"))
+    # at most max_features rows, so the broadcast is bounded
     w = bow.join(F.broadcast(idf), "term").withColumn("_raw", F.col("count") * F.col("_idf"))
-    norms = w.groupBy("review_id").agg(F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
-    return w.join(norms, "review_id").select("review_id", "term", (F.col("_raw") / F.col("_norm")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy("review_id")))
+    return w.select("review_id", "term", (F.col("_raw") / norm).alias("weight"))
 
 
 # --- reference SQL (DuckDB, input tables as views) stating what the jobs above return ----------------
