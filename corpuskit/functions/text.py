@@ -71,10 +71,10 @@ def clean_sentence(col: Column | str) -> Column:
     trimmed and the text is lower-cased.
     """
     s = F.regexp_replace(_text(col), r"[^A-Za-z0-9(),!?'`]", " ")
-    for suffix in CONTRACTIONS:
-        s = F.regexp_replace(s, suffix, " " + suffix)
-    for p in SPACED_PUNCT:
-        s = F.regexp_replace(s, "\\" + p if p in "()?" else p, f" {p} ")
+    # no two suffixes (nor two punctuation marks) can overlap, so one alternation per family does
+    # what a replacement per suffix would, in one pass over the text
+    s = F.regexp_replace(s, "(" + "|".join(CONTRACTIONS) + ")", " $1")
+    s = F.regexp_replace(s, "([" + "".join("\\" + p if p in "()?" else p for p in SPACED_PUNCT) + "])", " $1 ")
     s = F.trim(F.regexp_replace(s, " {2,}", " "))
     return F.lower(s)
 
