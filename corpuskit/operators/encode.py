@@ -49,8 +49,12 @@ def encode_tokens(df: DataFrame, keys: Sequence[str], tokens: str, vocab: DataFr
 
 
 def decode_ids(df: DataFrame, keys: Sequence[str], ids: str, vocab: DataFrame, unknown: str,
-               name: str = "text", bounded_vocab: bool = True) -> DataFrame:
-    """Turn id arrays back into space-joined text; ids without a vocabulary entry render as ``unknown``."""
+               name: str = "text", bounded_vocab: bool = False) -> DataFrame:
+    """Turn id arrays back into space-joined text; ids without a vocabulary entry render as ``unknown``.
+
+    Set ``bounded_vocab`` only for a vocabulary with a proven size bound (a capped one): it is then
+    broadcast, otherwise adaptive execution picks the join.
+    """
     ex = df.select(*keys, F.posexplode_outer(ids).alias("_pos", "_id"))
     v = vocab.select(F.col("id").cast("int").alias("_id"), F.col("token").alias("_tok"))
     if bounded_vocab:

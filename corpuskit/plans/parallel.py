@@ -295,7 +295,7 @@ def decode_lines(encoded: DataFrame, vocab: DataFrame, lang: str = "ja") -> Data
     """Ids of ``lang`` rows back to space-joined text; ids without an entry render as ``_UNK``."""
     rows = encoded.filter(F.col("lang") == lang)
     v = vocab.filter(F.col("lang") == lang).select("id", "token")
-    return decode_ids(rows, ["line_id"], "ids", v, UNK)
+    return decode_ids(rows, ["line_id"], "ids", v, UNK, bounded_vocab=True)  # a capped vocabulary
 
 
 def translate(sources: DataFrame, vocab: DataFrame, score_batch: Callable, batch_size: int = 64,
@@ -320,7 +320,8 @@ def translate(sources: DataFrame, vocab: DataFrame, score_batch: Callable, batch
     cut = F.array_position("_best", F.lit(eos_id))
     decoded = decoded.withColumn("ids", F.when(cut > 0, F.slice("_best", 1, cut - 1)).otherwise(F.col("_best")))
     text = decode_ids(decoded.withColumn("_key", F.struct("split", "line_no")), ["_key"], "ids",
-                      vocab.filter(F.col("lang") == "ja").select("id", "token"), UNK, name="hypothesis")
+                      vocab.filter(F.col("lang") == "ja").select("id", "token"), UNK, name="hypothesis",
+                      bounded_vocab=True)  # a capped vocabulary
     return text.select(F.col("_key.split").alias("split"), F.col("_key.line_no").alias("line_no"), "hypothesis")
 
 
