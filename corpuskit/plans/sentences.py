@@ -169,30 +169,44 @@ def grams_of_words(words: DataFrame, max_n: int = 3) -> DataFrame:
                     F.posexplode(ngrams(F.col("_w"), F.col("n"), " ")).alias("pos", "gram"))
 
 
+def sequenced_grams(words: DataFrame, max_n: int) -> DataFrame:
+    """Gram rows with ``seq_pos``, the place in the review's sequence (all grams of order 1, then of
+    order 2, ...). A gram's place depends only on lower orders, so it is the same for every
+    ``max_n``; offsets come from the review's own word count and need no shuffle."""
+    grams = grams_of_words(words, max_n)
+    start = sum((F.greatest(F.col("_nw") - F.lit(k - 1), F.lit(0)) * (F.col("n") > k).cast("int")
+                 for k in range(1, max_n + 1)), F.lit(0))
+    return grams.withColumn("seq_pos", start + F.col("pos")).drop("_nw")
+
+
+def first_appearances(seq: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Per order, the frequent grams of the train reviews with their first ``(review_id, seq_pos)``
+    (``n, gram, _f``); at most ``sum(sizes)`` rows."""
+    train = seq.filter(F.col("split") == "train")
+    kept = frequent_grams(train, sizes).select("n", "gram")
+    return (train.join(F.broadcast(kept), ["n", "gram"], "left_semi")
+            .groupBy("n", "gram").agg(F.min(F.struct("review_id", "seq_pos")).alias("_f")))
+
+
 def prepare_reviews(corpus: DataFrame, max_n: int = 3, sizes: Sequence[int] = GRAM_SIZES,
                     max_len: int = MAX_SEQUENCE, vocab_path: str | None = None,
-                    words: DataFrame | None = None) -> DataFrame:
+                    words: DataFrame | None = None, firsts: DataFrame | None = None) -> DataFrame:
     """Labelled reviews as ``max_len`` n-gram ids (``review_id, split, label, ids``).
 
     Grams outside their order's frequent set (fitted on train reviews) are ``oov``; the sequence is
     the unigrams, then bigrams, then trigrams, cut to ``max_len``. Kept grams get ids 1, 2, ... in
     order of first appearance over the train reviews (by review_id, then sequence position); 0 is
     ``oov`` and padding. The gram vocabularies are bounded by ``sum(sizes)`` rows. ``words`` may hold
-    the (persisted) rows of ``labelled_review_words``.
+    the (persisted) rows of ``labelled_review_words`` and ``firsts`` those of ``first_appearances``
+    for ``max_n`` orders or more, so several variants can share them.
     """
-    orders = list(range(1, max_n + 1))
     rows = labelled_reviews(corpus)
-    grams = grams_of_words(labelled_review_words(corpus) if words is None else words, max_n)
-    train_grams = grams.filter(F.col("split") == "train")
-    kept = frequent_grams(train_grams, sizes[:max_n]).select("n", "gram")
-    # sequence position: all grams of order 1, then order 2, ...; offsets per review come from the
-    # review's own word count, so they need no shuffle
-    seq = grams
-    start = sum((F.greatest(F.col("_nw") - F.lit(k - 1), F.lit(0)) * (F.col("n") > k).cast("int") for k in orders), F.lit(0))
-    seq = seq.withColumn("seq_pos", start + F.col("pos")).drop("_nw")
-    first = (seq.filter(F.col("split") == "train").join(F.broadcast(kept), ["n", "gram"], "left_semi")
-             .groupBy("n", "gram").agg(F.min(F.struct("review_id", "seq_pos")).alias("_f")))
-    ids = top_k(first, [], [F.col("_f.review_id"), F.col("_f.seq_pos"), F.col("n"), F.col("gram")], sum(sizes), name="id")
+    seq = sequenced_grams(labelled_review_words(corpus) if words is None else words, max_n)
+    if firsts is None:
+        firsts = first_appearances(seq, sizes[:max_n])
+    first = firsts.filter(F.col("n") <= max_n)
+    ids = top_k(first, [], [F.col("_f.review_id"), F.col("_f.seq_pos"), F.col("n"), F.col("gram")],
+                sum(sizes[:max_n]), name="id")
     ids = ids.select("n", "gram", "id")
     if vocab_path:
         ids.write.mode("overwrite").partitionBy("n").parquet(vocab_path)
@@ -216,13 +230,18 @@ def materialize_variants(corpus: DataFrame, root: str, variants=(1, 2, 3), **kwa
     spark = corpus.sparkSession
     paths = {m: f"{root.rstrip('/')}/max_n={m}" for m in variants}
     todo = [m for m in variants if not fs.is_complete(spark, paths[m])]
-    # every variant still to build starts from the same cleaned words
-    words = labelled_review_words(corpus).persist(StorageLevel.MEMORY_AND_DISK) if todo else None
+    # every variant still to build starts from the same cleaned words, and shares the frequent grams
+    # and their first appearances (a bounded table, stored once in the shared checkpoint folder)
+    words = firsts = None
+    if todo:
+        words = labelled_review_words(corpus).persist(StorageLevel.MEMORY_AND_DISK)
+        sizes = kwargs.get("sizes", GRAM_SIZES)
+        firsts = first_appearances(sequenced_grams(words, max(todo)), sizes[:max(todo)]).checkpoint(eager=True)
     frames = []
     for max_n in variants:
         path = paths[max_n]
         if max_n in todo:
-            prepared = prepare_reviews(corpus, max_n=max_n, words=words, **kwargs)
+            prepared = prepare_reviews(corpus, max_n=max_n, words=words, firsts=firsts, **kwargs)
             prepared.write.mode("overwrite").partitionBy("split").parquet(path)
         stored = spark.read.parquet(path)
         frames.append(stored.groupBy("split").agg(
