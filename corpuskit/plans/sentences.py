@@ -179,6 +179,25 @@ def sequenced_grams(words: DataFrame, max_n: int) -> DataFrame:
     return grams.withColumn("seq_pos", start + F.col("pos")).drop("_nw")
 
 
+def capped_sequenced_grams(words: DataFrame, max_n: int, max_len: int) -> DataFrame:
+    """The gram rows of ``sequenced_grams`` whose ``seq_pos`` is below ``max_len``, generated
+    directly: order n starts after all grams of lower orders, so only the first
+    ``max_len - offset`` grams of each order are formed. A long review costs ``max_len`` rows here,
+    not one row per gram of every order."""
+    nw = F.size("words")
+    orders = []
+    for n in range(1, max_n + 1):
+        offset = sum((F.greatest(nw - F.lit(k - 1), F.lit(0)) for k in range(1, n)), F.lit(0))
+        take = F.greatest(F.lit(max_len) - offset, F.lit(0))
+        head = F.slice("words", 1, take + F.lit(n - 1))
+        orders.append(F.struct(F.lit(n).alias("n"), offset.alias("offset"), ngrams(head, n, " ").alias("grams")))
+    t = words.select("review_id", "split", "target", F.explode(F.array(*orders)).alias("o"))
+    g = t.select("review_id", "split", "target", F.col("o.n").alias("n"), F.col("o.offset").alias("_off"),
+                 F.posexplode("o.grams").alias("pos", "gram"))
+    return g.select("review_id", "split", "target", "n", "pos", "gram",
+                    (F.col("_off") + F.col("pos")).alias("seq_pos"))
+
+
 def first_appearances(seq: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Per order, the frequent grams of the train reviews with their first ``(review_id, seq_pos)``
     (``n, gram, _f``); at most ``sum(sizes)`` rows."""
@@ -201,9 +220,10 @@ def prepare_reviews(corpus: DataFrame, max_n: int = 3, sizes: Sequence[int] = GR
     for ``max_n`` orders or more, so several variants can share them.
     """
     rows = labelled_reviews(corpus)
-    seq = sequenced_grams(labelled_review_words(corpus) if words is None else words, max_n)
+    if words is None:
+        words = labelled_review_words(corpus)
     if firsts is None:
-        firsts = first_appearances(seq, sizes[:max_n])
+        firsts = first_appearances(sequenced_grams(words, max_n), sizes[:max_n])
     first = firsts.filter(F.col("n") <= max_n)
     ids = top_k(first, [], [F.col("_f.review_id"), F.col("_f.seq_pos"), F.col("n"), F.col("gram")],
                 sum(sizes[:max_n]), name="id")
@@ -211,7 +231,7 @@ def prepare_reviews(corpus: DataFrame, max_n: int = 3, sizes: Sequence[int] = GR
     if vocab_path:
         ids.write.mode("overwrite").partitionBy("n").parquet(vocab_path)
         ids = corpus.sparkSession.read.parquet(vocab_path).select(F.col("n").cast("int"), "gram", F.col("id").cast("int"))
-    capped = seq.filter(F.col("seq_pos") < max_len)
+    capped = capped_sequenced_grams(words, max_n, max_len)
     j = capped.join(F.broadcast(ids), ["n", "gram"], "left").withColumn("_id", F.coalesce("id", F.lit(0)))
     enc = regroup_ordered(j, ["review_id"], "seq_pos", "_id", "_ids")
     base = rows.select("review_id", "split", F.col("target").cast("int").alias("label"))
