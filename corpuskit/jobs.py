@@ -177,6 +177,11 @@ def bucket_padding(spark, root):
     return parallel.bucket_padding(parallel.prepare_parallel(_t(spark, root, "parallel_lines")))
 
 
+def vocab_coverage(spark, root):
+    """Share of each language's training tokens covered by capped vocabularies of several sizes."""
+    return parallel.vocab_coverage(_t(spark, root, "parallel_lines"))
+
+
 def unknown_token_rate(spark, root):
     """Share of tokens outside the capped training vocabulary, per language and split."""
     return parallel.unknown_token_rate(_t(spark, root, "parallel_lines"))

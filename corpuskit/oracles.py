@@ -33,6 +33,7 @@ ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "id_lines_roundtrip": (parallel.ID_LINES_SQL, ("split", "lang", "line_no")),
     "unknown_token_rate": (parallel.UNKNOWN_RATE_SQL, ("lang", "split")),
     "bucket_padding": (parallel.BUCKET_PADDING_SQL, ("split", "bucket")),
+    "vocab_coverage": (parallel.VOCAB_COVERAGE_SQL, ("lang", "max_size")),
     "sentence_bleu": (translations.SENTENCE_BLEU_SQL, ("hyp_id",)),
     "bleu_summary": (translations.BLEU_SUMMARY_SQL, ("run_id", "split")),
     "evaluate_translations": (translations.RUN_BLEU_SQL, ("run_id",)),

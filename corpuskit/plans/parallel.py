@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from corpuskit.functions.text import ascii_lower, punct_tokens, whitespace_tokens, word_runs
 from corpuskit.operators.encode import decode_ids, encode_tokens
-from corpuskit.operators.ordering import dense_rank_by_key, seeded_uniform
+from corpuskit.operators.ordering import dense_rank_by_key, ordered_index, seeded_uniform
 from corpuskit.operators.vocab import capped_vocab, token_counts, top_k
 from corpuskit.sources.text_files import read_numbered_lines, write_ordered_lines
 
@@ -273,6 +273,39 @@ def bucket_padding(prepared: DataFrame, buckets=BUCKETS) -> DataFrame:
                     (F.lit(1.0) - used / F.col("slots")).alias("pad_share"))
 
 
+# Vocabulary caps to report coverage for.
+COVERAGE_CAPS = (1000, 2000, 5000, 10000, 20000, 50000)
+
+
+def vocab_coverage(lines: DataFrame, caps=COVERAGE_CAPS) -> DataFrame:
+    """Share of each language's training tokens that a capped vocabulary would cover, per cap.
+
+    Counts come from the paired train lines, as for the prepared corpus. A vocabulary of ``k``
+    entries holds the four reserved symbols (corpus tokens equal to one keep its slot) and the
+    ``k - 4`` most frequent other tokens. One row per language and cap: ``max_size``,
+    ``covered_tokens``, ``total_tokens`` and ``coverage``. Tokens are ranked with the distributed
+    dense rank, so no task holds a language's whole token list.
+    """
+    train = lines.filter(F.col("split") == "train").join(paired_keys(lines), ["split", "line_no"], "left_semi")
+    counts = token_counts(tokenize(train), "tokens", by=["lang"])
+    rest = ordered_index(counts.filter(~F.col("token").isin(RESERVED)), [F.col("count").desc(), F.col("token")],
+                         group=["lang"], name="rank")
+    covered = [F.sum(F.when(F.col("rank") < k - len(RESERVED), F.col("count")).otherwise(F.lit(0))).alias(f"c{k}")
+               for k in caps]
+    per_rank = rest.groupBy("lang").agg(*covered)
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total_tokens"),
+                                        F.sum(F.when(F.col("token").isin(RESERVED), F.col("count"))
+                                              .otherwise(F.lit(0))).alias("_reserved"))
+    t = totals.join(per_rank, "lang", "left")
+    rows = F.explode(F.array(*[F.struct(F.lit(k).alias("max_size"),
+                                        (F.coalesce(F.col(f"c{k}"), F.lit(0)) + F.col("_reserved")).alias("covered"))
+                               for k in caps]))
+    e = t.select("lang", "total_tokens", rows.alias("r"))
+    return e.select("lang", F.col("r.max_size").cast("int").alias("max_size"),
+                    F.col("r.covered").cast("long").alias("covered_tokens"), F.col("total_tokens").cast("long"),
+                    (F.col("r.covered") / F.col("total_tokens")).alias("coverage"))
+
+
 def unknown_token_rate(lines: DataFrame, max_size: int = 10000) -> DataFrame:
     """How much of each split and language the capped training vocabulary misses.
 
@@ -443,3 +476,21 @@ SELECT split, bucket, count(*) AS n_pairs, CAST(sum(len(src_ids)) AS BIGINT) AS
        1.0 - (sum(len(src_ids)) + sum(len(tgt_ids)) + count(*)) / sum([15, 25, 45, 100][bucket + 1]) AS pad_share
 FROM kept_pairs GROUP BY split, bucket
 """
+
+VOCAB_COVERAGE_SQL = f"""
+WITH tr AS (SELECT * FROM parallel_lines p WHERE split = 'train' AND EXISTS (
+              SELECT 1 FROM parallel_lines o WHERE o.split = p.split AND o.line_no = p.line_no AND o.lang <> p.lang)),
+tok AS (SELECT lang, unnest({_PTOKENS}) AS token FROM tr),
+c AS (SELECT lang, token, count(*) AS count FROM tok GROUP BY lang, token),
+r AS (SELECT lang, count, row_number() OVER (PARTITION BY lang ORDER BY count DESC, token) - 1 AS rnk
+      FROM c WHERE token NOT IN ('_PAD', '_GO', '_EOS', '_UNK')),
+tot AS (SELECT lang, sum(count) AS total_tokens,
+               sum(CASE WHEN token IN ('_PAD', '_GO', '_EOS', '_UNK') THEN count ELSE 0 END) AS reserved FROM c GROUP BY lang),
+caps AS (SELECT unnest([1000, 2000, 5000, 10000, 20000, 50000]) AS max_size),
+cov AS (SELECT tot.lang, caps.max_size, tot.total_tokens,
+               tot.reserved + COALESCE((SELECT sum(r.count) FROM r WHERE r.lang = tot.lang AND r.rnk < caps.max_size - 4), 0) AS covered
+        FROM tot CROSS JOIN caps)
+SELECT lang, CAST(max_size AS INT) AS max_size, CAST(covered AS BIGINT) AS covered_tokens,
+       CAST(total_tokens AS BIGINT) AS total_tokens, covered / total_tokens AS coverage
+FROM cov
+"""
