@@ -36,7 +36,8 @@ def next_word_windows(seq: DataFrame, group: Sequence[str], batch_size: int, num
     With N positions, lane length L = N div B and W = (L - 1) div T windows; window i of lane b has
     ``x[t] = seq[b*L + i*T + t]`` and ``y[t] = x[t + 1]``. Leftover positions are ignored. A group
     with W < 1 gives no rows, or fails the job when ``fail_when_short`` is set; ``expected`` lists
-    group values that must exist, so an empty group also counts as too short.
+    group values that must exist, so an empty group also counts as too short. ``group`` holds few
+    values (splits, languages): its per-group statistics are broadcast.
     """
     B, T = int(batch_size), int(num_steps)
     if not group:
@@ -55,8 +56,9 @@ def next_word_windows(seq: DataFrame, group: Sequence[str], batch_size: int, num
         stats = stats.filter(F.when(F.col("_W") < 1, F.raise_error(
             F.concat(F.lit("too few tokens for one window in split "), label))).otherwise(F.lit(True)))
     stats = stats.filter(F.col("_W") >= 1)
-    # one row per group: small, but its size is not fixed, so adaptive execution picks the join
-    j = seq.join(stats, list(group))
+    # one row per group value (splits, languages): broadcast it, since a shuffle join on the group
+    # alone would send a whole hot group (the train split) to one task
+    j = seq.join(F.broadcast(stats), list(group))
     lane = F.floor(F.col("pos") / F.col("_L"))
     off = F.col("pos") - lane * F.col("_L")
     j = j.withColumn("_lane", lane).withColumn("_o", off).filter(F.col("_lane") < B)
