@@ -45,3 +45,19 @@ def fingerprint(spark: SparkSession, path: str) -> str:
         for e in sorted(entries):
             h.update(e.encode())
     return h.hexdigest()[:16]
+
+
+def empty_files(spark: SparkSession, path: str, name_glob: str = "*") -> list[tuple[str, int]]:
+    """``(qualified path, modification time in ms)`` of the zero-length files under ``path`` whose
+    names match ``name_glob``. File sources plan no split for an empty file, so readers that must
+    keep every file add these; this is file metadata, listed as Spark's file index lists it."""
+    from fnmatch import fnmatch
+
+    fsys, p = _fs_and_path(spark, path)
+    out = []
+    it = fsys.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        if st.getLen() == 0 and fnmatch(st.getPath().getName(), name_glob):
+            out.append((str(st.getPath().toString()), int(st.getModificationTime())))
+    return out
