@@ -19,6 +19,7 @@ from corpuskit.functions.text import ascii_lower, punct_tokens, whitespace_token
 from corpuskit.operators.encode import decode_ids, encode_tokens
 from corpuskit.operators.ordering import dense_rank_by_key, ordered_index, seeded_uniform
 from corpuskit.operators.vocab import capped_vocab, token_counts, top_k
+from corpuskit.session import checkpointed
 from corpuskit.sources.text_files import read_numbered_lines, write_ordered_lines
 
 # Reserved vocabulary symbols in id order: padding, decoder start, end of sentence, unknown.
@@ -174,7 +175,7 @@ def sample_bucket_batches(prepared: DataFrame, steps: int = 1000, batch_size: in
     spark = prepared.sparkSession
     # two columns per train pair, read by the sizes and by every level of the blocked rank: store
     # them once (in the shared checkpoint folder) instead of re-running the whole preparation
-    train = prepared.filter(F.col("split") == "train").select("bucket", "line_no").checkpoint(eager=True)
+    train = checkpointed(prepared.filter(F.col("split") == "train").select("bucket", "line_no"))
     sizes = train.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_pairs"))
     # one row per bucket: a handful of numbers that define the draw
     shares = bucket_shares(sizes, n_buckets).collect()

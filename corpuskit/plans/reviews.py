@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from corpuskit.functions.text import unicode_terms, whitespace_tokens
 from corpuskit.operators.vocab import token_counts
+from corpuskit.session import checkpointed
 from corpuskit.sources import fs
 from corpuskit.sources.text_files import write_ordered_lines
 
@@ -163,7 +164,7 @@ def tfidf(corpus: DataFrame, max_features: int = 10000) -> DataFrame:
     n_docs = corpus.count()
     # the per-review term counts feed both the document frequencies and the weights: store them
     # once (in the shared checkpoint folder) rather than extracting terms from every review twice
-    bow = bag_of_words(corpus, max_features).checkpoint(eager=True)
+    bow = checkpointed(bag_of_words(corpus, max_features))
     df = bow.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     idf = df.select("term", (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("_df"))) + 1).alias("_idf"))
     # at most max_features rows, so the broadcast is bounded

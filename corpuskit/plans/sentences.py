@@ -19,6 +19,7 @@ from corpuskit.functions.text import clean_sentence, ngrams, space_tokens, strip
 from corpuskit.operators.encode import regroup_ordered
 from corpuskit.operators.ordering import ordered_index, seeded_hash
 from corpuskit.operators.vocab import top_k
+from corpuskit.session import checkpointed
 from corpuskit.sources import fs
 
 OOV = "oov"
@@ -256,7 +257,7 @@ def materialize_variants(corpus: DataFrame, root: str, variants=(1, 2, 3), **kwa
     if todo:
         words = labelled_review_words(corpus).persist(StorageLevel.MEMORY_AND_DISK)
         sizes = kwargs.get("sizes", GRAM_SIZES)
-        firsts = first_appearances(sequenced_grams(words, max(todo)), sizes[:max(todo)]).checkpoint(eager=True)
+        firsts = checkpointed(first_appearances(sequenced_grams(words, max(todo)), sizes[:max(todo)]))
     frames = []
     for max_n in variants:
         path = paths[max_n]

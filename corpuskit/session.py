@@ -59,3 +59,16 @@ def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     if fresh:
         return f"{root}/corpuskit/{name}/{uuid.uuid4().hex}"
     return f"{root}/corpuskit/{name}"
+
+
+def checkpointed(df):
+    """``df`` written once to the shared checkpoint folder and read from there (lineage cut).
+
+    The folder is the one the session names in ``spark.checkpoint.dir``; a context started before
+    that setting was made is pointed at it first. Lost executors do not lose these rows.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
