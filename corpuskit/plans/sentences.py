@@ -201,11 +201,19 @@ def capped_sequenced_grams(words: DataFrame, max_n: int, max_len: int) -> DataFr
 
 def first_appearances(seq: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Per order, the frequent grams of the train reviews with their first ``(review_id, seq_pos)``
-    (``n, gram, _f``); at most ``sum(sizes)`` rows."""
+    (``n, gram, _f``); at most ``sum(sizes)`` rows.
+
+    One partial aggregate gives each gram's count and first place together, so the grams are read
+    once; the per-order top-k then keeps ``size - 1`` grams of each order (ties by gram).
+    """
     train = seq.filter(F.col("split") == "train")
-    kept = frequent_grams(train, sizes).select("n", "gram")
-    return (train.join(F.broadcast(kept), ["n", "gram"], "left_semi")
-            .groupBy("n", "gram").agg(F.min(F.struct("review_id", "seq_pos")).alias("_f")))
+    stats = train.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("count"),
+                                           F.min(F.struct("review_id", "seq_pos")).alias("_f"))
+    kept = None
+    for n, size in enumerate(sizes, start=1):
+        part = top_k(stats.filter(F.col("n") == n), ["n"], [F.col("count").desc(), F.col("gram")], size - 1)
+        kept = part if kept is None else kept.unionByName(part)
+    return kept.select("n", "gram", "_f")
 
 
 def prepare_reviews(corpus: DataFrame, max_n: int = 3, sizes: Sequence[int] = GRAM_SIZES,
