@@ -2,8 +2,8 @@
 
 Counting is a hash aggregate with map-side partial counts, so a hot token costs one row per task
 before the shuffle. Uncapped orders use ``ordered_index`` (range partitioning, no single-task
-window); capped ones use a ``row_number`` filter, which Spark turns into a per-partition group
-limit before the shuffle.
+window); capped ones use a two-level top-k whose final window holds at most ``buckets * k`` rows
+per group.
 """
 
 from __future__ import annotations
@@ -30,10 +30,20 @@ def by_frequency(counts: DataFrame, by: Sequence[str] = (), start: int = 0, name
 
 
 def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, name: str = "rank",
-          start: int = 1) -> DataFrame:
-    """The first ``k`` rows of each ``by`` group in ``order``, numbered from ``start``."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    ranked = df.withColumn("_rn", F.row_number().over(w))
+          start: int = 1, buckets: int | None = None) -> DataFrame:
+    """The first ``k`` rows of each ``by`` group in ``order``, numbered from ``start``.
+
+    ``order`` must be a total order within a group. Two levels keep every task bounded: each group
+    is first cut into ``buckets`` hash buckets (default: the shuffle partitions) and only the top
+    ``k`` of each bucket survive, so a large or hot group is sorted by many tasks; the final ranking
+    then sees at most ``buckets * k`` rows per group. The result is exact, because a group's top
+    ``k`` rows are among the top ``k`` of their buckets.
+    """
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_tb", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n)))
+    local = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(*by, "_tb").orderBy(*order)))
+    local = local.filter(F.col("_rn") <= k).drop("_rn", "_tb")
+    ranked = local.withColumn("_rn", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return ranked.filter(F.col("_rn") <= k).withColumn(name, (F.col("_rn") - 1 + start).cast("int")).drop("_rn")
 
 

@@ -61,11 +61,19 @@ def gram_rows(df: DataFrame, key: str, words: Column, orders: Sequence[int], ext
 def frequent_grams(grams: DataFrame, sizes: Sequence[int] = GRAM_SIZES) -> DataFrame:
     """Per order n, the ``sizes[n-1] - 1`` grams with the highest count (ties by gram): ``n, gram, count, rank``."""
     counts = grams.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("count"))
-    kept = None
-    for n, size in enumerate(sizes, start=1):
-        part = top_k(counts.filter(F.col("n") == n), ["n"], [F.col("count").desc(), F.col("gram")], size - 1)
-        kept = part if kept is None else kept.unionByName(part)
-    return kept.select("n", "gram", "count", "rank")
+    return _top_per_order(counts, sizes).select("n", "gram", "count", "rank")
+
+
+def _top_per_order(stats: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The ``sizes[n-1] - 1`` rows of each order ``n`` with the highest count (ties by gram), ranked.
+
+    One window over all orders with the largest limit (a literal, so each task keeps only its own
+    top rows before the shuffle), then each order's own limit.
+    """
+    ranked = top_k(stats.filter(F.col("n") <= len(sizes)), ["n"], [F.col("count").desc(), F.col("gram")],
+                   max(sizes) - 1)
+    limit = F.element_at(F.array(*[F.lit(size - 1) for size in sizes]), F.col("n").cast("int"))
+    return ranked.filter(F.col("rank") <= limit)
 
 
 def mask_rare_ngrams(lines: DataFrame, sizes: Sequence[int] = GRAM_SIZES) -> DataFrame:
@@ -209,11 +217,7 @@ def first_appearances(seq: DataFrame, sizes: Sequence[int]) -> DataFrame:
     train = seq.filter(F.col("split") == "train")
     stats = train.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("count"),
                                            F.min(F.struct("review_id", "seq_pos")).alias("_f"))
-    kept = None
-    for n, size in enumerate(sizes, start=1):
-        part = top_k(stats.filter(F.col("n") == n), ["n"], [F.col("count").desc(), F.col("gram")], size - 1)
-        kept = part if kept is None else kept.unionByName(part)
-    return kept.select("n", "gram", "_f")
+    return _top_per_order(stats, sizes).select("n", "gram", "_f")
 
 
 def prepare_reviews(corpus: DataFrame, max_n: int = 3, sizes: Sequence[int] = GRAM_SIZES,
