@@ -1,0 +1,329 @@
+"""The training-data operators against plain Python on small rows that the tests build.
+
+The rows hold null and empty texts, ties, repeated rows and columns whose names clash with results.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import math
+import os
+import random
+import zlib
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
+import xxhash
+
+from corpuskit.llm import katz
+from corpuskit.llm.components import connected_components
+from corpuskit.llm.decontamination import find_benchmark_passages
+from corpuskit.llm.exact_dedup import DigestIndex
+from corpuskit.llm.jobs import tokenizer_file
+from corpuskit.llm.language_id import LanguageModel, fit_language_model, identify_languages
+from corpuskit.llm.licenses import find_licenses
+from corpuskit.llm.line_dedup import drop_repeated_lines
+from corpuskit.llm.packing import balance, pack_documents
+from corpuskit.llm.quality import fit_quality_model, score_quality
+from corpuskit.llm.simhash_dedup import near_duplicates, near_links
+from corpuskit.llm.token_counts import count_tokens
+from corpuskit.session import work_path
+
+WORDS = "amber basin cedar delta ember fjord grove haven inlet jetty knoll ledge marsh north ocean plain quiet ridge shore trail".split()
+#: Columns that clash with those the operators add or use.
+EXTRA = "doc_id long, text string, score string, key string, kept string, count long"
+
+
+def prose(seed: int, n: int) -> str:
+    draw = random.Random(seed)
+    return " ".join(draw.choice(WORDS) + draw.choice(["", "", "s", "ed", str(draw.randrange(40))]) for _ in range(n))
+
+
+def frame(spark, texts, ids=None):
+    rows = [(i, t, "x", "y", "z", 1) for i, t in zip(ids or range(len(texts)), texts)]
+    return spark.createDataFrame(rows, EXTRA).repartition(3)
+
+
+ODD = [None, "", " \n\t ", "one", prose(1, 300), prose(1, 300), "Été à la  plage\n\n x\t\ty   z", "'s 12ab ~~ <|endoftext|> tail\r\n", "a" * 5000, "é" * 700 + " 三四 ²½"]
+
+
+def test_exact_dedup_keeps_the_largest_id_and_continues_its_index(spark):
+    texts = [None, "", "a", "b", "a", "a ", "b", "a"]
+    path = work_path(spark, "test_index")
+    got = {r.doc_id: r for r in DigestIndex(spark, path, 4).add(frame(spark, texts)).collect()}
+    groups = defaultdict(list)
+    for i, t in enumerate(texts):
+        groups[t or ""].append(i)
+    for i, t in enumerate(texts):
+        members = groups[t or ""]
+        assert (got[i].keep_id, got[i].group_size, got[i].kept) == (max(members), len(members), i == max(members))
+        assert got[i].text_sha256 == hashlib.sha256((t or "").encode()).hexdigest()
+    again = {r.doc_id: r.kept for r in DigestIndex(spark, path, 4).add(frame(spark, texts)).collect()}
+    assert again == {i: r.kept for i, r in got.items()}  # a repeated run gives the same answer
+    later = {r.doc_id: r.keep_id for r in DigestIndex(spark, path, 4).add(frame(spark, ["a", "new"], [50, 51])).collect()}
+    assert later == {50: 7, 51: 51}
+    assert DigestIndex(spark, path, 4).add(frame(spark, [])).count() == 0
+
+
+def test_line_dedup_matches_plain_rules(spark):
+    shared = [f"Shared line number {i} " for i in range(6)]
+    draw = random.Random(3)
+    texts = [None, "", "\n\n"] + ["\n".join(draw.choice([*shared, shared[0].upper(), "short", f"own {i} {k} ......", "ünïcödé 1"]) for k in range(8)) for i in range(30)]
+
+    def key(line):
+        k = line.encode().strip(b" \t\n\v\f\r").lower()
+        return k if len(k.decode()) >= 10 else None
+
+    holders = defaultdict(set)
+    for i, t in enumerate(texts):
+        for line in (t or "").split("\n"):
+            holders[key(line)].add(i)
+    for options in ({}, {"max_filter_bits": 1 << 10, "bits_per_line": 1}):
+        out = drop_repeated_lines(frame(spark, texts), **options)
+        assert out.columns == ["doc_id", "text", "score", "key", "kept", "count", "n_lines", "n_dropped"]
+        got = {r.doc_id: r for r in out.collect()}
+        for i, t in enumerate(texts):
+            lines = (t or "").split("\n")
+            kept = [x for x in lines if key(x) is None or len(holders[key(x)]) < 2 or i == min(holders[key(x)])]
+            assert (got[i].text or "", got[i].n_lines, got[i].n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
+    assert drop_repeated_lines(frame(spark, [])).count() == 0
+
+
+def test_token_counts_match_the_tokenizer_library(spark):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file()
+    library = Tokenizer.from_file(path)
+    texts = ODD + ["a \n b\n \nc  \nd   e", " x", "x ", "　 wide  space", "don't we'll I'M", "\x1c\x1d mid \x85 ​"]
+    got = {r.doc_id: r for r in count_tokens(frame(spark, texts), path).collect()}
+    for i, t in enumerate(texts):
+        n = len(library.encode(t or "", add_special_tokens=False).ids)
+        assert (got[i].n_tokens, got[i].n_bytes, got[i].over_limit) == (n, len((t or "").encode()), n > 512), t
+    assert count_tokens(frame(spark, []), path).count() == 0
+
+
+def test_packing_returns_every_id_once_in_gapless_sequences(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer_file())
+    texts = ODD + [prose(i, 40 * i) for i in range(25)]
+    pieces = pack_documents(frame(spark, texts).coalesce(1), tokenizer_file(), size=256).collect()
+    by_doc, by_sequence = defaultdict(list), defaultdict(list)
+    for p in pieces:
+        by_doc[p.doc_id].append(p)
+        by_sequence[p.sequence_id].append((p.offset, p.length))
+    for i, t in enumerate(texts):
+        ids = np.concatenate([np.frombuffer(p.ids, "<u4") for p in sorted(by_doc[i], key=lambda p: p.start)])
+        assert ids.tolist() == [*library.encode(t or "", add_special_tokens=False).ids, 1]
+        assert {p.doc_tokens for p in by_doc[i]} == {len(ids)}
+    total = 0
+    for parts in by_sequence.values():
+        at = 0
+        for offset, length in sorted(parts):
+            assert offset == at
+            at += length
+        assert at <= 256
+        total += at
+    assert len(by_sequence) == math.ceil(total / 256)
+    assert pack_documents(frame(spark, []), tokenizer_file()).count() == 0
+
+
+def test_balanced_sequences_cost_about_the_same():
+    draw = random.Random(5)
+    lengths = [int(draw.lognormvariate(5, 1)) + 1 for _ in range(3000)]
+    cost = Counter()
+    for _, _, n, sequence, _ in balance(lengths, 2048):
+        if n < 2048:
+            cost[sequence] += n + n * n / 2048
+    spread = np.array(sorted(cost.values())[1:])
+    assert spread.std() / spread.mean() < 0.2
+
+
+def test_language_phrases_match_a_naive_parse():
+    samples = {"a": ["the cat sat on the mat and the dog"], "b": ["le chat est sur la table et le chien"]}
+    model = LanguageModel(samples, block=10_000)
+    text = "the chat and zebra la"
+    from corpuskit.llm.language_id import count_phrases, to_symbols
+
+    symbols, sizes = to_symbols([text, ""], model.codes)
+    got = count_phrases(symbols.astype(np.int32), sizes, model.tables, 10_000)
+    for n, lang in enumerate(model.languages):
+        known, at, phrases = " " + samples[lang][0], 0, 0
+        while at < len(" " + text):
+            end = at + 1
+            while end < len(" " + text) and (" " + text)[at:end + 1] in known:
+                end += 1
+            at, phrases = end, phrases + 1
+        assert got[0, n] == phrases
+    assert got[1].tolist() == [1, 1]  # a text begins with a break
+
+
+def test_language_of_held_out_documents(spark, data_dir):
+    from corpuskit.llm.jobs import language_of_documents
+
+    root = os.path.join(data_dir, "sf0.01")
+    truth = spark.read.parquet(f"{root}/documents.parquet").where("lang IS NOT NULL").select("doc_id", "lang")
+    rows = language_of_documents(spark, root).where("held_out").join(truth, "doc_id").collect()
+    assert sum(r.lang == r.lang_pred for r in rows) >= 0.95 * len(rows)
+
+
+def test_language_of_odd_rows(spark):
+    labelled = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "le chat et le chien", "fr"), (3, None, "fr"), (4, "x", None)], "doc_id long, text string, lang string")
+    model = fit_language_model(labelled)
+    got = {r.doc_id: r for r in identify_languages(frame(spark, [None, "", "12 \n 3", "the dog\nand\n\nthe cat", "le chien"] + ODD), model).collect()}
+    assert [got[i].lang_pred for i in range(5)] == ["und", "und", "und", "en", "fr"]
+    assert all(0 <= r.score <= 1 for r in got.values()) and len(got) == 5 + len(ODD)
+    assert identify_languages(frame(spark, []), model).count() == 0
+
+
+def test_quality_of_held_out_documents(spark, data_dir):
+    from corpuskit.llm.jobs import quality_of_documents
+
+    root = os.path.join(data_dir, "sf0.1")
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
+    rows = quality_of_documents(spark, root).where("held_out").join(labels, "doc_id").collect()
+    for quality in (0, 1):
+        right = [r.predicted == quality for r in rows if r.quality == quality]
+        assert sum(right) >= 0.93 * len(right), (quality, sum(right), len(right))
+
+
+def test_quality_of_odd_rows_and_without_labels(spark):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    docs = frame(spark, ODD)
+    scored = score_quality(docs, fit_quality_model(docs, labels))
+    assert scored.columns == [c for c in docs.columns]
+    assert all(0 <= r.score <= 1 for r in scored.collect()) and scored.count() == len(ODD)
+    assert score_quality(frame(spark, []), fit_quality_model(docs, labels)).count() == 0
+
+
+def plain_fingerprint(text: str | None) -> int:
+    words = (text or "").encode().lower().split()
+    hashes = [xxhash.xxh64_intdigest(b" ".join(words[i:i + 4]), 42) for i in range(max(1, len(words) - 3))] if words else []
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_near_duplicates_match_all_pairs(spark):
+    texts = list(ODD)
+    for i in range(12):
+        base = prose(100 + i, 400).split()
+        for k in range(5):
+            base[(37 * k) % 400] = f"edit{k}"
+            texts.append(" ".join(base))
+    prints = [plain_fingerprint(t) for t in texts]
+    component = list(range(len(texts)))
+    for _ in texts:
+        for i, a in enumerate(prints):
+            for j, b in enumerate(prints):
+                if (a ^ b).bit_count() <= 4:
+                    component[i] = min(component[i], component[j])
+    got = {r.doc_id: r for r in near_duplicates(frame(spark, texts)).collect()}
+    assert [got[i].fingerprint for i in range(len(texts))] == [f"{p:016x}" for p in prints]
+    assert [got[i].component_id for i in range(len(texts))] == component
+    assert len(set(component)) < len(texts) - 10
+    assert near_duplicates(frame(spark, [])).count() == 0
+
+
+def test_links_join_a_large_crowded_cell(spark):
+    draw = random.Random(9)
+    centre = draw.getrandbits(63)
+    points = sorted({centre ^ (1 << draw.randrange(62)) ^ (1 << draw.randrange(62)) for _ in range(900)} | {draw.getrandbits(63) for _ in range(300)})
+    rows = spark.createDataFrame(list(zip(points, range(len(points)))), "fp long, rep long")
+    got = {r.id: r.component for r in connected_components(near_links(rows, 4, cell_rows=64)).collect()}
+    near = [[j for j, b in enumerate(points) if (a ^ b).bit_count() <= 4] for a in points]
+    component = list(range(len(points)))
+    for _ in range(4):
+        component = [min(component[j] for j in js) for js in near]
+    assert [got.get(i, i) for i in range(len(points))] == component
+
+
+def test_components_of_chains_and_hubs(spark):
+    links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(3, 3), (5, 4), (4, 5)]
+    got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {**{i: 100 for i in range(101, 161)}, **{i: 7 for i in range(200, 260)}, 5: 4}
+
+
+def test_benchmark_passages_found_whole_and_edited(spark):
+    items = [prose(500 + i, 30 + i) for i in range(8)] + ["three small words", None, ""]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    edited = items[3].split()
+    edited[0] = "changed"
+    half = " ".join(items[4].split()[:12])
+    texts = ODD + [prose(900, 50) + ". " + items[2].upper().replace(" ", ", ") + " " + prose(901, 50), prose(902, 9) + " " + " ".join(edited), half + " " + prose(903, 80), "so: three  small words!", prose(904, 4000)]
+    got = {(r.doc_id, r.item_id): r for r in find_benchmark_passages(frame(spark, texts), table).collect()}
+    first = len(ODD)
+    assert set(got) == {(first, 2), (first + 1, 3)} | ({(first + 3, 8)} if (first + 3, 8) in got else set())
+    assert (got[first, 2].start_word, got[first, 2].n_words, got[first, 2].similarity) == (50, 32, 1.0)
+    assert got[first + 1, 3].similarity == pytest.approx(28 / 30)
+    assert find_benchmark_passages(frame(spark, []), table).count() == 0
+    assert find_benchmark_passages(frame(spark, texts), table.where("false")).count() == 0
+
+
+def test_licenses_by_ordered_sentences(spark):
+    texts = ODD + [
+        "Intro text.\nLicensed under the Apache License, Version 2.0.\nMore.", "Released under the MIT License. Then: Licensed under CC BY-NC 4.0.",
+        "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "All rights reserved.", "We like the MIT License here.",
+    ]
+    got = {r.doc_id - len(ODD): (r.licenses, r.unmatched) for r in find_licenses(frame(spark, texts)).collect()}
+    assert got == {0: (["Apache-2.0"], 0), 1: (["CC-BY-NC-4.0", "MIT"], 0), 2: (["MIT"], 0), 3: ([], 1)}
+    assert find_licenses(frame(spark, [])).count() == 0
+
+
+def test_language_model_matches_a_plain_katz_model(spark):
+    training = [prose(i, 60) for i in range(60)] + [None, "", "Amber BASIN amber"]
+    model = katz.KatzModel(frame(spark, training), max_words=40, max_pairs=20)
+    texts = [training[0], None, "", "amber basins neverseen\nocean", prose(999, 50), "rareword"]
+    got = {r.doc_id: r for r in katz.score_documents(frame(spark, texts), model).collect()}
+
+    tokens = [[w.decode() for w in (t or "").encode().lower().split()] + [None] for t in training]
+    counts = Counter(w for t in tokens for w in t)
+    total, kinds = sum(counts.values()), len(counts)
+    frequent = {w.decode() for w in model.ids} | {None}
+    assert 1 < len(frequent) <= 41
+
+    def share(w):
+        return (counts[w] + 0.5) / (total + 0.5 * (kinds + 1))
+
+    def name(w):
+        return w if w in frequent else "*"
+
+    class_share = {w: share(w) for w in frequent} | {"*": 1 - sum(share(w) for w in frequent)}
+    pairs = Counter((a, b) for t in tokens for a, b in zip(["^", *map(name, t)], map(name, t)))
+    keep = katz.discounts([0] + [sum(c == r for c in pairs.values()) for r in range(1, 7)])
+    by = defaultdict(dict)
+    for (a, b), c in pairs.items():
+        by[a][b] = c
+
+    def probability(a, b):
+        seen = by[a]
+        kept = {w: c * (keep[c] if c <= 5 else 1) for w, c in seen.items()}
+        spend = sum(seen.values()) + (sum(kept.values()) == sum(seen.values())) if seen else 1
+        if len(seen) == len(class_share):  # nothing is left to back off to
+            spend = sum(kept.values())
+        if b in seen:
+            return kept[b] / spend
+        return (1 - sum(kept.values()) / spend) / (1 - sum(class_share[w] for w in seen)) * class_share[b]
+
+    for before in ["^", "*", *sorted(frequent - {None})[:5]]:
+        assert sum(probability(before, w) for w in class_share) == pytest.approx(1)
+    for i, t in enumerate(texts):
+        words = [w.decode() for w in (t or "").encode().lower().split()] + [None]
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
+        assert got[i].base_score == pytest.approx(sum(math.log10(share(w)) for w in words))
+        expected = sum(math.log10(probability(a, name(w)) * (share(w) / class_share["*"] if name(w) == "*" else 1)) for a, w in zip(["^", *map(name, words)], words))
+        assert got[i].score == pytest.approx(expected)
+
+
+def test_language_model_without_training_rows(spark):
+    model = katz.KatzModel(frame(spark, []))
+    rows = katz.score_documents(frame(spark, ODD), model).collect()
+    assert len(rows) == len(ODD) and all(math.isfinite(r.score) and r.n_known == 0 and r.train_tokens == 0 for r in rows)
+    assert katz.score_documents(frame(spark, []), model).count() == 0
+
+
+def test_all_rows_survive_repeated_ids(spark):
+    docs = frame(spark, ["same text here again", "same text here again", "other words"], [4, 4, 5])
+    assert near_duplicates(docs).count() == drop_repeated_lines(docs).count() == 3
+    assert katz.score_documents(docs, katz.KatzModel(docs)).count() == 3
+    assert sum(zlib.crc32(p.ids) > 0 for p in pack_documents(docs, tokenizer_file()).collect()) >= 3
