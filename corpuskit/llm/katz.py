@@ -93,7 +93,7 @@ def discounts(counts_of_counts: list[int]) -> np.ndarray:
 class KatzModel:
     """A fitted model: bounded arrays for the frequent words and pairs, and the table of the rest."""
 
-    def __init__(self, training: DataFrame, part_tokens: int = 8_000_000, max_words: int = MAX_WORDS, max_pairs: int = MAX_PAIRS):
+    def __init__(self, training: DataFrame, part_tokens: int = 2_000_000, max_words: int = MAX_WORDS, max_pairs: int = MAX_PAIRS):
         """Fit on all rows of ``training`` (text; other columns are ignored, null counts as empty)."""
         texts = training.select(F.col("text").cast("binary").alias("text"))
         words = stored(texts.mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
@@ -178,7 +178,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text").to_pylist():
             held.update(_tokens(text))
         ends += batch.num_rows
-        if len(held) > 2_000_000:
+        if len(held) > 300_000:
             yield rows(held)
             held = Counter()
     yield rows({**held, None: ends} if ends else held)
@@ -204,7 +204,7 @@ def _pairs(words: list[list[bytes]], ids: dict[bytes, int]) -> tuple[np.ndarray,
 
 def _count_pairs(shared, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 64 << 20):
+        for batch in slices(batches, "text", 3 << 20):
             keys, counts = np.unique(_pairs([_tokens(t) for t in batch.column("text").to_pylist()], shared.value)[0], return_counts=True)
             where = _pair_parts(keys, parts)
             rows = [(p, _columns(np.diff(keys[at], prepend=np.uint32(0))), _columns(counts[at].astype(np.int64))) for p in range(parts) if len(at := np.flatnonzero(where == p))]
@@ -265,7 +265,7 @@ def _ask(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, base = shared.value, TaskContext.get().partitionId() << 36
         logs = {name: np.log10(np.maximum(getattr(model, name), 1e-300)) for name in ("lower", "backoff")}
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 3 << 20):
             words = [_tokens(t) for t in batch.column("text").to_pylist()]
             keys, sizes = _pairs(words, model.ids)
             owner = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
