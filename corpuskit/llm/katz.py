@@ -258,8 +258,8 @@ def _frequent_pairs(least: float):
 def _ask(shared):
     """Score what the frequent words and pairs allow, and ask each part for the rest.
 
-    Every row names its texts by ``base`` plus their place in the batch. The first row of a batch also
-    carries the doc_ids and what is known so far.
+    Every row names its batch of texts by ``base`` and a text by its place there. The first row of a
+    batch also carries the doc_ids and what is known so far.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -303,45 +303,54 @@ def _ask(shared):
 
 
 ASKED = "part int, kind int, base long, keys binary, owners binary, doc_ids binary, known binary"
-ANSWER = "row long, doc_id long, n_tokens double, n_known double, base_score double, score double"
+ANSWER = "base long, kind int, doc_ids binary, known binary, sums binary"
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def _answer(shared):
-    """Look up what the texts ask of one part of the table; sums per text."""
+    """Look up what the texts ask of one part of the table; one packed row of sums per question.
+
+    Pairs give one sum per text, by which its score rises; rarer words two, how many are known and
+    the logarithm of their shares.
+    """
 
     def run(asked: pa.Table, table: pa.Table) -> pa.Table:
-        model, held = shared.value, {}
+        model, held, sums = shared.value, {}, []
         for kind, keys, counts in zip(*[table.column(c).to_pylist() for c in ("kind", "keys", "counts")]):
             held[kind] = _values(keys, np.uint64 if kind else np.uint32), _values(counts, np.int64)
-        out = []
-        for row in asked.to_pylist():
-            if row["doc_ids"] is not None:
-                ids = _values(row["doc_ids"], np.int64)
-                out.append((np.arange(len(ids)) + row["base"], ids, np.frombuffer(row["known"]).reshape(-1, 4)))
-            keys, owner = _values(row["keys"], np.uint64 if row["kind"] else np.uint32), np.cumsum(_values(row["owners"], np.uint32))
-            if not len(keys):
-                continue
-            known, counts = held.get(row["kind"], (keys[:0], np.empty(0, np.int64)))
+        for kind, keys, owners in zip(*[asked.column(c).to_pylist() for c in ("kind", "keys", "owners")]):
+            keys, owner = _values(keys, np.uint64 if kind else np.uint32), np.cumsum(_values(owners, np.uint32))
+            known, counts = held.get(kind, (keys[:0], np.empty(0, np.int64)))
             at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
             found = np.where(known[at] == keys, counts[at], 0) if len(known) else np.zeros(len(keys), np.int64)
-            sums = np.zeros((int(owner[-1]) + 1, 4))
-            if row["kind"]:
-                sums[:, 1] = np.bincount(owner, found > 0)
-                sums[:, 2] = sums[:, 3] = np.bincount(owner, np.log10((found + 0.5) / model.norm))
+            seen = found > 0
+            if kind:
+                sums.append(np.concatenate([np.bincount(owner, seen), np.bincount(owner, np.log10((found + 0.5) / model.norm))]).tobytes())
             else:
-                seen = found > 0
-                sums[:, 3] = np.bincount(owner[seen], model.gain(keys[seen], found[seen]), len(sums))
-            some = np.unique(owner)
-            out.append((some + row["base"], None, sums[some]))
-        rows = np.concatenate([o[0] for o in out])
-        ids = pa.chunked_array([pa.array(o[1]) if o[1] is not None else pa.nulls(len(o[0]), pa.int64()) for o in out])
-        sums = np.concatenate([o[2] for o in out])
-        return pa.Table.from_arrays([pa.array(rows.astype(np.int64)), ids, *[pa.array(np.ascontiguousarray(sums[:, i])) for i in range(4)]],
-                                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
+                sums.append(np.bincount(owner[seen], model.gain(keys[seen], found[seen])).astype(float).tobytes())
+        return asked.select(["base", "kind", "doc_ids", "known"]).append_column("sums", pa.array(sums, pa.binary()))
 
     return run
 
 
+def _total(answers: pa.Table) -> pa.Table:
+    """Add up the answers to one batch of texts."""
+    rows = answers.to_pylist()
+    own = next(r for r in rows if r["doc_ids"] is not None)
+    total = np.frombuffer(own["known"]).reshape(-1, 4).copy()
+    for row in rows:
+        sums = np.frombuffer(row["sums"])
+        if row["kind"]:
+            known, logs = sums.reshape(2, -1)
+            total[:len(known), 1] += known
+            total[:len(known), 2:] += logs[:, None]
+        else:
+            total[:len(sums), 3] += sums
+    counts = total[:, :2].round().astype(np.int64)
+    return pa.Table.from_arrays([pa.array(x) for x in (_values(own["doc_ids"], np.int64), *counts.T.copy(), *total[:, 2:].T.copy())],
+                                ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+
 def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     """Per row of ``docs`` (doc_id, text; other columns are ignored) its log10 probability.
 
@@ -353,5 +362,5 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     source = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.col("text").cast("binary").alias("text"))
     asked = source.mapInArrow(_ask(shared), ASKED)
     answers = asked.groupBy("part").cogroup(model.table.groupBy("part")).applyInArrow(_answer(shared), ANSWER)
-    sums = answers.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-    return sums.select("doc_id", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"), F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return answers.groupBy("base").applyInArrow(_total, SCORES).select(
+        "doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
