@@ -146,10 +146,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 6000,
     """
     model = FactorisationMachine((1 << WORD_BITS) + len(STRUCTURE) * BINS)
     marks = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    texts = docs.select("doc_id", _text_bytes().alias("text"), _metadata(docs).alias("metadata")).where(F.length("text") <= max_bytes)
-    marked = texts.join(marks, "doc_id")
-    rows = [r for quality in (0, 1) for r in
-            marked.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows // 2).collect()]
+    usable = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= max_bytes)
+    marked = usable.select("doc_id").join(marks, "doc_id")
+    drawn = [r for quality in (0, 1) for r in
+             marked.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows // 2).collect()]
+    wanted = docs.sparkSession.createDataFrame(drawn, marked.schema).distinct()
+    texts = usable.select("doc_id", _text_bytes().alias("text"), _metadata(docs).alias("metadata"))
+    rows = sorted(texts.join(F.broadcast(wanted), "doc_id").collect(), key=lambda r: (r.doc_id, r.text)) if drawn else []
     if rows:
         metadata = np.array([np.nan if r.metadata is None else r.metadata for r in rows])
         model.fit(*features([bytes(r.text) for r in rows], metadata), np.array([r.quality for r in rows], float))
