@@ -54,7 +54,7 @@ class ChunkMemo:
     """Values of a text's chunks, in order: ``of_piece`` per piece, joined per chunk by ``join``."""
 
     def __init__(self, of_piece: Callable, join: Callable[[Iterable], object], specials: Iterable[str] = (),
-                 of_special: Callable[[str], object] | None = None, limit: int = 1_500_000):
+                 of_special: Callable[[str], object] | None = None, limit: int = 600_000):
         self.pieces, self.join, self.of_special = _Memo(of_piece, limit), join, of_special
         self.chunks = _Memo(self._chunk, limit)
         specials = sorted(specials, key=len, reverse=True)

@@ -31,7 +31,7 @@ _CLASSES[4, 10] = 1
 
 class _Buckets(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= 300_000:
             self.clear()
         self[word] = bucket = zlib.crc32(word) & ((1 << WORD_BITS) - 1)
         return bucket
@@ -170,7 +170,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     @F.arrow_udf("double")
     def score(text: pa.Array, metadata: pa.Array) -> pa.Array:
         odds = [np.empty(0)]
-        for part in slices([pa.RecordBatch.from_arrays([text, metadata], ["text", "metadata"])], "text"):
+        for part in slices([pa.RecordBatch.from_arrays([text, metadata], ["text", "metadata"])], "text", 4 << 20):
             known = part.column("metadata").to_numpy(zero_copy_only=False).astype(float)
             odds.append(shared.value.log_odds(*features(part.column("text").to_pylist(), known)))
         return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(odds), -500, 500))))
