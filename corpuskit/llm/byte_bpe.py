@@ -31,18 +31,25 @@ def read_tokenizer(path: str) -> tuple[dict, list[str]]:
 
 
 class _Memo(dict):
-    """A dict that computes missing values; it starts anew when full, so it stays bounded."""
+    """A dict that computes missing values and keeps up to ``limit`` of them.
+
+    Frequent keys come early, so a full dict stays as it is; it starts anew after many misses.
+    """
 
     def __init__(self, make: Callable, limit: int):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.misses = make, limit, 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
         value = self.make(key)
-        if len(key) <= 64:
-            self[key] = value
+        if len(self) < self.limit:
+            if len(key) <= 64:
+                self[key] = value
+        else:
+            self.misses += 1
+            if self.misses > 8 * self.limit:
+                self.clear()
+                self.misses = 0
         return value
 
 
