@@ -24,11 +24,15 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+#: Part of every stored result's folder; raise it when a job's results change for the same input.
+STORED_FORMAT = 2
+
+
 def _stable(spark: SparkSession, name: str, root: str, table: str) -> str:
     """A work folder that is the same for every run over the same, unchanged input table, so a
     complete stored result is reused and a changed input gets a fresh folder."""
     tag = fs.fingerprint(spark, f"{root.rstrip('/')}/{table}.parquet")
-    return work_path(spark, f"{name}/{tag}", fresh=False)
+    return work_path(spark, f"{name}/format-{STORED_FORMAT}/{tag}", fresh=False)
 
 
 # --- language model ------------------------------------------------------------------------------
@@ -224,7 +228,7 @@ def evaluate_translations(spark, root):
 
 def latest_translations(spark, root):
     """The latest decode per run and source line, merged into a stored table."""
-    table = VersionedTable(spark, work_path(spark, "latest_translations"))
+    table = VersionedTable(spark, _stable(spark, "latest_translations", root, "translations"))
     out = translations.merge_latest(table, _t(spark, root, "translations"))
     return out.select("run_id", "split", "line_no", "hyp_id", "hypothesis", "decoded_at", "n_decodes")
 
@@ -237,7 +241,7 @@ def _reduced(spark, root):
 
 def upsert_run_metrics(spark, root):
     """Raw run logs merged into a stored table holding the latest value per run, metric and step."""
-    table = VersionedTable(spark, work_path(spark, "run_metrics"))
+    table = VersionedTable(spark, _stable(spark, "run_metrics", root, "run_metrics"))
     return runs.upsert(table, _t(spark, root, "run_metrics")).select(*runs.COLUMNS)
 
 
@@ -291,16 +295,24 @@ def fit_linear(spark, root):
     return runs.fit_linear(_reduced(spark, root))
 
 
+def _run_log_files(spark, root):
+    """Folder and name pattern of the run log's files, for a table that is one file or many."""
+    table = f"{root.rstrip('/')}/run_metrics.parquet"
+    return (table, "*.parquet") if fs.is_folder(spark, table) else (root, "run_metrics.parquet")
+
+
 def stream_run_metrics_latest(spark, root):
     """The run log read as a stream into a stored latest-value table that survives restarts."""
-    base = work_path(spark, "stream_latest")
-    return stream.stream_latest(spark, root, f"{base}/table", f"{base}/checkpoint", name_glob="run_metrics.parquet")
+    base = _stable(spark, "stream_latest", root, "run_metrics")
+    folder, names = _run_log_files(spark, root)
+    return stream.stream_latest(spark, folder, f"{base}/table", f"{base}/checkpoint", name_glob=names)
 
 
 def stream_checkpoint_rollup(spark, root):
     """The run log read as a stream into stored block roll-ups of language-model runs."""
-    base = work_path(spark, "stream_rollup")
-    return stream.stream_rollup(spark, root, f"{base}/tables", f"{base}/checkpoint", name_glob="run_metrics.parquet")
+    base = _stable(spark, "stream_rollup", root, "run_metrics")
+    folder, names = _run_log_files(spark, root)
+    return stream.stream_rollup(spark, folder, f"{base}/tables", f"{base}/checkpoint", name_glob=names)
 
 
 # --- word vectors --------------------------------------------------------------------------------------

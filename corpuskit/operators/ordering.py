@@ -4,8 +4,8 @@ Spark has no row order, and a window without a small partition key runs in a sin
 helpers here give dense ranks, prefix sums, running maxima and look-back values over an ordered
 table while keeping every task's input bounded:
 
-* ``ordered_index`` range-partitions on the sort key, counts each partition and adds the
-  partition's offset (the offsets table has one row per partition and group).
+* ``ordered_index`` range-partitions on the sort key, stores the result, counts each partition and
+  adds the partition's offset (the offsets table has one row per partition and group).
 * ``prefix_scan`` cuts a unique integer order key into fixed blocks and combines running
   aggregates inside blocks with block totals, over two block levels, so every window holds at
   most ``block`` rows (plus one short window per group over ``rows / block**2`` super-blocks).
@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpuskit.session import materialized
+
 BLOCK = 4096
 
 
@@ -27,6 +29,13 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
+def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` with null equal to null; the result has the keys once."""
+    other = right.withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    on = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    return left.join(other, on, how).drop(*[f"_k_{k}" for k in keys])
+
+
 def ordered_index(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
                   name: str = "idx", start: int = 0, partitions: int | None = None) -> DataFrame:
     """Add a dense 0-based (or ``start``-based) index in ``order`` within each ``group``.
@@ -34,7 +43,9 @@ def ordered_index(df: DataFrame, order: Sequence[Column], group: Sequence[str] =
     ``order`` must be a total order within a group (break ties with a unique column). The rows are
     range-partitioned on ``group + order`` so skewed groups spread over many tasks; the position
     inside a partition comes from the sorted partition itself and the partition's offset from a
-    small table of per-partition counts.
+    small table of per-partition counts. The partitioned rows are stored before they are counted:
+    Spark samples range bounds anew whenever it plans the same rows differently, and counts over
+    other partitions would give repeated or missing positions. Null groups count as one group.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -42,11 +53,12 @@ def ordered_index(df: DataFrame, order: Sequence[Column], group: Sequence[str] =
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = materialized(ranged, "ordered_rows")
     counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *group, "_m0",
                             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    out = ranged.join(F.broadcast(offsets) if not group else offsets, ["_pid", *group])
+    out = _join_groups(ranged, F.broadcast(offsets) if not group else offsets, ["_pid", *group], "inner")
     out = out.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + F.lit(start)).cast("long"))
     return out.drop("_pid", "_mid", "_m0", "_off")
 
@@ -83,10 +95,10 @@ def prefix_scan(df: DataFrame, group: Sequence[str], key: str, values: dict[str,
     w3 = Window.partitionBy(*group).orderBy("_b2").rowsBetween(Window.unboundedPreceding, -1)
     supers = supers.select(*group, "_b2", *[agg[how](f"_s_{out}").over(w3).alias(f"_o3_{out}")
                                             for out, (_, how) in values.items()])
-    blocks = blocks.join(supers, [*group, "_b2"], "left").select(
+    blocks = _join_groups(blocks, supers, [*group, "_b2"], "left").select(
         *group, "_b1", *[c for out in values for c in (f"_o2_{out}", f"_o3_{out}")])
 
-    out_df = base.join(blocks, [*group, "_b1"], "left")
+    out_df = _join_groups(base, blocks, [*group, "_b1"], "left")
     for out, (_, how) in values.items():
         parts = [F.col(f"_o3_{out}"), F.col(f"_o2_{out}"), F.col(f"_w_{out}")]
         if how == "sum":

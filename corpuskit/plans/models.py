@@ -12,6 +12,7 @@ newest complete one.
 from __future__ import annotations
 
 import math
+import random
 import time
 
 from pyspark import StorageLevel
@@ -86,8 +87,8 @@ def fit_embedding_classifier(train: DataFrame, validation: DataFrame, hidden: in
                              iterations=(1, 10, 100), dim: int = 50):
     """A one-hidden-layer perceptron over fixed mean word vectors (``embedding`` array, ``label``).
 
-    Training starts from the class prior: input and output weights are zero and the output bias
-    holds the training log-odds, so an untrained network predicts the prior. Candidates are trained
+    Training starts near the class prior: the output bias holds the training log-odds, and seeded random
+    weights, small ones at the output, let every hidden unit learn something of its own. Candidates are trained
     (on ``train`` rows only) for each number of ``iterations`` in increasing order and scored on
     ``validation`` rows; the search stops at the first candidate that is not more accurate than the
     best so far, which is kept. This early stopping keeps the network at the prior when the vectors
@@ -115,7 +116,9 @@ def _fit_from_prior(tr: DataFrame, va: DataFrame, hidden: int, seed: int, iterat
 
     p1 = tr.agg(F.avg("label")).first()[0]
     p1 = min(max(p1 if p1 is not None else 0.5, 1e-6), 1 - 1e-6)
-    weights = [0.0] * (dim * hidden + hidden + hidden * 2 + 2)
+    draw = random.Random(seed)
+    weights = [draw.gauss(0, dim ** -0.5) for _ in range(dim * hidden + hidden)]
+    weights += [draw.gauss(0, 0.1 * hidden ** -0.5) for _ in range(hidden * 2)] + [0.0, 0.0]
     weights[-1] = math.log(p1 / (1 - p1))
     best, best_acc = None, -1.0
     for it in sorted(iterations):

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from corpuskit.operators.encode import encode_tokens
 from corpuskit.operators.vocab import by_frequency, token_counts
 
-# Token adjacency of a well-formed line: an opening "(d" followed by " (d", " word" or ")" items.
-TREE_SHAPE = r"^\([0-4](?: \([0-4]| [^ ()]+|\))*$"
+# Token adjacency of a well-formed line: an opening "(d" followed by " (d", " word" or ")" items. The
+# possessive quantifier never goes back, so a line of any length needs no stack.
+TREE_SHAPE = r"^\([0-4](?: \([0-4]| [^ ()]+|\))*+$"
 PAD, UNK = "<PAD>", "<UNK>"
 # Five-level labels folded to two classes; 2 (neutral) maps to nothing and its rows are dropped.
 BINARY_LABELS = {0: 0, 1: 0, 3: 1, 4: 1}
@@ -31,7 +32,7 @@ def parse_trees(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                             (acc["ok"] & ((acc["i"] == 0) | (acc["d"] > 0))).alias("ok"),
                             (acc["i"] + 1).alias("i")))
     no_empty_node = ~F.col("_s").rlike(r"\([0-4]\)")
-    ok = F.col("_s").rlike(TREE_SHAPE) & no_empty_node & depth["ok"] & (depth["d"] == 0)
+    ok = F.col("_s").rlike(TREE_SHAPE) & no_empty_node & depth["ok"] & (depth["d"] == 0) & F.col("_s").endswith(")")
     t = t.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     good = t.filter("_ok").select(
         "line_id", "split", F.substring("_s", 2, 1).cast("int").alias("label"),

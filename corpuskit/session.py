@@ -30,7 +30,6 @@ def local_session(cores: int = 8, partitions: int | None = None, app: str = "cor
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not checkpoint_root(spark, required=False):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -61,6 +60,16 @@ def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return f"{root}/corpuskit/{name}"
 
 
+def materialized(df, name: str):
+    """``df`` written once as a Parquet table in the shared work folder, and read from there.
+
+    Steps that read it more than once then see the same rows in the same partitions.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df):
     """``df`` written once to the shared checkpoint folder and read from there (lineage cut).
 

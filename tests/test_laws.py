@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_frame
+from comparison import duck_frame
 from corpuskit import jobs
 from corpuskit.plans import parallel, reviews, sentences, vectors
 from corpuskit.sources.tables import read_table

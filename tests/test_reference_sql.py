@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_same_rows, check_against_sql, duck_frame, table_roots
+from comparison import assert_same_rows, check_against_sql, duck_frame, table_roots
 from corpuskit import jobs
 from corpuskit.oracles import ORACLES
 from corpuskit.plans import reviews, sentences
