@@ -36,6 +36,12 @@ def test_null_groups_are_numbered_and_summed_like_others(spark):
 def test_streams_read_a_log_of_many_files_and_resume(spark, data_dir):
     root = tempfile.mkdtemp(prefix="log-")
     log = spark.read.parquet(f"{data_dir}/sf0.1/run_metrics.parquet")
+    # a made-up run with two complete blocks of steps
+    run = spark.range(400).select(
+        F.lit(-1).cast("long").alias("run_id"), F.lit("made up").alias("run_name"), F.lit("language_model").alias("task"),
+        F.lit(0).alias("epoch"), F.col("id").alias("step"), F.explode(F.array(F.lit("cost"), F.lit("num_steps"))).alias("metric"),
+        F.lit(20.0).alias("value"), F.lit("2026-02-01").cast("timestamp").alias("logged_at"))
+    log = log.unionByName(run.select([F.col(f.name).cast(f.dataType) for f in log.schema]))
     log.repartition(4).write.parquet(f"{root}/run_metrics.parquet")
     expected = runs.reduce_latest(log).count()
     assert jobs.stream_run_metrics_latest(spark, root).count() == expected > 0
