@@ -7,13 +7,12 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuskit.plans import language_model as lm
-from corpuskit.plans import models, parallel, reviews, runs, sentences, translations, trees, vectors
-from corpuskit.session import work_path
+from corpuskit.plans import models, parallel, reviews, runs, sentences, translations, trees, vectors, word_translation
+from corpuskit.session import materialized, work_path
 from corpuskit.sources import fs
 from corpuskit.sources.store import VersionedTable
 from corpuskit.sources.tables import read_table
@@ -25,7 +24,7 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 #: Part of every stored result's folder; raise it when a job's results change for the same input.
-STORED_FORMAT = 2
+STORED_FORMAT = 3
 
 
 def _stable(spark: SparkSession, name: str, root: str, table: str) -> str:
@@ -85,7 +84,7 @@ def heldout_perplexity(spark, root):
 
 
 def fit_word_embeddings(spark, root):
-    """Word2Vec vectors (50 values) for every training token seen at least five times."""
+    """A vector (50 values) learned from its neighbours for every training token seen at least five times."""
     return lm.fit_word_embeddings(_t(spark, root, "lm_lines"))
 
 
@@ -155,10 +154,33 @@ def collate_batches(spark, root):
     return parallel.collate_batches(spark.read.parquet(path), parallel.seq2seq_features(prepared))
 
 
-def translate_with_user_model(spark, root, score_batch, split: str = "test", run_id: int = 0,
-                              batch_size: int = 64):
-    """Translate the English lines of ``split`` with a user batch scoring function, decode greedily
-    and store the hypotheses as a table shaped like ``translations``, ready for BLEU scoring.
+def _translation_tables(spark, root):
+    base = _stable(spark, "translation_model", root, "parallel_lines")
+    return VersionedTable(spark, f"{base}/vocabulary"), VersionedTable(spark, f"{base}/probabilities")
+
+
+def train_translation_model(spark, root):
+    """How likely each English token is translated by each Japanese token, learned from aligned lines
+    and saved with both vocabularies."""
+    vocabulary, probabilities = _translation_tables(spark, root)
+    lines = _t(spark, root, "parallel_lines")
+    vocab = vocabulary.commit(parallel.vocabularies(lines))
+    return probabilities.commit(word_translation.fit(parallel.prepare_parallel(lines), vocab))
+
+
+def translate_corpus(spark, root):
+    """Every English line translated token by token with the saved model, with its BLEU-2 score."""
+    vocabulary, probabilities = _translation_tables(spark, root)
+    if probabilities.latest_version() is None:
+        train_translation_model(spark, root)
+    lines = _t(spark, root, "parallel_lines")
+    out = word_translation.translate(lines, vocabulary.read(), probabilities.read())
+    return materialized(out, "corpus_translations")
+
+
+def translate_with_user_model(spark, root, score_batch, run_id: int = 0, batch_size: int = 64):
+    """Translate every English line with a user batch scoring function, decode greedily and store
+    the hypotheses as a table shaped like ``translations``, ready for BLEU scoring.
 
     ``score_batch`` receives a list of encoded source arrays and returns, per source, a 2-D array of
     scores (positions by Japanese ids). Sources are encoded with the English vocabulary of the
@@ -166,7 +188,7 @@ def translate_with_user_model(spark, root, score_batch, split: str = "test", run
     """
     lines = _t(spark, root, "parallel_lines")
     vocab = parallel.vocabularies(lines)
-    enc = parallel.encode_lines(lines.filter((F.col("lang") == "en") & (F.col("split") == split)), vocab)
+    enc = parallel.encode_lines(lines.filter(F.col("lang") == "en"), vocab)
     sources = enc.select("split", "line_no", F.col("ids").alias("src_ids"))
     hyps = parallel.translate(sources, vocab, score_batch, batch_size=batch_size)
     out = hyps.select(F.xxhash64(F.lit(run_id), "split", "line_no").alias("hyp_id"), F.lit(run_id).cast("long").alias("run_id"),
@@ -295,6 +317,16 @@ def fit_linear(spark, root):
     return runs.fit_linear(_reduced(spark, root))
 
 
+def run_throughput(spark, root):
+    """How fast each training run went, in words per second or seconds per step, and where it was slowest."""
+    return runs.run_throughput(_reduced(spark, root))
+
+
+def rank_runs(spark, root):
+    """Training runs ranked by their best held-out result, with the step that reached it."""
+    return runs.rank_runs(_reduced(spark, root))
+
+
 def _run_log_files(spark, root):
     """Folder and name pattern of the run log's files, for a table that is one file or many."""
     table = f"{root.rstrip('/')}/run_metrics.parquet"
@@ -437,10 +469,9 @@ def prepare_review_classification(spark, root):
     """Labelled reviews as 300 n-gram ids per split; stores vocabularies and rows."""
     base = work_path(spark, "review_prep")
     corpus = _corpus(spark, root)
-    words = sentences.labelled_review_words(corpus).persist(StorageLevel.MEMORY_AND_DISK)
+    words = materialized(sentences.labelled_review_words(corpus), "review_words")
     out = sentences.prepare_reviews(corpus, vocab_path=f"{base}/vocab", words=words)
     out.write.mode("overwrite").partitionBy("split").parquet(f"{base}/rows")
-    words.unpersist()
     return spark.read.parquet(f"{base}/rows").select("review_id", "split", "label", "ids")
 
 
@@ -461,8 +492,8 @@ def _review_models(spark, root):
 def train_review_classifier(spark, root):
     """A review sentiment classifier fitted on training reviews, saved, and applied to test reviews."""
     corpus = reviews.labelled(_corpus(spark, root))
-    model = models.fit_text_classifier(corpus.filter(F.col("split") == "train"), label_col="target")
-    _review_models(spark, root).save(model)
+    model = models.fit_text_classifier(corpus.filter(F.col("split") == "train"),
+                                       _review_models(spark, root).new_folder(), label_col="target")
     test = corpus.filter(F.col("split") == "test").drop("label").withColumnRenamed("target", "label")
     return models.score_text(model, test, ["review_id", "label"])
 
@@ -480,6 +511,13 @@ def score_reviews(spark, root):
     return spark.read.parquet(path)
 
 
+def select_ngram_order(spark, root):
+    """Review classifiers over words, pairs and triples compared on held-back reviews; the best is saved."""
+    rows = reviews.labelled(_corpus(spark, root)).select("review_id", "split", "text", F.col("target").alias("label"))
+    store = models.ModelStore(spark, _stable(spark, "ngram_order_models", root, "reviews"))
+    return models.select_ngram_order(rows.where("split = 'train'"), rows.where("split = 'test'"), "review_id", store)
+
+
 # --- sentences ---------------------------------------------------------------------------------------
 
 def read_polarity_lines(spark, root):
@@ -531,18 +569,18 @@ def _polarity_split(spark, root):
 def fit_text_classifier(spark, root):
     """A polarity classifier fitted on the training split, saved, and applied to the test split."""
     rows = _polarity_split(spark, root)
-    model = models.fit_text_classifier(rows.filter(F.col("split") == "train"))
-    models.ModelStore(spark, work_path(spark, "polarity_models")).save(model)
+    model = models.fit_text_classifier(rows.filter(F.col("split") == "train"), work_path(spark, "polarity_model"))
     return models.score_text(model, rows.filter(F.col("split") == "test"), ["line_id", "label"])
 
 
 def fit_embedding_classifier(spark, root):
     """A one-hidden-layer network over mean word vectors, fitted, saved and applied to the test split."""
     rows = _polarity_split(spark, root)
-    emb = vectors.mean_embedding(_t(spark, root, "polarity_lines"), _kept(spark, root))
+    kept = vectors.validate_vectors(_t(spark, root, "review_vectors"))[0]
+    emb = vectors.mean_embedding(_t(spark, root, "polarity_lines"), kept)
     emb = emb.withColumn("embedding", F.coalesce("embedding", F.array_repeat(F.lit(0.0), vectors.DIM)))
     # the split and the mean vectors feed three subsets and several fits: build them once
-    data = rows.join(emb, "line_id").persist(StorageLevel.MEMORY_AND_DISK)
+    data = materialized(rows.join(emb, "line_id"), "embedded_lines")
     model = models.fit_embedding_classifier(data.filter(F.col("split") == "train"), data.filter(F.col("split") == "val"))
     model.write().overwrite().save(work_path(spark, "embedding_classifier"))
     return models.score_embeddings(model, data.filter(F.col("split") == "test"), ["line_id", "label"])

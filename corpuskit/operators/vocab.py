@@ -2,8 +2,7 @@
 
 Counting is a hash aggregate with map-side partial counts, so a hot token costs one row per task
 before the shuffle. Uncapped orders use ``ordered_index`` (range partitioning, no single-task
-window); capped ones use a two-level top-k whose final window holds at most ``buckets * k`` rows
-per group.
+window); capped ones use a top-k that merges a fixed number of partial results at a time.
 """
 
 from __future__ import annotations
@@ -15,6 +14,9 @@ from pyspark.sql import functions as F
 
 from corpuskit.operators.ordering import ordered_index
 
+#: Partial results that one window of ``top_k`` merges.
+FAN_IN = 16
+
 
 def token_counts(df: DataFrame, tokens: Column | str, by: Sequence[str] = ()) -> DataFrame:
     """Occurrences of every token (not document frequency), per ``by`` group."""
@@ -33,17 +35,22 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, nam
           start: int = 1, buckets: int | None = None) -> DataFrame:
     """The first ``k`` rows of each ``by`` group in ``order``, numbered from ``start``.
 
-    ``order`` must be a total order within a group. Two levels keep every task bounded: each group
-    is first cut into ``buckets`` hash buckets (default: the shuffle partitions) and only the top
-    ``k`` of each bucket survive, so a large or hot group is sorted by many tasks; the final ranking
-    then sees at most ``buckets * k`` rows per group. The result is exact, because a group's top
-    ``k`` rows are among the top ``k`` of their buckets.
+    ``order`` must be a total order within a group. Every group is cut into ``buckets`` hash buckets
+    (default: the shuffle partitions), each bucket keeps its top ``k``, and then ``FAN_IN`` buckets at
+    a time are merged in the same way until few enough are left for the final ranking. After the
+    first cut no window holds more than ``FAN_IN * k`` rows of a group, however many buckets there
+    are. The result is exact, because a group's top ``k`` rows are among the top ``k`` of their buckets.
     """
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_tb", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n)))
-    local = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(*by, "_tb").orderBy(*order)))
-    local = local.filter(F.col("_rn") <= k).drop("_rn", "_tb")
-    ranked = local.withColumn("_rn", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    rows = df.withColumn("_tb", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n)))
+    while True:
+        local = F.row_number().over(Window.partitionBy(*by, "_tb").orderBy(*order))
+        rows = rows.withColumn("_rn", local).filter(F.col("_rn") <= k).drop("_rn")
+        if n <= FAN_IN:
+            break
+        n = -(-n // FAN_IN)
+        rows = rows.withColumn("_tb", F.floor(F.col("_tb") / FAN_IN))
+    ranked = rows.drop("_tb").withColumn("_rn", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return ranked.filter(F.col("_rn") <= k).withColumn(name, (F.col("_rn") - 1 + start).cast("int")).drop("_rn")
 
 

@@ -7,7 +7,7 @@ them. Each runs over the input tables registered as DuckDB views under their tab
 from __future__ import annotations
 
 from corpuskit.plans import language_model as lm
-from corpuskit.plans import parallel, reviews, runs, sentences, translations, trees, vectors
+from corpuskit.plans import parallel, reviews, runs, sentences, translations, trees, vectors, word_translation
 
 # job name -> (reference SQL, key columns of its result)
 ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -29,6 +29,7 @@ ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "prepare_parallel_corpus": (parallel.PREPARED_PAIRS_SQL, ("split", "line_no")),
     "seq2seq_features": (parallel.SEQ2SEQ_FEATURES_SQL, ("split", "line_no")),
     "bucket_distribution": (parallel.BUCKET_SHARES_SQL, ("bucket",)),
+    "train_translation_model": (word_translation.WORD_TRANSLATIONS_SQL, ("source", "target")),
     "vocab_file_roundtrip": (parallel.VOCAB_FILES_SQL, ("lang", "id")),
     "id_lines_roundtrip": (parallel.ID_LINES_SQL, ("split", "lang", "line_no")),
     "unknown_token_rate": (parallel.UNKNOWN_RATE_SQL, ("lang", "split")),
@@ -48,6 +49,8 @@ ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "rising_metric_stop": (runs.RISING_STOP_SQL, ("run_id",)),
     "plateau_report": (runs.PLATEAU_SQL, ("run_id", "step")),
     "run_metrics_report": (runs.METRICS_REPORT_SQL, ("run_id", "step")),
+    "run_throughput": (runs.THROUGHPUT_SQL, ("run_id", "metric")),
+    "rank_runs": (runs.RUN_RANKS_SQL, ("run_id", "criterion")),
     "compare_runs": (runs.RUN_SERIES_SQL, ("run_id", "step", "series")),
     "fit_linear": (runs.LINE_FIT_SQL, ("run_id", "metric")),
     "load_word_vectors": (vectors.KEPT_VECTORS_SQL, ("token",)),

@@ -16,6 +16,7 @@ from corpuskit.functions.text import whitespace_tokens
 from corpuskit.operators.encode import encode_tokens, regroup_ordered
 from corpuskit.operators.sequences import next_word_windows, number_sequence
 from corpuskit.operators.vocab import by_frequency, token_counts
+from corpuskit.session import materialized
 
 EOS = "<eos>"
 SPLITS = ("train", "valid", "test")
@@ -85,7 +86,8 @@ def bigram_losses(lines: DataFrame, alpha: float = 1.0, splits=("valid", "test")
     the number of distinct train tokens (``<eos>`` included). Tokens outside the train vocabulary are
     removed before positions are counted; position 0 and every line start have history ``<eos>``.
     """
-    vocab = training_vocab(lines).select("token")
+    train_tokens = line_tokens(lines.filter(F.col("split") == "train"), eos=True)
+    vocab = materialized(token_counts(train_tokens, "tokens").select("token"), "bigram_tokens")
     V = vocab.count()
     toks = line_tokens(lines, eos=True).select("line_id", "split", "line_no",
                                                F.posexplode("tokens").alias("_pos", "token"))
@@ -131,24 +133,46 @@ def heldout_perplexity(losses: DataFrame, overflow: float = 300.0) -> DataFrame:
 
 
 def fit_word_embeddings(lines: DataFrame, dim: int = 50, min_count: int = 5, seed: int = 7,
-                        partitions: int = 8, train_partitions: int = 1) -> DataFrame:
-    """Word2Vec vectors for every train token seen at least ``min_count`` times (``token, vector``).
-
-    The sentences are hash-partitioned by line id and sorted, so the input order is the same on
-    every run. Training runs on ``train_partitions`` tasks. With one, the result depends only on the
-    input and the seed. With more, the model copies are averaged after each iteration in an order
-    that varies between runs, so training scales out but the vectors differ slightly from run to run.
+                        window: int = 5) -> DataFrame:
+    """A vector for every train token seen at least ``min_count`` times (``token, vector``).
+
+    A token is described by the tokens up to ``window`` places away, each weighted by how much more
+    often the two meet than chance would have it. That long, sparse description is projected on
+    ``dim`` values by giving every neighbour a seeded random sign per value, which keeps the angles
+    between tokens. The work is joins and sums of whole numbers, so the vectors depend only on the
+    lines and the seed. Vectors have length 1; a token without a telling neighbour gets zeros.
     """
-    from pyspark.ml.feature import Word2Vec
-
-    train = line_tokens(lines.filter(F.col("split") == "train"))
-    train = train.repartition(partitions, "line_id").sortWithinPartitions("line_id").select("tokens")
-    model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, numPartitions=train_partitions, maxIter=1,
-                     inputCol="tokens", outputCol="_v", windowSize=5).fit(train)
-    vec = model.getVectors()
-    from pyspark.ml.functions import vector_to_array
-
-    return vec.select(F.col("word").alias("token"), vector_to_array("vector", "float32").alias("vector"))
+    train = line_tokens(lines.filter(F.col("split") == "train")).select("tokens")
+    counts = materialized(token_counts(train, "tokens"), "embedding_tokens")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    n = F.size("tokens")
+
+    def at_distance(d: int):
+        length = F.greatest(n - d, F.lit(0))
+        return F.arrays_zip(F.slice("tokens", 1, length).alias("a"), F.slice("tokens", d + 1, length).alias("b"))
+
+    near = F.concat(*[at_distance(d) for d in range(1, window + 1)])
+    pairs = train.select(F.explode(near).alias("_p")).groupBy("_p.a", "_p.b").agg(F.count(F.lit(1)).alias("n"))
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
+    both = both.groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+    frequent = counts.filter(F.col("count") >= min_count)
+    met = (both.join(frequent.select(F.col("token").alias("a"), F.col("count").alias("n_a")), "a")
+           .join(counts.select(F.col("token").alias("b"), F.col("count").alias("n_b")), "b"))
+    surprise = F.log(F.col("n") * F.lit(float(total)) / (F.lit(2.0 * window) * F.col("n_a") * F.col("n_b")))
+    # a single meeting says little: count it half, two meetings two thirds, and so on
+    weight = F.round(F.lit(1 << 20) * surprise * F.col("n") / (F.col("n") + 1)).cast("long")
+    met = met.select("a", "b", weight.alias("_w")).where("_w > 0")
+    bits = [F.xxhash64(F.lit(seed), F.lit(i), F.col("b")).alias(f"_h{i}") for i in range(-(-dim // 64))]
+    met = met.select("a", "_w", *bits)
+    sums = [F.sum(F.when(F.getbit(F.col(f"_h{k // 64}"), F.lit(k % 64)) == 1, F.col("_w")).otherwise(-F.col("_w")))
+            for k in range(dim)]
+    projected = met.groupBy("a").agg(*[c.alias(f"_v{k}") for k, c in enumerate(sums)])
+    v = projected.select(F.col("a").alias("token"), F.array(*[F.col(f"_v{k}").cast("double") for k in range(dim)]).alias("_v"))
+    v = v.withColumn("_len", F.sqrt(F.aggregate("_v", F.lit(0.0), lambda s, x: s + x * x)))
+    v = v.where("_len > 0").select("token", F.transform("_v", lambda x: (x / F.col("_len")).cast("float")).alias("vector"))
+    zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
+    return frequent.select("token").join(v, "token", "left").select("token", F.coalesce("vector", zeros).alias("vector"))
 
 
 __all__ = [

@@ -1,12 +1,14 @@
-"""Text classifiers that Spark fits at scale, their storage and batch scoring.
-
-The text classifier is an MLlib pipeline: regex word tokens, counts over the most frequent terms
-of the training rows, and multinomial naive Bayes. Its fit is two aggregation passes (term
-document frequencies, then per-class term counts), so it scales with the corpus, and restricting
-the vocabulary to frequent terms keeps the rare words that dominate noisy text from swamping the
-signal. The pipeline model holds its vocabulary, so a scorer loads one folder. Saved models are
-versioned folders; a version counts once its completion marker exists, and scoring loads the
-newest complete one.
+"""Sentence classifiers that Spark fits at scale, their storage and batch scoring.
+
+The text classifier is a naive Bayes model over every word and short n-gram of the training texts.
+Its fit is one count of the terms per class. A term's weight is its log-odds between the classes,
+shrunk by how uncertain its counts leave them, so a term seen once weighs nothing and no term has
+to be left out for being rare. Terms are hashed to a fixed number of features for scoring, which
+bounds the weights that scoring broadcasts. Weights are whole numbers, so a text's score is the
+same however its terms are spread over tasks.
+
+A saved model is a folder with its vocabulary and its weights. It counts once the weights, which are
+written last, are complete, and scoring loads the newest complete one.
 """
 
 from __future__ import annotations
@@ -14,73 +16,146 @@ from __future__ import annotations
 import math
 import random
 import time
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuskit.functions.text import ngrams
+from corpuskit.operators.ordering import ordered_index, seeded_hash
+from corpuskit.session import materialized, work_path
 from corpuskit.sources import fs
 
 TOKEN_PATTERN = r"[a-z0-9']+|[(),!?]"
 
+#: Features that terms are hashed to, and so the most rows a model's weights can have.
+FEATURES = 1 << 20
+#: Whole units that a weight of 1 is stored as.
+UNIT = 1 << 20
 
-def text_pipeline(text_col: str = "text", label_col: str = "label", vocab_size: int = 2000, min_df: float = 2.0,
-                  smoothing: float = 1.0):
-    """Word counts over the ``vocab_size`` most frequent training terms (seen in ``min_df`` rows or
-    more), then multinomial naive Bayes with additive ``smoothing``."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 
-    return Pipeline(stages=[
-        RegexTokenizer(inputCol=text_col, outputCol="_tok", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True),
-        CountVectorizer(inputCol="_tok", outputCol="_tf", vocabSize=vocab_size, minDF=min_df),
-        NaiveBayes(featuresCol="_tf", labelCol=label_col, smoothing=smoothing, modelType="multinomial",
-                   probabilityCol="_prob", predictionCol="_pred", rawPredictionCol="_raw"),
-    ])
+@dataclass
+class TextClassifier:
+    """Weights per hashed term (``feature, weight``), the weight of every text, and the longest n-gram."""
 
+    weights: DataFrame
+    bias: int
+    max_n: int
 
-def predictions(scored: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``prediction`` (1 exactly when the class-1 probability is above 0.5) and ``probability``."""
-    from pyspark.ml.functions import vector_to_array
 
-    p = vector_to_array("_prob")[1]
-    return scored.select(*keep, F.when(p > 0.5, 1).otherwise(0).alias("prediction"), p.alias("probability"))
+def text_terms(df: DataFrame, keep: list[str], text_col: str, max_n: int) -> DataFrame:
+    """``keep`` columns and ``term``: every word of the text and its word n-grams up to ``max_n``,
+    repeats included. A text without words keeps one row with a null term."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(TOKEN_PATTERN), F.lit(0))
+    split = df.select(*keep, words.alias("_words"))
+    grams = F.concat("_words", *[ngrams(F.col("_words"), n) for n in range(2, max_n + 1)])
+    return split.select(*keep, F.explode_outer(grams).alias("term"))
+
+
+def _feature(term: str) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(FEATURES)).cast("int")
+
+
+def fit_text_classifier(train: DataFrame, folder: str, text_col: str = "text", label_col: str = "label",
+                        max_n: int = 2, shrinkage: float = 2.0) -> TextClassifier:
+    """Fit on the texts and 0/1 labels of ``train`` and save the model in the new ``folder``.
+
+    A log-odds ``l`` with sampling variance ``v`` is multiplied by ``1 - shrinkage * v / l**2``, or
+    by 0 if that is negative.
+    """
+    spark = train.sparkSession
+    rows = train.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+    terms = text_terms(rows, ["label"], "text", max_n).where("term IS NOT NULL")
+    counts = terms.groupBy("term").agg(F.count_if(F.col("label") == 1).alias("n_pos"),
+                                       F.count_if(F.col("label") == 0).alias("n_neg"))
+    counts.withColumn("feature", _feature("term")).write.parquet(f"{folder}/vocabulary")
+    features = spark.read.parquet(f"{folder}/vocabulary").groupBy("feature").agg(
+        F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
+
+    totals = features.agg(F.sum("n_pos"), F.sum("n_neg")).first()
+    pos, neg = (t or 0 for t in totals)
+    texts = rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    bias = round(UNIT * math.log((texts[0] + 0.5) / (texts[1] + 0.5)))
+
+    p, n = F.col("n_pos") + 0.5, F.col("n_neg") + 0.5
+    odds = F.log(p / n) + F.lit(math.log((neg + 1) / (pos + 1)))
+    kept_share = F.greatest(F.lit(0.0), 1 - F.lit(shrinkage) * (1 / p + 1 / n) / (odds * odds))
+    weight = F.when(odds != 0, F.round(odds * kept_share * UNIT)).otherwise(0).cast("long")
+    weights = features.select("feature", weight.alias("weight")).where("weight <> 0")
+    settings = spark.createDataFrame([(-1, bias, max_n)], "feature int, weight long, max_n int")
+    weights.withColumn("max_n", F.lit(max_n)).unionByName(settings).write.parquet(f"{folder}/weights")
+    return load_text_classifier(spark, folder)
+
+
+def load_text_classifier(spark: SparkSession, folder: str) -> TextClassifier:
+    stored = spark.read.parquet(f"{folder}/weights")
+    settings = stored.where("feature = -1").first()
+    return TextClassifier(stored.where("feature >= 0").select("feature", "weight"), settings["weight"], settings["max_n"])
+
+
+def score_text(model: TextClassifier, df: DataFrame, key: list[str], text_col: str = "text") -> DataFrame:
+    """``key`` columns, which identify a row of ``df``, with its ``prediction`` and ``probability`` of class 1."""
+    terms = text_terms(df, key, text_col, model.max_n)
+    weighed = terms.select(*key, F.when(F.col("term").isNotNull(), _feature("term")).alias("feature")).join(F.broadcast(model.weights), "feature", "left")
+    total = F.coalesce(F.sum("weight"), F.lit(0)) + F.lit(model.bias)
+    scored = weighed.groupBy(*key).agg((1 / (1 + F.exp(-total / F.lit(float(UNIT))))).alias("probability"))
+    return scored.select(*key, F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("prediction"), "probability")
+
+
+def text_accuracy(model: TextClassifier, df: DataFrame, key: str, label_col: str = "label") -> tuple[int, float | None]:
+    """Rows of ``df`` and the share of them that the model predicts correctly (null without rows)."""
+    hit = (F.col("prediction") == F.col(label_col)).cast("double")
+    return tuple(score_text(model, df, [key, label_col]).agg(F.count(F.lit(1)), F.avg(hit)).first())
 
 
 class ModelStore:
-    """Versioned model folders ``<root>/<millis>``; a version is complete once ``<version>/_COMPLETE`` exists."""
+    """Saved text classifiers, one folder ``<root>/<time in ms>`` each."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def save(self, model) -> str:
-        version = f"{self.root}/{int(time.time() * 1000):015d}"
-        model.write().overwrite().save(f"{version}/model")
-        self.spark.createDataFrame([(version,)], "version string").write.mode("overwrite").text(f"{version}/_COMPLETE")
-        return version
+    def new_folder(self) -> str:
+        return f"{self.root}/{int(time.time() * 1000):015d}"
 
     def latest(self) -> str | None:
         done = [n for n in fs.list_children(self.spark, self.root)
-                if n.isdigit() and fs.is_complete(self.spark, f"{self.root}/{n}/_COMPLETE")]
+                if n.isdigit() and fs.is_complete(self.spark, f"{self.root}/{n}/weights")]
         return f"{self.root}/{max(done)}" if done else None
 
-    def load(self):
-        from pyspark.ml import PipelineModel
+    def load(self) -> TextClassifier | None:
+        folder = self.latest()
+        return load_text_classifier(self.spark, folder) if folder else None
 
-        v = self.latest()
-        return PipelineModel.load(f"{v}/model") if v else None
 
+def select_ngram_order(train: DataFrame, test: DataFrame, key: str, store: ModelStore, seed: int = 13,
+                       orders=(1, 2, 3)) -> DataFrame:
+    """Fit one classifier per longest n-gram and compare them on a tenth of the training rows.
+
+    Both tables have ``key``, ``text`` and ``label``. Which rows are held back depends on the seed and
+    the keys alone. One row per order, ``chosen`` marking the most accurate on the held-back rows
+    (ties: the shortest). The chosen model is the one fitted last in ``store``, so scoring loads it.
+    """
+    spark = train.sparkSession
+    ranked = ordered_index(train.select(key), [seeded_hash(seed, key), F.col(key)], name="_place")
+    n_held = -(-ranked.count() // 10)
+    held = materialized(train.join(ranked.where(F.col("_place") < n_held), key, "left_semi"), "held_back")
+    rest = materialized(train.join(held.select(key), key, "left_anti"), "fitted")
+    rows = []
+    for n in orders:
+        model = fit_text_classifier(rest, work_path(spark, "ngram_order_model"), max_n=n)
+        rows.append((n, *text_accuracy(model, held, key), *text_accuracy(model, test, key)))
+    best = max(rows, key=lambda r: (r[2] if r[2] is not None else -1.0, -r[0]))[0]
+    fit_text_classifier(rest, store.new_folder(), max_n=best)
+    return spark.createDataFrame([(*r, r[0] == best) for r in rows], "max_n int, n_val long, val_accuracy double, "
+                                 "n_test long, test_accuracy double, chosen boolean")
 
-def fit_text_classifier(train: DataFrame, text_col: str = "text", label_col: str = "label", **params):
-    """Fit the text pipeline on ``train`` rows only."""
-    rows = train.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("double").alias("label"))
-    return text_pipeline(**params).fit(rows)
 
+def predictions(scored: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``prediction`` (1 exactly when the class-1 probability is above 0.5) and ``probability``."""
+    from pyspark.ml.functions import vector_to_array
 
-def score_text(model, df: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
-    rows = df.withColumn("text", F.coalesce(F.col(text_col), F.lit("")))
-    return predictions(model.transform(rows), keep)
+    p = vector_to_array("_prob")[1]
+    return scored.select(*keep, F.when(p > 0.5, 1).otherwise(0).alias("prediction"), p.alias("probability"))
 
 
 def fit_embedding_classifier(train: DataFrame, validation: DataFrame, hidden: int = 100, seed: int = 11,
@@ -99,15 +174,9 @@ def fit_embedding_classifier(train: DataFrame, validation: DataFrame, hidden: in
     def rows(df: DataFrame) -> DataFrame:
         return df.select(array_to_vector("embedding").alias("_x"), F.col("label").cast("double").alias("label"))
 
-    # the optimiser rescans its input on every iteration: keep the vectors instead of recomputing
-    # the embedding joins each time (memory first, spilling to disk; lost blocks are recomputed)
-    tr = rows(train).persist(StorageLevel.MEMORY_AND_DISK)
-    va = rows(validation).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _fit_from_prior(tr, va, hidden, seed, iterations, dim)
-    finally:
-        tr.unpersist()
-        va.unpersist()
+    # the optimiser rescans its input on every iteration: store the vectors once
+    return _fit_from_prior(materialized(rows(train), "mean_vectors"), materialized(rows(validation), "mean_vectors"),
+                           hidden, seed, iterations, dim)
 
 
 def _fit_from_prior(tr: DataFrame, va: DataFrame, hidden: int, seed: int, iterations, dim: int):

@@ -421,7 +421,7 @@ SELECT split, line_no, src_len, tgt_len,
 FROM p
 """
 
-_PREPARED = _encoded_sql(True) + """,
+PREPARED_CTES = _encoded_sql(True) + """,
 pr AS (SELECT en.split, en.line_no, en.ids AS src_ids, list_append(ja.ids, 2) AS tgt_ids
        FROM e en JOIN e ja ON en.split = ja.split AND en.line_no = ja.line_no WHERE en.lang = 'en' AND ja.lang = 'ja'),
 b AS (SELECT *, CAST(CASE WHEN len(src_ids) < 5 AND len(tgt_ids) < 10 THEN 0 WHEN len(src_ids) < 10 AND len(tgt_ids) < 15 THEN 1
@@ -429,10 +429,10 @@ b AS (SELECT *, CAST(CASE WHEN len(src_ids) < 5 AND len(tgt_ids) < 10 THEN 0 WHE
                      END AS INT) AS bucket FROM pr)
 """
 
-PREPARED_PAIRS_SQL = f"WITH {_PREPARED} SELECT split, line_no, bucket, src_ids, tgt_ids FROM b WHERE bucket IS NOT NULL"
+PREPARED_PAIRS_SQL = f"WITH {PREPARED_CTES} SELECT split, line_no, bucket, src_ids, tgt_ids FROM b WHERE bucket IS NOT NULL"
 
 SEQ2SEQ_FEATURES_SQL = f"""
-WITH {_PREPARED},
+WITH {PREPARED_CTES},
 s AS (SELECT split, line_no, bucket, src_ids, tgt_ids, [5, 10, 20, 50][bucket + 1] AS i_len,
              [10, 15, 25, 50][bucket + 1] AS o_len FROM b WHERE bucket IS NOT NULL),
 f AS (SELECT split, line_no, bucket,
@@ -470,7 +470,7 @@ GROUP BY every.lang, every.split
 """
 
 BUCKET_PADDING_SQL = f"""
-WITH {_PREPARED},
+WITH {PREPARED_CTES},
 kept_pairs AS (SELECT * FROM b WHERE bucket IS NOT NULL)
 SELECT split, bucket, count(*) AS n_pairs, CAST(sum(len(src_ids)) AS BIGINT) AS src_tokens,
        CAST(sum(len(tgt_ids)) AS BIGINT) AS tgt_tokens, CAST(sum([15, 25, 45, 100][bucket + 1]) AS BIGINT) AS slots,

@@ -39,16 +39,17 @@ def parse_reviews(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_reviews(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame:
-    """Write the corpus partitioned by split and the quarantine beside it, then read the corpus back.
+    """Write the quarantine, then the corpus partitioned by split beside it, and read the corpus back.
 
-    The corpus folder is committed by one job (``_SUCCESS`` last), so a stopped run leaves no
-    complete output and a rerun rewrites it whole; a complete output is reused as it is.
+    Each folder is committed by one job (``_SUCCESS`` last), and a complete one is reused. A run that
+    stopped half-way is finished by the next: it writes whatever is not complete.
     """
     corpus_path, quarantine_path = f"{out_path}/corpus", f"{out_path}/quarantine"
+    corpus, quarantine = parse_reviews(raw)
+    if not fs.is_complete(spark, quarantine_path):
+        quarantine.write.mode("overwrite").parquet(quarantine_path)
     if not fs.is_complete(spark, corpus_path):
-        corpus, quarantine = parse_reviews(raw)
         corpus.write.mode("overwrite").partitionBy("split").parquet(corpus_path)
-        quarantine.write.mode("overwrite").parquet(quarantine_path)
     return read_corpus(spark, corpus_path)
 
 

@@ -191,19 +191,14 @@ def mean_embedding(lines: DataFrame, kept: DataFrame, include_pad: bool = False,
     words = space_tokens("text")
     if include_pad:
         words = F.slice(words, 1, length)
-    t = lines.select("line_id", words.alias("_w"))
-    ex = t.select("line_id", F.explode("_w").alias("word"))
+    ex = lines.select("line_id", F.explode(words).alias("word"))
     j = with_vectors(ex, "word", kept).filter(F.col("vector").isNotNull())
     j = j.select("line_id", array_to_vector(F.transform("vector", lambda x: x.cast("double"))).alias("_v"))
     g = j.groupBy("line_id").agg(Summarizer.sum(F.col("_v")).alias("_s"), F.count(F.lit(1)).alias("_n"))
     denom = F.lit(float(length)) if include_pad else F.col("_n").cast("double")
     g = g.select("line_id", F.transform(vector_to_array("_s"), lambda x: x / denom).alias("embedding"))
-    empty_value = F.array_repeat(F.lit(0.0), DIM) if include_pad else F.lit(None).cast("array<double>")
-    present = t.filter(F.size("_w") > 0).select("line_id")
-    with_vec = present.join(g, "line_id", "left")
-    missing = with_vec.filter(F.col("embedding").isNull()).select("line_id", empty_value.alias("embedding"))
-    empty = t.filter(F.size("_w") == 0).select("line_id", empty_value.alias("embedding"))
-    return with_vec.filter(F.col("embedding").isNotNull()).unionByName(missing).unionByName(empty)
+    out = lines.select("line_id").join(g, "line_id", "left")
+    return out.withColumn("embedding", F.coalesce("embedding", F.array_repeat(F.lit(0.0), DIM))) if include_pad else out
 
 
 # --- reference SQL (DuckDB, input tables as views) stating what the jobs above return ----------------
