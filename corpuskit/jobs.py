@@ -375,6 +375,11 @@ def similarity_probe(spark, root):
     return vectors.similarity_probe(vectors.pair_similarity(_t(spark, root, "probes"), _kept(spark, root)))
 
 
+def nearest_words(spark, root):
+    """The ten words most similar to every word of the vector file."""
+    return vectors.nearest_words(_kept(spark, root))
+
+
 def _upper_group():
     return F.when(F.col("token").rlike(r"\p{Lu}"), F.lit("upper")).otherwise(F.lit("lower"))
 

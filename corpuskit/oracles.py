@@ -57,6 +57,7 @@ ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "lookup_embeddings": (vectors.TOKEN_VECTORS_SQL, ("line_id", "pos")),
     "pair_similarity": (vectors.PAIR_SIMILARITY_SQL, ("probe_id",)),
     "similarity_probe": (vectors.PROBE_SCORE_SQL, ("n_probes",)),
+    "nearest_words": (vectors.NEAREST_WORDS_SQL, ("token", "rank")),
     "accuracy": (vectors.GROUP_ACCURACY_SQL, ("group",)),
     "cross_entropy": (vectors.MEAN_CROSS_ENTROPY_SQL, ("n",)),
     "greedy_decode": (vectors.GREEDY_IDS_SQL, ("word_id",)),

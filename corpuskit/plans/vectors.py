@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -178,6 +180,49 @@ def project_embeddings(kept: DataFrame) -> DataFrame:
     return proj.select("token", (F.col("x") * fx).alias("x"), (F.col("y") * fy).alias("y"))
 
 
+#: Words compared with as many others at a time by ``nearest_words``.
+COMPARED_ROWS = 2048
+
+
+def nearest_words(kept: DataFrame, k: int = 10, block_rows: int = COMPARED_ROWS) -> DataFrame:
+    """The ``k`` words most similar to every word (``token, rank, neighbour, similarity``).
+
+    Every word is compared with every other, so the answer is exact. The words are hashed into blocks
+    of about ``block_rows``; one task compares two blocks at a time and passes on only each word's
+    best ``k`` there. Equal similarities are ordered by neighbour. Words with a zero vector are left out.
+    """
+    words = kept.select("token", F.transform("vector", lambda x: x.cast("double")).alias("vector"))
+    words = words.where(F.exists("vector", lambda x: x != 0))
+    blocks = -(-words.count() // block_rows) or 1
+    own = words.withColumn("own", F.pmod(F.xxhash64("token"), F.lit(blocks)).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = own.withColumnRenamed("own", "a").withColumn("b", every)
+    right = own.withColumnRenamed("own", "b").withColumn("a", every)
+
+    def compare(x: pd.DataFrame, y: pd.DataFrame) -> pd.DataFrame:
+        if x.empty or y.empty:
+            return pd.DataFrame({"token": [], "neighbour": [], "similarity": []})
+        y = y.sort_values("token")  # a stable sort by similarity then leaves ties in this order
+        u, v = np.stack(x["vector"].to_numpy()), np.stack(y["vector"].to_numpy())
+        dot, uu, vv = np.zeros((len(u), len(v))), np.zeros(len(u)), np.zeros(len(v))
+        for i in range(u.shape[1]):  # one value at a time, so equal vectors get equal sums
+            dot += u[:, i, None] * v[None, :, i]
+            uu += u[:, i] ** 2
+            vv += v[:, i] ** 2
+        similarity = dot / (np.sqrt(uu)[:, None] * np.sqrt(vv)[None, :])
+        names, others = x["token"].to_numpy(), y["token"].to_numpy()
+        similarity[names[:, None] == others[None, :]] = -np.inf
+        best = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
+        found = pd.DataFrame({"token": np.repeat(names, best.shape[1]), "neighbour": others[best].ravel(),
+                              "similarity": np.take_along_axis(similarity, best, axis=1).ravel()})
+        return found[found["similarity"] > -np.inf]
+
+    found = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(
+        compare, "token string, neighbour string, similarity double")
+    place = F.row_number().over(Window.partitionBy("token").orderBy(F.col("similarity").desc(), "neighbour"))
+    return found.withColumn("rank", place).where(F.col("rank") <= k).select("token", "rank", "neighbour", "similarity")
+
+
 def mean_embedding(lines: DataFrame, kept: DataFrame, include_pad: bool = False, length: int = 20) -> DataFrame:
     """Each line's mean word vector (``line_id, embedding array<double>``).
 
@@ -309,3 +354,12 @@ m AS (SELECT line_id, i, avg(val) AS mv FROM d GROUP BY line_id, i),
 agg AS (SELECT line_id, list(mv ORDER BY i) AS embedding FROM m GROUP BY line_id)
 SELECT l.line_id, agg.embedding FROM l LEFT JOIN agg USING (line_id)
 """
+
+NEAREST_WORDS_SQL = f"""
+WITH {_KEPT.rstrip().rstrip(',')},
+w AS (SELECT token, CAST(vector AS DOUBLE[50]) AS v FROM kept WHERE len(list_filter(vector, lambda x: x <> 0)) > 0),
+p AS (SELECT a.token, b.token AS neighbour, array_cosine_similarity(a.v, b.v) AS similarity
+      FROM w a JOIN w b ON a.token <> b.token)
+SELECT token, CAST(row_number() OVER (PARTITION BY token ORDER BY similarity DESC, neighbour) AS INT) AS rank, neighbour, similarity
+FROM p QUALIFY rank <= 10
+"""
