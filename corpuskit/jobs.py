@@ -24,7 +24,7 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 #: Part of every stored result's folder; raise it when a job's results change for the same input.
-STORED_FORMAT = 3
+STORED_FORMAT = 4
 
 
 def _stable(spark: SparkSession, name: str, root: str, table: str) -> str:
@@ -250,7 +250,7 @@ def evaluate_translations(spark, root):
 
 def latest_translations(spark, root):
     """The latest decode per run and source line, merged into a stored table."""
-    table = VersionedTable(spark, _stable(spark, "latest_translations", root, "translations"))
+    table = translations.decode_table(spark, _stable(spark, "latest_translations", root, "translations"))
     out = translations.merge_latest(table, _t(spark, root, "translations"))
     return out.select("run_id", "split", "line_no", "hyp_id", "hypothesis", "decoded_at", "n_decodes")
 
@@ -263,7 +263,7 @@ def _reduced(spark, root):
 
 def upsert_run_metrics(spark, root):
     """Raw run logs merged into a stored table holding the latest value per run, metric and step."""
-    table = VersionedTable(spark, _stable(spark, "run_metrics", root, "run_metrics"))
+    table = runs.log_table(spark, _stable(spark, "run_metrics", root, "run_metrics"))
     return runs.upsert(table, _t(spark, root, "run_metrics")).select(*runs.COLUMNS)
 
 

@@ -18,8 +18,8 @@ LOG_SCHEMA = ("run_id long, run_name string, task string, epoch int, step long,
               "value double, logged_at timestamp")
 
 
-# Files per micro-batch. Each micro-batch commits one new version of the stored table, so larger
-# batches mean fewer full rewrites when many log files are waiting.
+# Files per micro-batch. Each micro-batch rewrites the parts of the stored table that it touches, so
+# larger batches mean fewer rewrites when many log files are waiting.
 FILES_PER_BATCH = 1000
 
 
@@ -33,7 +33,7 @@ def read_log_stream(spark: SparkSession, folder: str, name_glob: str = "*.parque
 def stream_latest(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                   name_glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the stream until every available file is processed; return the stored latest-value table."""
-    table = VersionedTable(spark, table_path)
+    table = runs.log_table(spark, table_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         runs.upsert(table, batch)
@@ -58,7 +58,7 @@ def stream_rollup(spark: SparkSession, source: str, root: str, checkpoint: str,
     recomputes only the blocks it touched and replaces them in the stored roll-up table, dropping
     blocks that are no longer complete.
     """
-    latest = VersionedTable(spark, f"{root}/latest")
+    latest = runs.log_table(spark, f"{root}/latest")
     rollup = VersionedTable(spark, f"{root}/rollup")
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -11,8 +11,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from corpuskit.plans import runs, translations
-from corpuskit.sources.store import VersionedTable
+from corpuskit.plans import reviews, runs, translations
 from corpuskit.streaming import run_metrics as stream
 
 T0 = dt.datetime(2026, 1, 5, 12, 0, 0)
@@ -65,18 +64,45 @@ def test_upsert_is_idempotent_and_order_free(spark):
     want = _expected(spark)
     a, b = LOG[:5], LOG[3:]  # overlapping batches
     for order in ((a, b), (b, a), (a, b, a, b)):
-        table = VersionedTable(spark, tempfile.mkdtemp(prefix="upsert-") + "/t")
+        table = runs.log_table(spark, tempfile.mkdtemp(prefix="upsert-") + "/t")
         for batch in order:
             out = runs.upsert(table, spark.createDataFrame(batch, LOG_SCHEMA))
         assert _rows(out) == want
         assert _rows(table.read()) == want
 
 
+def test_small_merge_rewrites_only_its_own_parts(spark):
+    table = runs.log_table(spark, tempfile.mkdtemp(prefix="parts-") + "/t")
+    many = [(1, "r1", "classify", None, step, "train_loss", 1.0, T0) for step in range(300)]
+    runs.upsert(table, spark.createDataFrame(many, LOG_SCHEMA))
+    later = (1, "r1", "classify", None, 7, "train_loss", 2.0, T0 + dt.timedelta(hours=1))
+    out = runs.upsert(table, spark.createDataFrame([later], LOG_SCHEMA))
+    assert len([f for f in os.listdir(f"{table.path}/v00000002/rows") if f.startswith("_part=")]) == 1
+    assert {r["step"]: r["value"] for r in out.collect()} == {s: 2.0 if s == 7 else 1.0 for s in range(300)}
+    # a merge that stopped before its list of parts was written counts for nothing
+    os.makedirs(f"{table.path}/v00000003/rows")
+    assert table.read().count() == 300
+    assert runs.upsert(table, spark.createDataFrame([], LOG_SCHEMA)).count() == 300
+
+
+def test_stopped_review_ingest_is_finished_by_the_next_run(spark):
+    schema = "review_id long, path string, movie_id long, text string, fetched_at timestamp"
+    raw = spark.createDataFrame([(1, "train/pos/1_9.txt", 5, "good", T0), (2, "train/README", 5, "x", T0)], schema)
+    out = tempfile.mkdtemp(prefix="ingest-")
+    quarantine = reviews.parse_reviews(raw)[1]
+    quarantine.write.parquet(f"{out}/quarantine")  # as if the run had stopped here
+    assert [r["review_id"] for r in reviews.ingest_reviews(spark, raw, out).collect()] == [1]
+    other = tempfile.mkdtemp(prefix="ingest-")
+    reviews.parse_reviews(raw)[0].write.partitionBy("split").parquet(f"{other}/corpus")
+    reviews.ingest_reviews(spark, raw, other)
+    assert [r["review_id"] for r in spark.read.parquet(f"{other}/quarantine").collect()] == [2]
+
+
 def test_latest_translations_merge_is_idempotent(spark):
     schema = "hyp_id long, run_id long, split string, line_no long, hypothesis string, decoded_at timestamp"
     rows = [(1, 7, "dev", 3, "a b", T0), (2, 7, "dev", 3, "a c", T0 + dt.timedelta(days=1)),
             (3, 7, "dev", 4, None, T0), (4, 7, "dev", 5, "x", T0), (5, 7, "dev", 5, "y", T0)]
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="latest-") + "/t")
+    table = translations.decode_table(spark, tempfile.mkdtemp(prefix="latest-") + "/t")
     translations.merge_latest(table, spark.createDataFrame(rows[:3], schema))
     translations.merge_latest(table, spark.createDataFrame(rows, schema))
     out = translations.merge_latest(table, spark.createDataFrame(rows[2:], schema))
