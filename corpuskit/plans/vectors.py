@@ -199,9 +199,11 @@ def nearest_words(kept: DataFrame, k: int = 10, block_rows: int = COMPARED_ROWS)
     left = own.withColumnRenamed("own", "a").withColumn("b", every)
     right = own.withColumnRenamed("own", "b").withColumn("a", every)
 
+    columns = {"token": object, "neighbour": object, "similarity": float}
+
     def compare(x: pd.DataFrame, y: pd.DataFrame) -> pd.DataFrame:
         if x.empty or y.empty:
-            return pd.DataFrame({"token": [], "neighbour": [], "similarity": []})
+            return pd.DataFrame({c: pd.Series(dtype=t) for c, t in columns.items()})
         y = y.sort_values("token")  # a stable sort by similarity then leaves ties in this order
         u, v = np.stack(x["vector"].to_numpy()), np.stack(y["vector"].to_numpy())
         dot, uu, vv = np.zeros((len(u), len(v))), np.zeros(len(u)), np.zeros(len(v))
@@ -215,7 +217,7 @@ def nearest_words(kept: DataFrame, k: int = 10, block_rows: int = COMPARED_ROWS)
         best = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
         found = pd.DataFrame({"token": np.repeat(names, best.shape[1]), "neighbour": others[best].ravel(),
                               "similarity": np.take_along_axis(similarity, best, axis=1).ravel()})
-        return found[found["similarity"] > -np.inf]
+        return found[found["similarity"] > -np.inf].astype(columns)
 
     found = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(
         compare, "token string, neighbour string, similarity double")

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from comparison import duck_frame
 from corpuskit import jobs
-from corpuskit.plans import parallel, reviews, sentences, vectors
+from corpuskit.plans import language_model, models, parallel, reviews, sentences, vectors
 from corpuskit.sources.tables import read_table
 
 
@@ -142,6 +143,58 @@ def test_word_embeddings_cover_frequent_train_tokens_and_repeat(spark, root):
     assert all(np.array_equal(a[t], b[t]) for t in a.index)
 
 
+def test_words_with_the_same_neighbours_get_similar_vectors(spark):
+    # made-up lines: day names share their neighbours, and so do colours
+    days, colours = ["monday", "tuesday", "friday"], ["red", "green", "blue"]
+    texts = [f"we meet on {d} at noon" for d in days] * 5 + [f"paint the wall {c} with care" for c in colours] * 5
+    lines = spark.createDataFrame([(i, "train", i, t) for i, t in enumerate(texts + [None, "", "alone"])],
+                                  "line_id long, split string, line_no long, text string")
+    got = language_model.fit_word_embeddings(lines).toPandas().set_index("token")["vector"]
+    other = language_model.fit_word_embeddings(lines.repartition(7)).toPandas().set_index("token")["vector"]
+    assert "alone" not in got and all(np.array_equal(got[t], other[t]) for t in got.index)
+    assert np.dot(got["monday"], got["friday"]) > np.dot(got["monday"], got["red"]) + 0.3
+    assert np.dot(got["red"], got["blue"]) > np.dot(got["friday"], got["blue"]) + 0.3
+
+
+def test_corpus_translation_takes_the_likeliest_target_of_every_token(spark, root):
+    model = jobs.train_translation_model(spark, root).toPandas()
+    np.testing.assert_allclose(model.groupby("source")["probability"].sum(), 1.0)
+    best = {}
+    for source, rows in model.groupby("source"):
+        top = rows["probability"].max() * (1 - 1e-6)
+        best[source] = min(rows[rows["probability"] >= top]["target"])
+    lines = read_table(spark, root, "parallel_lines")
+    known = {r["token"] for r in parallel.vocabularies(lines).where("lang = 'en'").collect()}
+    english = parallel.tokenize(lines.where("lang = 'en'")).toPandas()
+    want = {r.line_id: " ".join(best.get(t if t in known else "_UNK", "_UNK") for t in r.tokens)
+            for r in english.itertuples()}
+    got = jobs.translate_corpus(spark, root).toPandas()
+    assert dict(zip(got["line_id"], got["hypothesis"])) == want and len(got) == len(want)
+    paired = {(r["split"], r["line_no"]) for r in lines.where("lang = 'ja'").collect()}
+    assert all((not math.isnan(r.bleu)) == ((r.split, r.line_no) in paired) for r in got.itertuples())
+
+
+def test_select_ngram_order_compares_the_same_rows(spark, root):
+    got = jobs.select_ngram_order(spark, root).toPandas().sort_values("max_n")
+    assert got["max_n"].tolist() == [1, 2, 3] and got["n_val"].nunique() == 1 and got["n_test"].nunique() == 1
+    best = got.sort_values(["val_accuracy", "max_n"], ascending=[False, True]).iloc[0]
+    assert got[got["chosen"]]["max_n"].tolist() == [best["max_n"]] and best["test_accuracy"] >= 0.75
+
+
+def test_text_classifier_scores_odd_texts(spark):
+    # made-up texts: a null, an empty one, one without words, repeats, and a class that is missing
+    rows = [(1, "good film", 1), (2, "good good fun", 1), (3, "bad film", 0), (4, None, 0), (5, "", 1), (6, "---", 0)]
+    df = spark.createDataFrame(rows * 4, "id long, text string, label int").dropDuplicates().unionByName(
+        spark.createDataFrame([(i, "good", 1) for i in range(7, 40)] + [(i, "bad", 0) for i in range(40, 73)],
+                              "id long, text string, label int"))
+    model = models.fit_text_classifier(df, tempfile.mkdtemp(prefix="texts-") + "/m")
+    got = {r["id"]: r["probability"] for r in models.score_text(model, df, ["id"]).collect()}
+    assert len(got) == 72 and got[7] > 0.9 and got[40] < 0.1
+    assert got[4] == got[5] == got[6] == pytest.approx(0.5, abs=0.05)
+    empty = models.fit_text_classifier(df.limit(0), tempfile.mkdtemp(prefix="texts-") + "/m")
+    assert {r["probability"] for r in models.score_text(empty, df, ["id"]).collect()} == {0.5}
+
+
 def test_project_embeddings_match_numpy_pca(spark, root):
     got = jobs.project_embeddings(spark, root).toPandas().set_index("token").sort_index()
     kept = vectors.validate_vectors(read_table(spark, root, "word_vectors"))[0].toPandas().set_index("token").sort_index()
@@ -173,13 +226,10 @@ def test_embedding_classifier_predicts_every_test_line(spark, root):
     assert sorted(got["line_id"]) == sorted(split[split["split"] == "test"]["line_id"])
 
 
-@pytest.mark.xfail(strict=False, reason="the word vectors hold none of the corpus's frequent sentiment words, so mean "
-                   "vectors carry no polarity signal, and at sf0.01 and sf0.1 the test split's majority class differs "
-                   "from the training one; a model can at best predict the training prior")
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_embedding_classifier_is_not_worse_than_the_majority_class(spark, data_dir, scale):
+def test_embedding_classifier_is_accurate(spark, data_dir, scale):
     got = jobs.fit_embedding_classifier(spark, os.path.join(data_dir, scale)).toPandas()
-    assert _accuracy(got) >= _majority(got) - 0.02
+    assert _accuracy(got) >= _majority(got) + (0.1 if len(got) >= 100 else -0.02)
 
 
 def test_review_classifier_quality_and_scoring(spark, root):

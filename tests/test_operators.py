@@ -12,10 +12,31 @@ from pyspark.sql import functions as F
 from corpuskit.functions.text import clean_sentence, punct_tokens
 from corpuskit.operators.ordering import lookback, ordered_index, prefix_scan
 from corpuskit.operators.sequences import next_word_windows
-from corpuskit.plans import parallel, runs, translations, trees
+from corpuskit.operators.vocab import top_k
+from corpuskit.plans import parallel, runs, translations, trees, vectors
 from corpuskit.sources.text_files import read_numbered_lines, write_ordered_lines
 
 
+def test_top_k_merges_many_partial_results(spark):
+    rnd = random.Random(2)
+    rows = [("hot" if rnd.random() < 0.8 else "rare", rnd.randint(0, 40), i) for i in range(2000)]
+    got = top_k(spark.createDataFrame(rows, "g string, v int, u int"), ["g"], [F.col("v").desc(), F.col("u")], 7, buckets=300)
+    want = {(r[2], n + 1) for g in ("hot", "rare")
+            for n, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:7])}
+    assert {(r["u"], r["rank"]) for r in got.collect()} == want
+
+
+def test_nearest_words_order_ties_and_skip_zero_vectors(spark):
+    rows = [("a", [1.0, 0.0]), ("b", [2.0, 0.0]), ("c", [2.0, 0.0]), ("d", [0.0, 3.0]), ("zero", [0.0, 0.0])]
+    words = spark.createDataFrame(rows, "token string, vector array<float>")
+    for block_rows in (1, 100):
+        got = vectors.nearest_words(words, k=2, block_rows=block_rows).orderBy("token", "rank").collect()
+        assert [(r["token"], r["neighbour"], r["similarity"]) for r in got] == [
+            ("a", "b", 1.0), ("a", "c", 1.0), ("b", "a", 1.0), ("b", "c", 1.0),
+            ("c", "a", 1.0), ("c", "b", 1.0), ("d", "a", 0.0), ("d", "b", 0.0)]
+    assert vectors.nearest_words(words.limit(0)).count() == 0
+
+
 def test_ordered_index_is_dense_per_group_and_ignores_partitioning(spark):
     rnd = random.Random(1)
     # one hot group holds most rows; keys repeat across groups
