@@ -7,6 +7,7 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -474,9 +475,10 @@ def prepare_review_classification(spark, root):
     """Labelled reviews as 300 n-gram ids per split; stores vocabularies and rows."""
     base = work_path(spark, "review_prep")
     corpus = _corpus(spark, root)
-    words = materialized(sentences.labelled_review_words(corpus), "review_words")
+    words = sentences.labelled_review_words(corpus).persist(StorageLevel.MEMORY_AND_DISK)
     out = sentences.prepare_reviews(corpus, vocab_path=f"{base}/vocab", words=words)
     out.write.mode("overwrite").partitionBy("split").parquet(f"{base}/rows")
+    words.unpersist()
     return spark.read.parquet(f"{base}/rows").select("review_id", "split", "label", "ids")
 
 
