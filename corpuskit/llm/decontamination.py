@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from corpuskit.llm.common import stored
 
 #: Fingerprints link within BLOCKS * 2 - 1 bits: then some block differs in one bit at most.
-BLOCKS = 8
+BLOCKS = 9
 MAX_DISTANCE = 2 * BLOCKS - 1
-#: Item tables up to this many rows are sent to every task.
+#: Tables of items up to this many rows, each of a few numbers, are sent to every task.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -69,18 +69,18 @@ def weighted_similarity(a: Column, b: Column) -> Column:
 
 def _block_keys(fp: Column, flips: bool) -> Column:
     """(block, value) of every block of a fingerprint, with ``flips`` also each value one bit away."""
-    width = 64 // BLOCKS
     keys = []
     for block in range(BLOCKS):
-        value = F.shiftrightunsigned(fp, block * width).bitwiseAND(F.lit((1 << width) - 1))
-        for flip in [0, *(1 << i for i in range(width))] if flips else [0]:
-            keys.append(value.bitwiseXOR(F.lit(flip)) + F.lit(block << width))
+        low, high = block * 64 // BLOCKS, (block + 1) * 64 // BLOCKS
+        value = F.shiftrightunsigned(fp, low).bitwiseAND(F.lit((1 << high - low) - 1))
+        for flip in [0, *(1 << i for i in range(high - low))] if flips else [0]:
+            keys.append(value.bitwiseXOR(F.lit(flip)) + F.lit(block << 32))
     return F.explode(F.array(*keys))
 
 
-def _sized(table: DataFrame) -> DataFrame:
-    """``table`` marked for broadcast if it has few rows; larger ones join by shuffle."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def _sized(table: DataFrame, rows: int) -> DataFrame:
+    """``table`` marked for broadcast if it has few ``rows``; larger ones join by shuffle."""
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -94,14 +94,16 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, shingle: int = 5,
     known = stored(
         items.select(F.col("item_id"), _words(F.col("text")).alias("words"))
         .select("item_id", F.size("words").alias("n_words"), _shingles(F.col("words"), shingle).alias("item"))
-        .where("n_words > 0").withColumn("item_fp", simhash(F.col("item"))), "benchmark_items")
+        .where("n_words > 0").distinct()
+        .withColumns({"item_fp": simhash(F.col("item")), "item_key": F.xxhash64("item_id", "item")}), "benchmark_items")
+    n_items, n_shingles = known.agg(F.count("*"), F.coalesce(F.sum(F.size("item")), F.lit(0))).first()
 
     worded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _words(F.col("text")).alias("words"))
     placed = known.select("n_words", F.posexplode("item").alias("offset", "hash")).distinct()
     # where a shingle of a document stands in an item, the item's window would start so much earlier
     starts = stored(
         worded.select("doc_id", F.posexplode(_shingles(F.col("words"), shingle)).alias("at", "hash"))
-        .join(_sized(placed), "hash")
+        .join(_sized(placed, n_shingles), "hash")
         .select("doc_id", "n_words", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")).distinct(), "window_starts")
     wanted = starts.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words")).alias("windows"))
     windows = stored(
@@ -111,11 +113,12 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, shingle: int = 5,
         .select("doc_id", "start", "n_words", F.slice("all", F.col("start") + 1, F.greatest(F.col("n_words") - (shingle - 1), F.lit(1))).alias("window"))
         .where(F.size("window") > 0).withColumn("fp", simhash(F.col("window"))), "windows")
 
-    probes = known.select("item_id", "n_words", "item", "item_fp", _block_keys(F.col("item_fp"), flips=True).alias("key"))
+    probes = known.select("item_key", "n_words", "item_fp", _block_keys(F.col("item_fp"), flips=True).alias("key"))
     near = (
         windows.select("*", _block_keys(F.col("fp"), flips=False).alias("key"))
-        .join(_sized(probes), ["n_words", "key"])
+        .join(_sized(probes, n_items * (64 + BLOCKS)), ["n_words", "key"])
         .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= MAX_DISTANCE)
+        .join(_sized(known.select("item_key", "item_id", "item"), n_shingles), "item_key")
         .withColumn("similarity", weighted_similarity(F.col("item"), F.col("window")))
         .where(F.col("similarity") >= similarity)
     )

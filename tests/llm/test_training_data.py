@@ -15,8 +15,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from corpuskit.llm import katz
+from corpuskit.llm import decontamination, katz
 from corpuskit.llm.components import connected_components
 from corpuskit.llm.decontamination import find_benchmark_passages
 from corpuskit.llm.exact_dedup import DigestIndex
@@ -259,6 +260,21 @@ def test_benchmark_passages_found_whole_and_edited(spark):
     assert find_benchmark_passages(frame(spark, texts), table.where("false")).count() == 0
 
 
+def test_fingerprint_blocks_meet_within_the_radius(spark):
+    draw = random.Random(11)
+    rows = []
+    for i in range(400):
+        fp = draw.getrandbits(64)
+        other = fp
+        for bit in draw.sample(range(64), decontamination.MAX_DISTANCE):
+            other ^= 1 << bit
+        rows.append((i, *(x - (1 << 64) if x >> 63 else x for x in (fp, other))))
+    pairs = spark.createDataFrame(rows, "i long, fp long, other long")
+    probes = pairs.select("i", decontamination._block_keys(F.col("fp"), flips=True).alias("key"))
+    met = pairs.select("i", decontamination._block_keys(F.col("other"), flips=False).alias("key")).join(probes, ["i", "key"])
+    assert met.select("i").distinct().count() == len(rows)
+
+
 def test_licenses_by_ordered_sentences(spark):
     texts = ODD + [
         "Intro text.\nLicensed under the Apache License, Version 2.0.\nMore.", "Released under the MIT License. Then: Licensed under CC BY-NC 4.0.",
