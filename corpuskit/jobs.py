@@ -25,7 +25,7 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 #: Part of every stored result's folder; raise it when a job's results change for the same input.
-STORED_FORMAT = 4
+STORED_FORMAT = 5
 
 
 def _stable(spark: SparkSession, name: str, root: str, table: str) -> str:

@@ -61,9 +61,13 @@ def encoded_sequences(lines: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def training_windows(lines: DataFrame, batch_size: int = 20, num_steps: int = 20) -> DataFrame:
-    """Windows of the train split encoded with the training vocabulary; fails if the split is too short."""
+    """Windows of the train split encoded with the training vocabulary; fails if the split is too short.
+
+    The vocabulary holds every token of this split, so tokens are numbered first and looked up after.
+    """
     vocab = training_vocab(lines)
-    seq = encoded_sequences(lines.filter(F.col("split") == "train"), vocab)
+    train = line_tokens(lines.filter(F.col("split") == "train"), eos=True)
+    seq = number_sequence(train, ["split"], "line_no", "tokens").join(vocab.select("token", "id"), "token")
     win = next_word_windows(seq, ["split"], batch_size, num_steps, fail_when_short=True, expected=[("train",)])
     return win.select("step", "lane", "x", "y")
 

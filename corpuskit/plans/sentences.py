@@ -232,7 +232,6 @@ def prepare_reviews(corpus: DataFrame, max_n: int = 3, sizes: Sequence[int] = GR
     the (persisted) rows of ``labelled_review_words`` and ``firsts`` those of ``first_appearances``
     for ``max_n`` orders or more, so several variants can share them.
     """
-    rows = labelled_reviews(corpus)
     if words is None:
         words = labelled_review_words(corpus)
     if firsts is None:
@@ -247,7 +246,7 @@ def prepare_reviews(corpus: DataFrame, max_n: int = 3, sizes: Sequence[int] = GR
     capped = capped_sequenced_grams(words, max_n, max_len)
     j = capped.join(F.broadcast(ids), ["n", "gram"], "left").withColumn("_id", F.coalesce("id", F.lit(0)))
     enc = regroup_ordered(j, ["review_id"], "seq_pos", "_id", "_ids")
-    base = rows.select("review_id", "split", F.col("target").cast("int").alias("label"))
+    base = words.select("review_id", "split", F.col("target").cast("int").alias("label"))
     out = base.join(enc, "review_id", "left")
     ids_col = F.coalesce("_ids", F.array().cast("array<int>"))
     padded = F.concat(ids_col, F.array_repeat(F.lit(0), F.lit(max_len) - F.size(ids_col)))

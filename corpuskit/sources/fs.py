@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -36,20 +39,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short hash of the files under ``path`` (names, lengths and modification times), so a stored
-    result derived from them can be reused only while they are unchanged."""
-    import hashlib
-
-    fsys, p = _fs_and_path(spark, path)
-    h = hashlib.sha1(path.rstrip("/").encode())
-    if fsys.exists(p):
-        entries = []
-        it = fsys.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-    return h.hexdigest()[:16]
+    result derived from them can be reused only while they are unchanged.
+
+    Spark lists the files, in parallel where there are many folders, and no file is opened."""
+    found = (0, 0)
+    if exists(spark, path):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        found = tuple(files.agg(F.count(F.lit(1)), F.coalesce(F.sum(each), F.lit(0))).first())
+    return hashlib.sha1(f"{path.rstrip('/')}|{found[0]}|{found[1]}".encode()).hexdigest()[:16]
 
 
 def empty_files(spark: SparkSession, path: str, name_glob: str = "*") -> list[tuple[str, int]]:
