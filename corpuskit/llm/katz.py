@@ -1,46 +1,49 @@
-"""A Katz back-off language model of word pairs, for scoring documents.
-
-A word that was seen after its predecessor gets its Good-Turing discounted share of what followed
-there; any other word backs off to its share of the corpus, times a weight that makes each
-predecessor's probabilities sum to one. The most frequent words are predicted by themselves. The others
-share one class in the pairs, and within it each has its own share of the corpus, so that every word
-counts and the model stays exactly normalised.
-
-Counts lie in a table of parts by hash. What a document needs from it travels as packed arrays, one
-per part; pairs too frequent to be dealt out evenly are bounded in number and sent to every task.
+"""A Katz back-off language model of words, pairs and triples of words, for scoring documents.
+
+A word that was seen after its two predecessors gets its Good-Turing discounted share of what
+followed there. Any other word backs off to its probability after the last predecessor alone, and from
+there to its share of the corpus, each time with a weight that makes the probabilities after every
+history sum to one. Every word has pairs and triples of its own.
+
+An n-gram is known by a 64-bit key, made of the keys of its history (all but the last word) and of its
+ending (all but the first). A text's score is a sum of one value per n-gram in it, zero for those never
+seen: what the n-gram adds to backing off, plus its back-off weight as a history. The values lie in a
+table of parts by key, in packed arrays. The most frequent n-grams, bounded in number, are sent to every
+task, as they could not be dealt out evenly.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuskit.llm.common import slices, stored
 
-#: Ids of the class of rarer words, of the end and of the start of a text; frequent words follow.
-OTHER, END, START, FIRST = 0, 1, 2, 3
-MAX_WORDS = (1 << 16) - FIRST
-MAX_PAIRS = 1 << 19
+#: Longest n-gram.
+ORDER = 3
+#: Keys of the start and of the end of a text.
+START, END = np.uint64(0x5BD1E9955BD1E995), np.uint64(0xC2B2AE3D27D4EB4F)
+MAX_FREQUENT = 1 << 19
 #: Counts above this one are reliable and not discounted.
 RELIABLE = 5
 
-MODEL = "part int, kind int, keys binary, counts binary"
-
-
-def _tokens(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().split()
+#: Packed n-grams of one size: sorted keys, and what belongs to each.
+GRAMS = "part int, size int, keys binary, links binary, counts binary, logs binary, gains binary"
+KINDS = {"links": np.uint64, "counts": np.int64, "logs": np.float64, "gains": np.float64}
 
 
 def _columns(values: np.ndarray) -> bytes:
-    """The bytes of an integer array, all first bytes first, which compresses well in a shuffle."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """The bytes of an array, all first bytes first, which compresses well in a shuffle."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
 def _values(data: bytes, kind: type) -> np.ndarray:
@@ -48,34 +51,70 @@ def _values(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def _pair_parts(keys: np.ndarray, parts: int) -> np.ndarray:
-    mixed = (keys * np.uint32(0x9E3779B1)).astype(np.uint64)
-    return ((mixed * np.uint64(parts)) >> np.uint64(32)).astype(np.int32)
+def _part(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys >> np.uint64(64 - bits)).astype(np.int32)
+
+
+def _join(history: np.ndarray, ending: np.ndarray) -> np.ndarray:
+    """The keys of n-grams by those of their histories and endings."""
+    keys = history * np.uint64(0x9E3779B97F4A7C15) + ending
+    for shift, factor in ((32, 0xD6E8FEB86659FD93), (29, 0xBF58476D1CE4E5B9)):
+        keys = (keys ^ (keys >> np.uint64(shift))) * np.uint64(factor)
+    return keys ^ (keys >> np.uint64(32))
+
+
+def _row(part: int, size: int, keys: np.ndarray, **columns: np.ndarray) -> dict:
+    return {"part": part, "size": size, "keys": _columns(np.diff(keys, prepend=np.uint64(0))), **{k: _columns(v) for k, v in columns.items()}}
 
 
-def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+def _rows(bits: int, size: int, keys: np.ndarray, **columns: np.ndarray) -> list[dict]:
+    """n-grams dealt to the parts of their ``keys``."""
+    order = np.argsort(keys)
+    keys, columns = keys[order], {k: v[order] for k, v in columns.items()}
+    cuts = np.searchsorted(_part(keys, bits), np.arange((1 << bits) + 1))
+    return [_row(p, size, keys[low:high], **{k: v[low:high] for k, v in columns.items()}) for p, (low, high) in enumerate(zip(cuts, cuts[1:])) if high > low]
+
+
+def _table(rows: list[dict]) -> pa.Table:
+    types = {"part": pa.int32(), "size": pa.int32()}
+    return pa.Table.from_pydict({c: pa.array([r.get(c) for r in rows], types.get(c, pa.binary())) for c in ("part", "size", "keys", *KINDS)})
+
+
+def _read(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """The keys and the named columns of all rows, in the order of the keys."""
+    keys = [np.cumsum(_values(k, np.uint64), dtype=np.uint64) for k in table.column("keys").to_pylist()]
+    columns = [[_values(v, KINDS[n]) for v in table.column(n).to_pylist()] for n in names]
+    out = [np.concatenate([np.empty(0, kind), *c]) for kind, c in zip((np.uint64, *[KINDS[n] for n in names]), (keys, *columns))]
+    if len(keys) > 1:
+        order = np.argsort(out[0])
+        out = [c[order] for c in out]
+    return out
+
+
+def _merge(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands once, and the sum of its counts (of ones by default)."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(keys)])
+    if counts is None:
+        return order[first], np.diff(first, append=len(keys))
+    return order[first], _sums(counts[order], first)
 
 
-def _threshold(counts: DataFrame, most: int) -> float:
-    """The least count such that at most ``most`` rows of ``counts`` (count) reach it."""
-    bins = counts.groupBy(F.floor(F.log2("count") * 16).alias("bin")).agg(F.count("*").alias("n"), F.min("count").alias("low"))
-    least, total = float("inf"), 0
-    for row in sorted(bins.collect(), key=lambda r: -r.bin):
-        total += row.n
-        if total > most:
-            break
-        least = row.low
-    return least
+def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, first) if len(first) else values[:0]
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of ``wanted`` in the sorted ``keys``, and whether they are there."""
+    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
 def discounts(counts_of_counts: list[int]) -> np.ndarray:
     """The share kept of a count r, for r up to RELIABLE, by Good-Turing; index 0 is unused.
 
-    ``counts_of_counts[r]`` is how many pairs were seen r times. Where these are too few to give
+    ``counts_of_counts[r]`` is how many n-grams were seen r times. Where these are too few to give
     shares between 0 and 1, half a count is taken off instead.
     """
     n, keep = counts_of_counts, np.ones(RELIABLE + 1)
@@ -90,173 +129,172 @@ def discounts(counts_of_counts: list[int]) -> np.ndarray:
     return keep
 
 
-class KatzModel:
-    """A fitted model: bounded arrays for the frequent words and pairs, and the table of the rest."""
-
-    def __init__(self, training: DataFrame, part_tokens: int = 2_000_000, max_words: int = MAX_WORDS, max_pairs: int = MAX_PAIRS):
-        """Fit on all rows of ``training`` (text; other columns are ignored, null counts as empty)."""
-        texts = training.select(F.col("text").cast("binary").alias("text"))
-        words = stored(texts.mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
-        ends = words.where("word IS NULL").agg(F.sum("count")).first()[0] or 0
-        words = words.where("word IS NOT NULL")
-        total, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        self.tokens, self.kinds = total + ends, kinds + (ends > 0)
-        self.norm = self.tokens + 0.5 * (self.kinds + 1)
-        self.parts = 1 << max(4, int(self.tokens // part_tokens).bit_length())
-
-        least = _threshold(words, max_words)
-        frequent = sorted((bytes(r.word), r["count"]) for r in words.where(F.col("count") >= least).collect())
-        self.ids = {word: i for i, (word, _) in enumerate(frequent, FIRST)}
-        self.counts = np.array([0, ends, 0] + [c for _, c in frequent], float)
-        rest = self.tokens - self.counts.sum() + 0.5 * (self.kinds - (ends > 0) - len(frequent) + 1)
-        shares = self.counts + 0.5
-        shares[[OTHER, START]] = rest, 1
-        if not ends:
-            shares[END] = 0.5  # nothing was learned; the formula then leaves half a count for any token
-        self.lower = shares / self.norm
-        self.lower[START] = 0
-
-        tail = words.where(F.col("count") < least).select(F.xxhash64("word").alias("key"), "count")
-        tail = tail.groupBy(F.col("key").bitwiseAND(F.lit(self.parts - 1)).cast("int").alias("part")).applyInArrow(_pack_words, MODEL)
-        pairs = texts.mapInArrow(_count_pairs(self._share(training, self.ids), self.parts), MODEL).groupBy("part").applyInArrow(_merge_pairs, MODEL)
-        self.table = stored(pairs.unionByName(tail), "katz_counts")
-        self._weigh(training, max_pairs)
-
-    @staticmethod
-    def _share(df: DataFrame, value):
-        return df.sparkSession.sparkContext.broadcast(value)
-
-    def _weigh(self, df: DataFrame, max_pairs: int) -> None:
-        """Discounts, the scale and back-off weight of every predecessor, and the frequent pairs."""
-        pairs = self.table.where("kind = 0")
-        seen = {r["count"]: r.n for r in pairs.mapInArrow(_counts_of_counts, "count long, n long").groupBy("count").agg(F.sum("n").alias("n")).collect()}
-        self.keep = discounts([seen.get(r, 0) for r in range(RELIABLE + 2)])
-        sums = pairs.mapInArrow(_follower_sums(self._share(df, (self.keep, self.lower))), "id int, total double, kept double, lower double")
-        total, kept, lower = np.zeros((3, len(self.lower)))
-        for r in sums.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("total", "kept", "lower")]).collect():
-            total[r.id], kept[r.id], lower[r.id] = r.total, r.kept, r.lower
-        room = 1 - lower  # what back-off can still give
-        full = (total > 0) & (room < 1e-9)
-        spend = np.where(kept < total, total, total + 1)  # a predecessor without discounts saves one count
-        spend = np.where(full, kept, np.maximum(spend, 1))
-        self.scale = 1 / spend
-        self.backoff = np.where(full, 1.0, (1 - kept * self.scale) / np.where(full, 1, room))
-
-        # log-spaced bins of the counts give the least count that few enough pairs reach
-        bins, least = sorted(((c, n) for c, n in seen.items() if c > RELIABLE), reverse=True), float("inf")
-        for count, n in bins:
-            max_pairs -= n
-            if max_pairs < 0:
-                break
-            least = count
-        top = pairs.mapInArrow(_frequent_pairs(least), "keys binary, counts binary").collect()
-        keys = np.concatenate([np.empty(0, np.uint32), *[_values(r["keys"], np.uint32) for r in top]])
-        order = np.argsort(keys)
-        self.top = keys[order], self.gain(keys, np.concatenate([np.empty(0, np.int64), *[_values(r["counts"], np.int64) for r in top]]))[order]
-
-    def gain(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """By how much log10 of a seen pair's probability is above that of backing off."""
-        before, word = keys >> np.uint32(16), keys & np.uint32(0xFFFF)
-        share = counts * self.keep[np.where(counts > RELIABLE, 0, counts)] * self.scale[before]
-        return np.log10(share) - np.log10(self.backoff[before] * self.lower[word])
-
-    def plain(self):
-        """What tasks need, without the table."""
-        light = object.__new__(KatzModel)
-        light.__dict__.update({k: v for k, v in self.__dict__.items() if k != "table"})
-        return light
-
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each size up to ORDER the texts' n-grams: place of the text, history, ending and own key.
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a task's words, passed on whenever many are held; the null word counts the ends."""
-    held, ends = Counter(), 0
+    Words are in lower case and end at white space, both as in ASCII. The start of a text counts as a word.
+    """
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, owner = lists.flatten(), np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+    some = pc.greater(pc.binary_length(words), 0)
+    words, owner = words.filter(some).dictionary_encode(), owner[some.to_numpy(zero_copy_only=False)]
+    known = np.array([xxhash.xxh64_intdigest(w, 42) for w in words.dictionary.cast(pa.binary()).to_pylist()], np.uint64)
+    ends = np.cumsum(np.bincount(owner, minlength=len(lists)) + 2) - 1
+    keys = np.full(int(ends[-1]) + 1, START)
+    keys[ends] = END
+    keys[np.arange(len(owner)) + 2 * owner + 1] = known[words.indices.to_numpy()]
+    owner = np.repeat(np.arange(len(lists), dtype=np.uint32), np.diff(ends, prepend=-1))
+    yield owner, keys, keys, keys
+    for _ in range(1, ORDER):
+        same = owner[1:] == owner[:-1]
+        history, ending, owner = keys[:-1][same], keys[1:][same], owner[1:][same]
+        keys = _join(history, ending)
+        yield owner, history, ending, keys
+
+
+def _count(bits: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 5 << 20):
+            for size, (_, history, ending, keys) in enumerate(_grams(batch.column("text")), 1):
+                at, counts = _merge(keys)
+                if size == 1:
+                    at, counts = at[keys[at] != START], counts[keys[at] != START]
+                yield from _table(_rows(bits, size, ending[at], links=history[at], counts=counts)).to_batches()
 
-    def rows(counts: dict) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.binary()), "count": pa.array(counts.values(), pa.int64())})
+    return run
 
-    for batch in slices(batches, "text"):
-        for text in batch.column("text").to_pylist():
-            held.update(_tokens(text))
-        ends += batch.num_rows
-        if len(held) > 300_000:
-            yield rows(held)
-            held = Counter()
-    yield rows({**held, None: ends} if ends else held)
 
+def _add_up(table: pa.Table) -> pa.Table:
+    """The counts of one part's n-grams of one size, over all texts; keys are endings, links histories."""
+    keys, links, counts = _read(table, "links", "counts")
+    at, counts = _merge(_join(links, keys), counts)
+    order = np.argsort(keys[at])
+    at = at[order]
+    return _table([_row(table.column("part")[0].as_py(), table.column("size")[0].as_py(), keys[at], links=links[at], counts=counts[order])])
 
-def _pack_words(key: tuple, table: pa.Table) -> pa.Table:
-    keys = table.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    counts = table.column("count").to_numpy()[order]
-    return pa.Table.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "kind": pa.array([1], pa.int32()), "keys": [_columns(keys[order])], "counts": [_columns(counts)]})
 
+def _counts_of_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for size, counts in zip(batch.column("size").to_pylist(), batch.column("counts").to_pylist()):
+            values, n = np.unique(_values(counts, np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), size, np.int32)), pa.array(values), pa.array(n)], ["size", "count", "n"])
 
-def _pairs(words: list[list[bytes]], ids: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Packed (predecessor, word) ids of all texts in a row, and the number of tokens per text."""
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    found = np.fromiter((ids.get(w, OTHER) for ws in words for w in (*ws, None)), np.uint32, int(sizes.sum()))
-    ends = np.cumsum(sizes)
-    found[ends - 1] = END
-    before = np.concatenate([[START], found[:-1]]).astype(np.uint32)
-    before[ends[:-1]] = START
-    return (before << np.uint32(16)) | found, sizes
 
+def _shares(norm: float):
+    """Words with the logarithm of their share of the corpus, and by how much it exceeds an unseen word's."""
 
-def _count_pairs(shared, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 3 << 20):
-            keys, counts = np.unique(_pairs([_tokens(t) for t in batch.column("text").to_pylist()], shared.value)[0], return_counts=True)
-            where = _pair_parts(keys, parts)
-            rows = [(p, _columns(np.diff(keys[at], prepend=np.uint32(0))), _columns(counts[at].astype(np.int64))) for p in range(parts) if len(at := np.flatnonzero(where == p))]
-            yield pa.RecordBatch.from_pydict({"part": pa.array([r[0] for r in rows], pa.int32()), "kind": pa.array([0] * len(rows), pa.int32()), "keys": pa.array([r[1] for r in rows], pa.binary()), "counts": pa.array([r[2] for r in rows], pa.binary())})
+        for batch in batches:
+            for part, row in zip(batch.column("part").to_pylist(), range(batch.num_rows)):
+                keys, counts = _read(batch.slice(row, 1), "counts")
+                yield from _table([_row(part, 1, keys, counts=counts, logs=np.log10((counts + 0.5) / norm), gains=np.log10(2.0 * counts + 1))]).to_batches()
 
     return run
 
 
-def _merge_pairs(table: pa.Table) -> pa.Table:
-    keys = np.concatenate([np.cumsum(_values(k, np.uint32), dtype=np.uint32) for k in table.column("keys").to_pylist()])
-    keys, counts = _merge(keys, np.concatenate([_values(c, np.int64) for c in table.column("counts").to_pylist()]))
-    return pa.Table.from_pydict({"part": table.column("part")[:1], "kind": table.column("kind")[:1], "keys": [_columns(keys)], "counts": [_columns(counts)]})
+def _link(bits: int):
+    """n-grams with the probability of their ending, dealt out by history."""
 
+    def run(grams: pa.Table, shorter: pa.Table) -> pa.Table:
+        endings, histories, counts = _read(grams, "links", "counts")
+        keys, logs = _read(shorter, "logs")
+        size = grams.column("size")[0].as_py() if len(grams) else 0
+        return _table(_rows(bits, size, histories, links=_join(histories, endings), counts=counts, logs=logs[np.searchsorted(keys, endings)]))
 
-def _parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-            yield _values(keys, np.uint32), _values(counts, np.int64)
+    return run
 
 
-def _counts_of_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, counts in _parts_of(batches):
-        values, n = np.unique(counts, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n)], ["count", "n"])
+def _weigh(bits: int, size: int, keep: np.ndarray):
+    """The probabilities of n-grams of a ``size``, and the values of their histories."""
+
+    def run(key: tuple, grams: pa.Table, shorter: pa.Table) -> pa.Table:
+        part = key[0].as_py()
+        histories, own, counts, lower = _read(grams, "links", "counts", "logs")
+        first = np.flatnonzero(np.diff(histories, prepend=~histories[:1]))
+        sizes = np.diff(first, append=len(histories))
+        kept = counts * np.where(counts > RELIABLE, 1.0, keep[np.minimum(counts, RELIABLE)])
+        total, spent, below = _sums(counts, first), _sums(kept, first), _sums(10 ** lower, first)
+        room = 1 - below  # what back-off can still give
+        full = room < 1e-9
+        spend = np.where(full, spent, np.where(spent < total, total, total + 1))  # a history without discounts saves one count
+        weight = np.log10(np.where(full, 1.0, (1 - spent / spend) / np.where(full, 1, room)))
+        logs = np.log10(kept / np.repeat(spend, sizes))
+        gains = logs - np.repeat(weight, sizes) - lower
+
+        keys, seen, values = _read(shorter, "counts", "gains")
+        at, found = _find(keys, histories[first])
+        values[at[found]] += weight[found]
+        if not found.all():  # the start of a text is a history but no word
+            keys, seen, values = (np.concatenate(x) for x in ((keys, histories[first][~found]), (seen, np.zeros((~found).sum(), np.int64)), (values, weight[~found])))
+            order = np.argsort(keys)
+            keys, seen, values = keys[order], seen[order], values[order]
+        rows = [_row(part, size - 1, keys, counts=seen, gains=values)] if len(keys) else []
+        if size < ORDER:
+            rows += _rows(bits, size, own, counts=counts, logs=logs, gains=gains)
+        elif len(own):
+            order = np.argsort(own)
+            rows.append(_row(part, size, own[order], counts=counts[order], gains=gains[order]))
+        return _table(rows)
+
+    return run
 
 
-def _follower_sums(shared):
-    """Per predecessor: its pairs' counts, what discounting keeps of them, and the words' own shares."""
+def _frequent(least: float):
+    """The n-grams seen at least so often, and the start of a text, whose count is zero."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keep, lower = shared.value
-        for keys, counts in _parts_of(batches):
-            before, word = keys >> np.uint32(16), keys & np.uint32(0xFFFF)
-            kept = counts * np.where(counts > RELIABLE, 1.0, keep[np.minimum(counts, RELIABLE)])
-            sums = [np.bincount(before, x, len(lower)) for x in (counts, kept, lower[word])]
-            some = np.flatnonzero(sums[0])
-            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *[pa.array(s[some]) for s in sums]], ["id", "total", "kept", "lower"])
+        for batch in batches:
+            for row in range(batch.num_rows):
+                keys, counts, gains = _read(batch.slice(row, 1), "counts", "gains")
+                some = (counts >= least) | (counts == 0)
+                if some.any():
+                    yield from _table([_row(0, 0, keys[some], counts=counts[some], gains=gains[some])]).to_batches()
 
     return run
 
 
-def _frequent_pairs(least: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in _parts_of(batches):
-            some = counts >= least
-            yield pa.RecordBatch.from_pydict({"keys": pa.array([_columns(keys[some])], pa.binary()), "counts": pa.array([_columns(counts[some])], pa.binary())})
+class KatzModel:
+    """A fitted model: the values of the most frequent n-grams, and the table of all."""
 
-    return run
+    def __init__(self, training: DataFrame, part_bytes: int = 3 << 20, max_frequent: int = MAX_FREQUENT):
+        """Fit on all rows of ``training`` (text; other columns are ignored, null counts as empty)."""
+        texts = training.select("text")
+        self.bits = max(4, int((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes).bit_length())
+        grams = stored(texts.mapInArrow(_count(self.bits), GRAMS).groupBy("part", "size").applyInArrow(_add_up, GRAMS), "ngram_counts")
+        seen = grams.mapInArrow(_counts_of_counts, "size int, count long, n long").groupBy("size", "count").agg(F.sum("n").alias("n")).collect()
+        self.tokens = sum(r["count"] * r.n for r in seen if r.size == 1)
+        self.norm = self.tokens + 0.5 * (sum(r.n for r in seen if r.size == 1) + 1)
+
+        shorter, values = grams.where("size = 1").mapInArrow(_shares(self.norm), GRAMS), []
+        for size in range(2, ORDER + 1):
+            often = {r["count"]: r.n for r in seen if r.size == size}
+            keep = discounts([often.get(r, 0) for r in range(RELIABLE + 2)])
+            linked = grams.where(F.col("size") == size).groupBy("part").cogroup(shorter.groupBy("part")).applyInArrow(_link(self.bits), GRAMS)
+            weighed = stored(linked.groupBy("part").cogroup(shorter.groupBy("part")).applyInArrow(_weigh(self.bits, size, keep), GRAMS), f"ngram_values_{size}")
+            values.append(weighed.where(F.col("size") < size))
+            shorter = weighed.where(F.col("size") == size)
+        self.table = reduce(DataFrame.unionByName, [*values, shorter])
+
+        often, least = Counter(), float("inf")
+        for r in seen:
+            often[r["count"]] += r.n
+        for count in sorted(often, reverse=True):
+            max_frequent -= often[count]
+            if max_frequent < 0:
+                break
+            least = count
+        frequent = self.table.mapInArrow(_frequent(least), GRAMS).collect()
+        self.frequent = _read(_table([r.asDict() for r in frequent]), "counts", "gains")
+
+    def plain(self):
+        """What tasks need, without the table."""
+        light = object.__new__(KatzModel)
+        light.__dict__.update({k: v for k, v in self.__dict__.items() if k != "table"})
+        return light
 
 
 def _ask(shared):
-    """Score what the frequent words and pairs allow, and ask each part for the rest.
+    """Add up the values of the frequent n-grams, and ask each part for the rest.
 
     Every row names its batch of texts by ``base`` and a text by its place there. The first row of a
     batch also carries the doc_ids and what is known so far.
@@ -264,73 +302,58 @@ def _ask(shared):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, base = shared.value, TaskContext.get().partitionId() << 36
-        logs = {name: np.log10(np.maximum(getattr(model, name), 1e-300)) for name in ("lower", "backoff")}
+        top, counts, gains = model.frequent
         for batch in slices(batches, "text", 3 << 20):
-            words = [_tokens(t) for t in batch.column("text").to_pylist()]
-            keys, sizes = _pairs(words, model.ids)
-            owner = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
-            before, word = keys >> np.uint32(16), keys & np.uint32(0xFFFF)
-            own = np.where(word == OTHER, 0, logs["lower"][word])
-            top, gains = model.top
-            at = np.minimum(np.searchsorted(top, keys), max(len(top) - 1, 0))
-            frequent = top[at] == keys if len(top) else np.zeros(len(keys), bool)
-            score = own + logs["backoff"][before]
-            score[frequent] += gains[at[frequent]]
-            known = np.stack([sizes, np.bincount(owner, model.counts[word] > 0, len(sizes)), np.bincount(owner, own, len(sizes)), np.bincount(owner, score, len(sizes))], axis=1)
-
-            rare = [(i, w) for i, ws in enumerate(words) for w in ws if w not in model.ids]
-            rare_keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for _, w in rare), np.uint64, len(rare))
-            rare_owner = np.fromiter((i for i, _ in rare), np.uint32, len(rare))
-            asked = [(keys[~frequent], owner[~frequent], _pair_parts(keys[~frequent], model.parts)),
-                     (rare_keys, rare_owner, (rare_keys & np.uint64(model.parts - 1)).astype(np.int32))]
-            rows = []
-            for kind, (k, o, part) in enumerate(asked):
+            known, rows = np.zeros((batch.num_rows, 4)), []
+            for size, (owner, history, _, keys) in enumerate(_grams(batch.column("text")), 1):
+                at, found = _find(top, keys)
+                if size == 1:
+                    known[:, 0] = np.bincount(owner) - 1
+                    known[:, 2:] = known[:, :1] * np.log10(0.5 / model.norm)
+                    known[:, 1:3] += _words_known(owner[found], counts[at[found]], batch.num_rows)
+                known[:, 3] += np.bincount(owner[found], gains[at[found]], batch.num_rows)
+                keys, owner, part = keys[~found], owner[~found], _part((history if size == ORDER else keys)[~found], model.bits)
                 order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(model.parts + 1))
+                cuts = np.searchsorted(part[order], np.arange((1 << model.bits) + 1))
                 for p, (low, high) in enumerate(zip(cuts, cuts[1:])):
                     if high > low or not rows:
                         take = order[low:high]
-                        rows.append((p, kind, base, _columns(k[take]), _columns(np.diff(o[take], prepend=np.uint32(0)))))
+                        rows.append((p, size, base, _columns(keys[take]), _columns(np.diff(owner[take], prepend=np.uint32(0)))))
             count = len(rows)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))]
                 + [pa.array([_columns(batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64))] + [None] * (count - 1), pa.binary()),
                    pa.array([known.tobytes()] + [None] * (count - 1), pa.binary())],
-                ["part", "kind", "base", "keys", "owners", "doc_ids", "known"])
+                ["part", "size", "base", "keys", "owners", "doc_ids", "known"])
             base += batch.num_rows
 
     return run
 
 
-ASKED = "part int, kind int, base long, keys binary, owners binary, doc_ids binary, known binary"
-ANSWER = "base long, kind int, doc_ids binary, known binary, sums binary"
-SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-
+def _words_known(owner: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
+    """Per text how many words were seen in training, and what their own shares add to its score."""
+    return np.stack([np.bincount(owner, counts > 0, texts), np.bincount(owner, np.log10(2.0 * counts + 1), texts)], axis=1)
 
-def _answer(shared):
-    """Look up what the texts ask of one part of the table; one packed row of sums per question.
 
-    Pairs give one sum per text, by which its score rises; rarer words two, how many are known and
-    the logarithm of their shares.
-    """
+ASKED = "part int, size int, base long, keys binary, owners binary, doc_ids binary, known binary"
+ANSWER = "base long, doc_ids binary, known binary, sums binary"
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-    def run(asked: pa.Table, table: pa.Table) -> pa.Table:
-        model, held, sums = shared.value, {}, []
-        for kind, keys, counts in zip(*[table.column(c).to_pylist() for c in ("kind", "keys", "counts")]):
-            held[kind] = _values(keys, np.uint64 if kind else np.uint32), _values(counts, np.int64)
-        for kind, keys, owners in zip(*[asked.column(c).to_pylist() for c in ("kind", "keys", "owners")]):
-            keys, owner = _values(keys, np.uint64 if kind else np.uint32), np.cumsum(_values(owners, np.uint32))
-            known, counts = held.get(kind, (keys[:0], np.empty(0, np.int64)))
-            at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-            found = np.where(known[at] == keys, counts[at], 0) if len(known) else np.zeros(len(keys), np.int64)
-            seen = found > 0
-            if kind:
-                sums.append(np.concatenate([np.bincount(owner, seen), np.bincount(owner, np.log10((found + 0.5) / model.norm))]).tobytes())
-            else:
-                sums.append(np.bincount(owner[seen], model.gain(keys[seen], found[seen])).astype(float).tobytes())
-        return asked.select(["base", "kind", "doc_ids", "known"]).append_column("sums", pa.array(sums, pa.binary()))
 
-    return run
+def _answer(asked: pa.Table, table: pa.Table) -> pa.Table:
+    """Look up what the texts ask of one part of the table; three packed sums per text and question."""
+    held, sums = {}, []
+    for size in set(table.column("size").to_pylist()):
+        held[size] = _read(table.filter(pc.equal(table.column("size"), size)), "counts", "gains")
+    for size, keys, owners in zip(*[asked.column(c).to_pylist() for c in ("size", "keys", "owners")]):
+        keys, owner = _values(keys, np.uint64), np.cumsum(_values(owners, np.uint32))
+        known, counts, gains = held.get(size, (keys[:0], np.empty(0, np.int64), np.empty(0)))
+        at, found = _find(known, keys)
+        at, owner = at[found], owner[found].astype(np.int64)
+        texts = int(owner.max()) + 1 if len(owner) else 0
+        words = _words_known(owner, counts[at], texts) if size == 1 else np.zeros((texts, 2))
+        sums.append(np.column_stack([words, np.bincount(owner, gains[at], texts)]).tobytes())
+    return asked.select(["base", "doc_ids", "known"]).append_column("sums", pa.array(sums, pa.binary()))
 
 
 def _total(answers: pa.Table) -> pa.Table:
@@ -339,13 +362,8 @@ def _total(answers: pa.Table) -> pa.Table:
     own = next(r for r in rows if r["doc_ids"] is not None)
     total = np.frombuffer(own["known"]).reshape(-1, 4).copy()
     for row in rows:
-        sums = np.frombuffer(row["sums"])
-        if row["kind"]:
-            known, logs = sums.reshape(2, -1)
-            total[:len(known), 1] += known
-            total[:len(known), 2:] += logs[:, None]
-        else:
-            total[:len(sums), 3] += sums
+        sums = np.frombuffer(row["sums"]).reshape(-1, 3)
+        total[:len(sums), 1:] += sums
     counts = total[:, :2].round().astype(np.int64)
     return pa.Table.from_arrays([pa.array(x) for x in (_values(own["doc_ids"], np.int64), *counts.T.copy(), *total[:, 2:].T.copy())],
                                 ["doc_id", "n_tokens", "n_known", "base_score", "score"])
@@ -359,8 +377,8 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     shares) and score (by the model). A null doc_id is treated as -1.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.plain())
-    source = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    source = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
     asked = source.mapInArrow(_ask(shared), ASKED)
-    answers = asked.groupBy("part").cogroup(model.table.groupBy("part")).applyInArrow(_answer(shared), ANSWER)
+    answers = asked.groupBy("part").cogroup(model.table.groupBy("part")).applyInArrow(_answer, ANSWER)
     return answers.groupBy("base").applyInArrow(_total, SCORES).select(
         "doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -287,48 +287,53 @@ def test_licenses_by_ordered_sentences(spark):
 
 
 def test_language_model_matches_a_plain_katz_model(spark):
-    training = [prose(i, 60) for i in range(60)] + [None, "", "Amber BASIN amber"]
-    model = katz.KatzModel(frame(spark, training), max_words=40, max_pairs=20)
-    texts = [training[0], None, "", "amber basins neverseen\nocean", prose(999, 50), "rareword"]
+    training = [prose(i, 60) for i in range(60)] + [None, "", "Amber BASIN amber", " amber  basin\tamber\r\n", "été ÉTÉ \u00a0 x"]
+    model = katz.KatzModel(frame(spark, training), part_bytes=1000, max_frequent=60)
+    assert 0 < len(model.frequent[0]) <= 61
+    texts = [training[0], None, "", "amber basins neverseen\nocean", prose(999, 50), "rareword", *training[-3:]]
     got = {r.doc_id: r for r in katz.score_documents(frame(spark, texts), model).collect()}
 
-    tokens = [[w.decode() for w in (t or "").encode().lower().split()] + [None] for t in training]
-    counts = Counter(w for t in tokens for w in t)
-    total, kinds = sum(counts.values()), len(counts)
-    frequent = {w.decode() for w in model.ids} | {None}
-    assert 1 < len(frequent) <= 41
-
-    def share(w):
-        return (counts[w] + 0.5) / (total + 0.5 * (kinds + 1))
-
-    def name(w):
-        return w if w in frequent else "*"
-
-    class_share = {w: share(w) for w in frequent} | {"*": 1 - sum(share(w) for w in frequent)}
-    pairs = Counter((a, b) for t in tokens for a, b in zip(["^", *map(name, t)], map(name, t)))
-    keep = katz.discounts([0] + [sum(c == r for c in pairs.values()) for r in range(1, 7)])
-    by = defaultdict(dict)
-    for (a, b), c in pairs.items():
-        by[a][b] = c
-
-    def probability(a, b):
-        seen = by[a]
-        kept = {w: c * (keep[c] if c <= 5 else 1) for w, c in seen.items()}
-        spend = sum(seen.values()) + (sum(kept.values()) == sum(seen.values())) if seen else 1
-        if len(seen) == len(class_share):  # nothing is left to back off to
-            spend = sum(kept.values())
-        if b in seen:
-            return kept[b] / spend
-        return (1 - sum(kept.values()) / spend) / (1 - sum(class_share[w] for w in seen)) * class_share[b]
-
-    for before in ["^", "*", *sorted(frequent - {None})[:5]]:
-        assert sum(probability(before, w) for w in class_share) == pytest.approx(1)
+    def words(t):
+        return ["^", *(t or "").encode().lower().split(), None]
+
+    grams = {n: Counter(tuple(w[i:i + n]) for w in map(words, training) for i in range(len(w) - n + 1)) for n in (1, 2, 3)}
+    del grams[1][("^",)]
+    total, kinds = grams[1].total(), len(grams[1])
+    keep = {n: katz.discounts([0] + [sum(c == r for c in grams[n].values()) for r in range(1, 7)]) for n in (2, 3)}
+    after = defaultdict(dict)
+    for n in (2, 3):
+        for gram, c in grams[n].items():
+            after[gram[:-1]][gram[-1]] = c
+
+    def probability(history, w):
+        if not history:
+            return (grams[1][(w,)] + 0.5) / (total + 0.5 * (kinds + 1))
+        seen = after.get(history)
+        if not seen:
+            return probability(history[1:], w)
+        kept = {x: c * (keep[len(history) + 1][c] if c <= 5 else 1) for x, c in seen.items()}
+        spend = sum(seen.values()) + (sum(kept.values()) == sum(seen.values()))
+        if w in seen:
+            return kept[w] / spend
+        return (1 - sum(kept.values()) / spend) / (1 - sum(probability(history[1:], x) for x in seen)) * probability(history[1:], w)
+
+    every = [w for w, in grams[1]] + ["unseen"]
+    for history in [(), ("^",), *list(after)[::150]]:
+        assert sum(probability(history, w) for w in every) == pytest.approx(1)
     for i, t in enumerate(texts):
-        words = [w.decode() for w in (t or "").encode().lower().split()] + [None]
-        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
-        assert got[i].base_score == pytest.approx(sum(math.log10(share(w)) for w in words))
-        expected = sum(math.log10(probability(a, name(w)) * (share(w) / class_share["*"] if name(w) == "*" else 1)) for a, w in zip(["^", *map(name, words)], words))
-        assert got[i].score == pytest.approx(expected)
+        w = words(t)
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(w) - 1, sum(grams[1][(x,)] > 0 for x in w[1:]), total)
+        assert got[i].base_score == pytest.approx(sum(math.log10(probability((), x)) for x in w[1:]))
+        assert got[i].score == pytest.approx(sum(math.log10(probability(tuple(w[max(0, k - 2):k]), w[k])) for k in range(1, len(w))))
+
+
+def test_language_model_learns_what_follows_every_word(spark):
+    names = [f"name{i}" for i in range(70_000)]
+    training = [" ".join(f"{a} {b}" for a, b in zip(names[k::700], names[k + 1::700])) for k in range(0, 699, 2)]
+    model = katz.KatzModel(frame(spark, training))
+    pairs = training[5].split()[10:12], training[340].split()[60:62]
+    got = {r.doc_id: r.score for r in katz.score_documents(frame(spark, [" ".join(x) for p in pairs for x in (p, p[::-1])]), model).collect()}
+    assert got[0] > got[1] + 3 and got[2] > got[3] + 3
 
 
 def test_language_model_without_training_rows(spark):
