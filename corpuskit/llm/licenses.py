@@ -1,6 +1,7 @@
 """Recognition of licence statements in documents by their sentences.
 
-Each sentence of a text is normalised and looked up among known licence sentences. The identifiers
+The text is normalised and searched for known licence sentences. One may be wrapped over several lines
+and hold punctuation, but begins and ends where a line or a part of a sentence does. The identifiers
 found, in the order of the text, are then matched against ordered rules: a rule names a licence by
 a sequence of sentences, and what it matches is used up, so a long licence text is not also
 reported as the shorter statement it contains.
@@ -8,16 +9,18 @@ reported as the shorter statement it contains.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known sentences by identifier, in normal form: lower case, words of letters and digits only.
+#: Known sentences by identifier, in normal form: lower case, words of letters and digits only. A * stands
+#: for a name of up to 120 characters.
 SENTENCES = {
     "apache2-short": ["licensed under the apache license version 2 0", "released under the apache license version 2 0"],
     "apache2-grant": ["licensed under the apache license version 2 0 the license"],
     "apache2-use": ["you may not use this file except in compliance with the license"],
-    "apache2-copy": ["you may obtain a copy of the license at http www apache org licenses license 2 0"],
+    "apache2-copy": ["you may obtain a copy of the license at http www apache org licenses license 2 0", "you may obtain a copy of the license at https www apache org licenses license 2 0"],
     "apache2-as-is": ["unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied"],
+    "apache2-title": ["apache license version 2 0 january 2004"],
     "mit-short": ["released under the mit license", "licensed under the mit license", "this project is licensed under the mit license"],
     "mit-title": ["mit license", "the mit license", "the mit license mit"],
     "mit-grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"],
@@ -25,14 +28,20 @@ SENTENCES = {
     "gpl3-short": ["this work is licensed under the gnu general public license version 3", "licensed under the gnu general public license version 3", "released under the gnu general public license version 3"],
     "gpl-any-later": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"],
     "gpl2-any-later": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"],
-    "gpl-warranty": ["this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose"],
+    "gpl2-only": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 2 of the license", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation"],
+    "lgpl3-any-later": ["this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version", "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version"],
+    "lgpl21-any-later": ["this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version", "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version"],
+    "agpl3-any-later": ["this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version"],
+    "gpl-warranty": ["this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose", "this library is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose"],
+    "mpl2-notice": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
+    "isc-grant": ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"],
     "cc-by-short": ["licensed under cc by 4 0", "this work is licensed under cc by 4 0", "this work is licensed under a creative commons attribution 4 0 international license"],
     "cc-by-sa-short": ["licensed under cc by sa 4 0", "this work is licensed under cc by sa 4 0", "this work is licensed under a creative commons attribution sharealike 4 0 international license"],
     "cc-by-nc-short": ["licensed under cc by nc 4 0", "this work is licensed under cc by nc 4 0", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"],
     "bsd-grant": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
     "bsd-source": ["redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"],
     "bsd-binary": ["redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"],
-    "bsd-endorse": ["neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "bsd-endorse": ["neither the name of * nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"],
     "all-rights": ["all rights reserved"],
 }
 
@@ -48,6 +57,17 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-any-later"]),
     ("GPL-2.0-or-later", ["gpl2-any-later", "gpl-warranty"]),
     ("GPL-2.0-or-later", ["gpl2-any-later"]),
+    ("GPL-2.0-only", ["gpl2-only", "gpl-warranty"]),
+    ("GPL-2.0-only", ["gpl2-only"]),
+    ("LGPL-3.0-or-later", ["lgpl3-any-later", "gpl-warranty"]),
+    ("LGPL-3.0-or-later", ["lgpl3-any-later"]),
+    ("LGPL-2.1-or-later", ["lgpl21-any-later", "gpl-warranty"]),
+    ("LGPL-2.1-or-later", ["lgpl21-any-later"]),
+    ("AGPL-3.0-or-later", ["agpl3-any-later", "gpl-warranty"]),
+    ("AGPL-3.0-or-later", ["agpl3-any-later"]),
+    ("MPL-2.0", ["mpl2-notice"]),
+    ("ISC", ["isc-grant"]),
+    ("Apache-2.0", ["apache2-title"]),
     ("Apache-2.0", ["apache2-short"]),
     ("MIT", ["mit-short"]),
     ("MIT", ["mit-title"]),
@@ -58,15 +78,18 @@ RULES = [
 ]
 
 
-def _sentences(text: Column) -> Column:
-    """Sentences in normal form; one ends at a line break or at . ! ? ; : before white space."""
+def _words(text: Column) -> Column:
+    """Words in normal form with one character between them: a space, or \\u0001 at a line break and after . ! ? ; :"""
     marked = F.regexp_replace(F.lower(text), r"[.!?;:]\s|\n", "\u0001")
-    return F.split(F.regexp_replace(marked, "[^\\p{L}\\p{N}\u0001]+", " "), " ?\u0001[ \u0001]*")
+    plain = F.regexp_replace(marked, "[^\\p{L}\\p{N}\u0001]+", " ")
+    return F.regexp_replace(F.concat(F.lit("\u0001"), plain, F.lit("\u0001")), " ?\u0001[ \u0001]*", "\u0001")
 
 
-def sentence_table(spark: SparkSession, sentences: dict[str, list[str]]) -> DataFrame:
-    rows = [(text, name) for name, texts in sentences.items() for text in texts]
-    return spark.createDataFrame(rows, "sentence string, sentence_id string")
+def _pattern(sentences: list[str]) -> str:
+    """Any of the sentences from mark to mark, after the number of a list item if there is one."""
+    longest_first = sorted(sentences, key=len, reverse=True)
+    texts = ["[ \u0001]".join(".{1,120}?" if w == "*" else w for w in text.split()) for text in longest_first]
+    return "\u0001(?:[0-9]{1,2} )?(?:" + "|".join(texts) + ")(?=\u0001)"
 
 
 def find_licenses(docs: DataFrame, sentences: dict[str, list[str]] | None = None,
@@ -79,11 +102,10 @@ def find_licenses(docs: DataFrame, sentences: dict[str, list[str]] | None = None
     repeat a doc_id are read as one document.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
-    known = F.broadcast(sentence_table(docs.sparkSession, sentences))
-    found = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(_sentences(F.col("text"))).alias("at", "sentence"))
-        .withColumn("sentence", F.trim("sentence")).join(known, "sentence")
-    )
+    pattern = _pattern([text for texts in sentences.values() for text in texts])
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.regexp_extract_all(_words(F.col("text")), F.lit(pattern), F.lit(0))).alias("at", "sentence"))
+    whole = F.concat("sentence", F.lit("\u0001"))
+    found = found.withColumn("sentence_id", F.coalesce(*[F.when(whole.rlike(f"^{_pattern(texts)}.$"), F.lit(name)) for name, texts in sentences.items()]))
     ordered = found.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("at", "sentence_id"))).alias("found"))
     state = ordered.select("doc_id", F.col("found.sentence_id").alias("sentence_ids"))
     left = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))

@@ -286,6 +286,69 @@ def test_licenses_by_ordered_sentences(spark):
     assert find_licenses(frame(spark, [])).count() == 0
 
 
+#: Notices as they stand in source files, wrapped; the names of their holders are made up for the test.
+NOTICES = {
+    "GPL-3.0-or-later": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.""",
+    "GPL-2.0-or-later": """/*
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */""",
+    "BSD-3-Clause": """Copyright (c) 2011, Example Harbour
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of Example Harbour nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+    "MIT": """Copyright (c) 2015 Example Harbour
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "Apache-2.0": """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License.""",
+}
+
+
+def test_licenses_of_wrapped_notices(spark):
+    texts = [t for notice in NOTICES.values() for t in (notice, notice.replace("\n", "\r\n"), "Some words before.\n" + notice + "\nAnd after.")]
+    got = {r.doc_id: (r.licenses, r.unmatched) for r in find_licenses(frame(spark, texts)).collect()}
+    assert got == {i: ([name], 0) for i, name in enumerate(name for name in NOTICES for _ in range(3))}
+
+
 def test_language_model_matches_a_plain_katz_model(spark):
     training = [prose(i, 60) for i in range(60)] + [None, "", "Amber BASIN amber", " amber  basin\tamber\r\n", "été ÉTÉ \u00a0 x"]
     model = katz.KatzModel(frame(spark, training), part_bytes=1000, max_frequent=60)
