@@ -8,6 +8,7 @@ needs few phrases. A suffix automaton per sample finds each phrase in one pass o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,40 @@ def to_symbols(texts: list[str], codes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return symbols[keep], np.diff(np.append(0, np.cumsum(keep))[np.append(starts, len(symbols))])
 
 
-def phrase_table(sample: np.ndarray, alphabet: int) -> np.ndarray:
-    """The suffix automaton of ``sample`` as a table of parsing steps.
+class PhraseTable(NamedTuple):
+    """Parsing steps: twice the next state's row start, plus one where a symbol begins a new phrase."""
 
-    Entry [state * alphabet + symbol] holds twice the next state's row start, plus one where the
-    symbol cannot extend the phrase and so begins a new one.
+    alphabet: int
+    #: Of symbols below ``alphabet``, at [state * alphabet + symbol].
+    steps: np.ndarray
+    #: Of the others where they extend a phrase, by sorted keys of row start and symbol.
+    rare_keys: np.ndarray
+    rare_steps: np.ndarray
+    #: Of the others where they begin one, at [symbol - alphabet].
+    rare_starts: np.ndarray
+
+    def move(self, state: np.ndarray, symbols: np.ndarray, any_rare: bool) -> np.ndarray:
+        if not any_rare:
+            return self.steps[state + symbols]
+        rare = np.flatnonzero(symbols >= self.alphabet)
+        move = self.steps[state + np.minimum(symbols, self.alphabet - 1)]
+        move[rare] = self.rare_starts[symbols[rare] - self.alphabet]
+        if len(self.rare_keys):
+            keys = _rare_key(state[rare], symbols[rare])
+            at = np.minimum(np.searchsorted(self.rare_keys, keys), len(self.rare_keys) - 1)
+            found = self.rare_keys[at] == keys
+            move[rare[found]] = self.rare_steps[at[found]]
+        return move
+
+
+def _rare_key(row_start: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    return row_start.astype(np.int64) << 32 | symbol
+
+
+def phrase_table(sample: np.ndarray, alphabet: int, symbols: int) -> PhraseTable:
+    """The suffix automaton of ``sample``, which holds symbols below ``symbols``.
+
+    Those below ``alphabet`` have a column each in a full table, the others only the steps they take.
     """
     links, lengths, edges, last = [-1], [0], [{}], 0
     for symbol in sample.tolist():
@@ -67,17 +97,22 @@ def phrase_table(sample: np.ndarray, alphabet: int) -> np.ndarray:
                     at = links[at]
         last = new
     # a symbol the sample lacks is a phrase of its own: the extra last state extends nothing
-    root = np.full(alphabet, len(edges), np.int32)
+    root = np.full(max(symbols, alphabet), len(edges), np.int32)
     for symbol, state in edges[0].items():
         root[symbol] = state
-    table = np.tile(root * (2 * alphabet) + 1, (len(edges) + 1, 1)).astype(np.int32)
+    root = root * (2 * alphabet) + 1
+    table = np.tile(root[:alphabet], (len(edges) + 1, 1)).astype(np.int32)
+    rare = []
     for state, own in enumerate(edges):
+        rare += [(state * alphabet, symbol, to * 2 * alphabet) for symbol, to in own.items() if symbol >= alphabet]
+        own = {symbol: to for symbol, to in own.items() if symbol < alphabet}
         if own:
             table[state, list(own)] = np.fromiter(own.values(), np.int32, len(own)) * (2 * alphabet)
-    return table.ravel()
+    starts, others, steps = np.array(sorted(rare), np.int32).reshape(-1, 3).T
+    return PhraseTable(alphabet, table.ravel(), _rare_key(starts, others), steps.copy(), root[alphabet:])
 
 
-def count_phrases(symbols: np.ndarray, sizes: np.ndarray, tables: list[np.ndarray], block: int) -> np.ndarray:
+def count_phrases(symbols: np.ndarray, sizes: np.ndarray, tables: list[PhraseTable], block: int) -> np.ndarray:
     """Phrases per text and language. Texts are parsed in blocks of ``block`` symbols, side by side."""
     starts = np.cumsum(sizes) - sizes
     blocks = -(-sizes // block)
@@ -91,10 +126,11 @@ def count_phrases(symbols: np.ndarray, sizes: np.ndarray, tables: list[np.ndarra
     if not len(owner):
         return found
     active = np.searchsorted(-length, -np.arange(length[0]), side="left")  # blocks longer than each step
+    any_rare = bool(symbols.max() >= min(t.alphabet for t in tables)) if tables else False
     for lang, table in enumerate(tables):
         state, phrases = np.zeros(len(owner), np.int32), np.ones(len(owner), np.int32)
         for step, n in enumerate(active.tolist()):
-            move = table[state[:n] + symbols[first[:n] + step]]
+            move = table.move(state[:n], symbols[first[:n] + step], any_rare)
             phrases[:n] += move & 1
             state[:n] = move >> 1
         found[:, lang] = np.bincount(owner, phrases, len(sizes))
@@ -107,16 +143,17 @@ class LanguageModel:
     def __init__(self, samples: dict[str, list[str]], max_symbols: int = 60_000, alphabet: int = 64, block: int = 512):
         self.block, self.languages = block, sorted(samples)
         letters, counts = np.unique([c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha()], return_counts=True)
-        known = letters[np.argsort(-counts, kind="stable")][: alphabet - 2]
-        self.codes = np.zeros(0x110000, np.uint8)
+        letters = letters[np.argsort(-counts, kind="stable")]
+        size = alphabet + max(0, len(letters) - (alphabet - 2))  # every letter of the samples has its own symbol
+        self.codes = np.zeros(0x110000, np.min_scalar_type(size))
         other = [c for c in range(0x10000) if chr(c).isalpha()]
         self.codes[other] = self.codes[0x10000:] = alphabet - 1  # letters that no sample holds
-        for i, letter in enumerate(known):
-            self.codes[ord(letter)] = i + 1
+        for i, letter in enumerate(letters, 1):
+            self.codes[ord(letter)] = i if i < alphabet - 1 else i + 1
         self.tables, self.weights = [], []
         for language in self.languages:
             symbols = to_symbols(samples[language], self.codes)[0][:max_symbols]
-            self.tables.append(phrase_table(symbols, alphabet))
+            self.tables.append(phrase_table(symbols, alphabet, size))
             self.weights.append(np.log2(len(symbols) + 2))
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:

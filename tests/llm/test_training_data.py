@@ -160,6 +160,33 @@ def test_language_phrases_match_a_naive_parse():
     assert got[1].tolist() == [1, 1]  # a text begins with a break
 
 
+def test_languages_with_many_letters():
+    draw = random.Random(4)
+    letters = [chr(0x4E00 + i) for i in range(600)]  # two made-up languages that share half of them
+
+    def text(low, n):
+        return "".join(draw.choice(letters[low:low + 400]) for _ in range(n))
+
+    samples = {"a": [text(0, 3000)], "b": [text(200, 3000)]}
+    model = LanguageModel(samples, block=10_000)
+    from corpuskit.llm.language_id import count_phrases, to_symbols
+
+    for low, lang in ((0, "a"), (200, "b")):
+        texts = [samples[lang][0][500:540] + text(low, 60) + "\u3042" for _ in range(20)]
+        symbols, sizes = to_symbols(texts, model.codes)
+        got = count_phrases(symbols.astype(np.int32), sizes, model.tables, 10_000)
+        for t, found in zip(texts, got):
+            for n, name in enumerate(model.languages):
+                known, rest, phrases = " " + samples[name][0], " " + t, 0
+                while rest:
+                    end = 1
+                    while end < len(rest) and rest[:end + 1] in known:
+                        end += 1
+                    rest, phrases = rest[end:], phrases + 1
+                assert found[n] == phrases
+        assert model.predict(texts)[0] == [lang] * 20
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     from corpuskit.llm.jobs import language_of_documents
 
