@@ -7,14 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuskit.llm.conversation_tree import conversation_tree
 from corpuskit.llm.decontamination import find_benchmark_passages
 from corpuskit.llm.exact_dedup import DigestIndex
+from corpuskit.llm.hard_negatives import hard_negatives
 from corpuskit.llm.katz import KatzModel, score_documents
 from corpuskit.llm.language_id import fit_language_model, identify_languages
 from corpuskit.llm.licenses import find_licenses
 from corpuskit.llm.line_dedup import drop_repeated_lines
 from corpuskit.llm.packing import pack_documents
 from corpuskit.llm.quality import fit_quality_model, score_quality
+from corpuskit.llm.sharding import shard_documents, text_place
 from corpuskit.llm.simhash_dedup import near_duplicates
 from corpuskit.llm.token_counts import count_tokens
 from corpuskit.session import work_path
@@ -89,3 +92,23 @@ def token_counts_of_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of nearly identical documents by SimHash of four-word shingles, within four bits."""
     return near_duplicates(read_table(spark, root, "documents"), shingle=4, max_bits=4)
+
+
+def shared_conversation_beginnings(spark: SparkSession, root: str) -> DataFrame:
+    """The tree of conversation beginnings, where every block of twenty ids shares its first one's opening turns."""
+    own_id = F.col("conv_id")
+    taken_over = F.crc32(own_id.cast("string").cast("binary")) % 4
+    return conversation_tree(read_table(spark, root, "conversations"), base=own_id - own_id % 20, head=taken_over, longest_head=3)
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh carries the label after its own."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read_table(spark, root, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def documents_in_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes, by language and length."""
+    dimensions = {"lang": text_place("lang"), "length": F.log2(F.octet_length(F.coalesce("text", F.lit(""))) + 1)}
+    return shard_documents(read_table(spark, root, "documents"), dimensions, shards=24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
