@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from corpuskit.plans import language_model as lm
 from corpuskit.plans import models, parallel, reviews, runs, sentences, translations, trees, vectors, word_translation
+from corpuskit.plans.higher_order import higher_order_losses
+from corpuskit.plans.near_copies import fold_groups, near_copy_groups, split_groups
+from corpuskit.plans.subwords import encode_subwords, learn_merges
+from corpuskit.plans.word_alignment import align_words as align_pairs
 from corpuskit.session import materialized, work_path
 from corpuskit.sources import fs
 from corpuskit.sources.store import VersionedTable
@@ -84,6 +88,11 @@ def heldout_perplexity(spark, root):
     return lm.heldout_perplexity(lm.bigram_losses(_t(spark, root, "lm_lines")))
 
 
+def higher_order_language_model(spark, root):
+    """Loss of every held-out token under a five-token model with Kneser-Ney smoothing, which is saved."""
+    return higher_order_losses(_t(spark, root, "lm_lines"), work_path(spark, "ngram_model"))
+
+
 def fit_word_embeddings(spark, root):
     """A vector (50 values) learned from its neighbours for every training token seen at least five times."""
     return lm.fit_word_embeddings(_t(spark, root, "lm_lines"))
@@ -169,6 +178,21 @@ def train_translation_model(spark, root):
     return probabilities.commit(word_translation.fit(parallel.prepare_parallel(lines), vocab))
 
 
+def align_words(spark, root):
+    """The English word behind every Japanese word of the training pairs, by word order and translations."""
+    vocabulary, probabilities = _translation_tables(spark, root)
+    if probabilities.latest_version() is None:
+        train_translation_model(spark, root)
+    return align_pairs(parallel.prepare_parallel(_t(spark, root, "parallel_lines")), vocabulary.read(), probabilities.read())
+
+
+def prepare_subword_corpus(spark, root):
+    """Every parallel line as subword ids that spell it exactly; the merges of each language are stored."""
+    lines = _t(spark, root, "parallel_lines")
+    merges = materialized(learn_merges(lines.where("split = 'train'")), "subword_merges")
+    return encode_subwords(lines, merges)
+
+
 def translate_corpus(spark, root):
     """Every English line translated token by token with the saved model, with its BLEU-2 score."""
     vocabulary, probabilities = _translation_tables(spark, root)
@@ -318,6 +342,11 @@ def fit_linear(spark, root):
     return runs.fit_linear(_reduced(spark, root))
 
 
+def smoothed_metrics(spark, root):
+    """Every metric of every run smoothed over its steps, for charts."""
+    return runs.smoothed_metrics(_reduced(spark, root))
+
+
 def run_throughput(spark, root):
     """How fast each training run went, in words per second or seconds per step, and where it was slowest."""
     return runs.run_throughput(_reduced(spark, root))
@@ -518,6 +547,16 @@ def score_reviews(spark, root):
     return spark.read.parquet(path)
 
 
+def polarity_words(spark, root):
+    """The words that set positive reviews apart from negative ones, and how surely."""
+    return reviews.polarity_words(_corpus(spark, root))
+
+
+def movie_opinions(spark, root):
+    """How well reviewers like each movie, by labels and, without one, by the saved classifier."""
+    return reviews.movie_opinions(_corpus(spark, root), score_reviews(spark, root))
+
+
 def select_ngram_order(spark, root):
     """Review classifiers over words, pairs and triples compared on held-back reviews; the best is saved."""
     rows = reviews.labelled(_corpus(spark, root)).select("review_id", "split", "text", F.col("target").alias("label"))
@@ -557,6 +596,19 @@ def split_dataset(spark, root):
     return sentences.split_dataset(_t(spark, root, "polarity_lines"))
 
 
+def split_without_leaks(spark, root):
+    """Hold-out sets of the sentence corpus that no sentence shares with a copy or near-copy of itself."""
+    return split_groups(near_copy_groups(_t(spark, root, "polarity_lines")))
+
+
+def cross_validate_classifier(spark, root):
+    """The polarity of every sentence by a classifier that saw neither it nor its near-copies."""
+    lines = _t(spark, root, "polarity_lines")
+    labelled = lines.select("line_id", "text", sentences.polarity_label().alias("label"))
+    folds = fold_groups(near_copy_groups(lines)).select("line_id", "fold")
+    return models.cross_validate(materialized(labelled.join(folds, "line_id"), "folded_lines"))
+
+
 def epoch_batches(spark, root):
     """Shuffled batches of 64 sentences for three epochs."""
     return sentences.epoch_batches(_t(spark, root, "polarity_lines"), seed=5)

@@ -49,6 +49,7 @@ ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "rising_metric_stop": (runs.RISING_STOP_SQL, ("run_id",)),
     "plateau_report": (runs.PLATEAU_SQL, ("run_id", "step")),
     "run_metrics_report": (runs.METRICS_REPORT_SQL, ("run_id", "step")),
+    "smoothed_metrics": (runs.SMOOTHED_SQL, ("run_id", "metric", "step")),
     "run_throughput": (runs.THROUGHPUT_SQL, ("run_id", "metric")),
     "rank_runs": (runs.RUN_RANKS_SQL, ("run_id", "criterion")),
     "compare_runs": (runs.RUN_SERIES_SQL, ("run_id", "step", "series")),
@@ -68,6 +69,7 @@ ORACLES: dict[str, tuple[str, tuple[str, ...]]] = {
     "export_label_lines": (reviews.LABEL_LINES_SQL, ("review_id",)),
     "corpus_profile": (reviews.CORPUS_PROFILE_SQL, ("split",)),
     "heavy_hitter_tokens": (reviews.TOP_TOKENS_SQL, ("token",)),
+    "polarity_words": (reviews.POLARITY_WORDS_SQL, ("term",)),
     "bag_of_words": (reviews.BAG_OF_WORDS_SQL, ("review_id", "term")),
     "tfidf": (reviews.TFIDF_SQL, ("review_id", "term")),
     "clean_text": (sentences.CLEANED_LINES_SQL, ("line_id",)),

@@ -56,6 +56,14 @@ def _feature(term: str) -> Column:
     return F.pmod(F.xxhash64(term), F.lit(FEATURES)).cast("int")
 
 
+def _weight(n_pos: Column, n_neg: Column, pos: Column, neg: Column, shrinkage: float) -> Column:
+    """A term's log-odds between the classes, shrunk by its sampling variance, in whole units."""
+    p, n = n_pos + 0.5, n_neg + 0.5
+    odds = F.log(p / n) + F.log((neg + 1) / (pos + 1))
+    kept_share = F.greatest(F.lit(0.0), 1 - F.lit(shrinkage) * (1 / p + 1 / n) / (odds * odds))
+    return F.when(odds != 0, F.round(odds * kept_share * UNIT)).otherwise(0).cast("long")
+
+
 def fit_text_classifier(train: DataFrame, folder: str, text_col: str = "text", label_col: str = "label",
                         max_n: int = 2, shrinkage: float = 2.0) -> TextClassifier:
     """Fit on the texts and 0/1 labels of ``train`` and save the model in the new ``folder``.
@@ -77,10 +85,7 @@ def fit_text_classifier(train: DataFrame, folder: str, text_col: str = "text", l
     texts = rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     bias = round(UNIT * math.log((texts[0] + 0.5) / (texts[1] + 0.5)))
 
-    p, n = F.col("n_pos") + 0.5, F.col("n_neg") + 0.5
-    odds = F.log(p / n) + F.lit(math.log((neg + 1) / (pos + 1)))
-    kept_share = F.greatest(F.lit(0.0), 1 - F.lit(shrinkage) * (1 / p + 1 / n) / (odds * odds))
-    weight = F.when(odds != 0, F.round(odds * kept_share * UNIT)).otherwise(0).cast("long")
+    weight = _weight(F.col("n_pos"), F.col("n_neg"), F.lit(pos), F.lit(neg), shrinkage)
     weights = features.select("feature", weight.alias("weight")).where("weight <> 0")
     settings = spark.createDataFrame([(-1, bias, max_n)], "feature int, weight long, max_n int")
     weights.withColumn("max_n", F.lit(max_n)).unionByName(settings).write.parquet(f"{folder}/weights")
@@ -102,6 +107,36 @@ def score_text(model: TextClassifier, df: DataFrame, key: list[str], text_col: s
     return scored.select(*key, F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("prediction"), "probability")
 
 
+def cross_validate(rows: DataFrame, max_n: int = 2, shrinkage: float = 2.0) -> DataFrame:
+    """``line_id, label, fold, prediction, probability`` of every row (line_id, text, label, fold) by a text
+    classifier fitted on all other folds.
+
+    Terms are counted once, per fold. The counts behind a fold's model are those of all folds less its own.
+    """
+    keep = ["line_id", "label", "fold"]
+    terms = text_terms(rows, keep, "text", max_n).withColumn("feature", F.when(F.col("term").isNotNull(), _feature("term")))
+    terms = materialized(terms.drop("term"), "fold_terms")
+    is_pos, is_neg = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
+    own = materialized(terms.where("feature IS NOT NULL").groupBy("feature", "fold").agg(is_pos.alias("n_pos"), is_neg.alias("n_neg")), "fold_counts")
+    everywhere = own.groupBy("feature").agg(F.sum("n_pos").alias("all_pos"), F.sum("n_neg").alias("all_neg"))
+    # per fold: terms and texts of each class in the others
+    folds = rows.groupBy("fold").agg(is_pos.alias("texts_pos"), is_neg.alias("texts_neg")).join(
+        own.groupBy("fold").agg(F.sum("n_pos").alias("terms_pos"), F.sum("n_neg").alias("terms_neg")), "fold", "left").fillna(0).collect()
+    sums = {c: sum(r[c] for r in folds) for c in ("texts_pos", "texts_neg", "terms_pos", "terms_neg")}
+    rest = rows.sparkSession.createDataFrame(
+        [(r.fold, sums["terms_pos"] - r.terms_pos, sums["terms_neg"] - r.terms_neg,
+          round(UNIT * math.log((sums["texts_pos"] - r.texts_pos + 0.5) / (sums["texts_neg"] - r.texts_neg + 0.5)))) for r in folds],
+        "fold int, pos long, neg long, bias long")
+    others = [F.col(f"all_{c}") - F.coalesce(f"n_{c}", F.lit(0)) for c in ("pos", "neg")]
+    # only features that a fold uses need a weight in its model, and each is in the counts of that fold
+    weights = own.join(everywhere, "feature").join(F.broadcast(rest), "fold").select(
+        "fold", "feature", _weight(*others, F.col("pos"), F.col("neg"), shrinkage).alias("weight"))
+    total = F.coalesce(F.sum("weight"), F.lit(0))
+    scored = terms.join(weights, ["fold", "feature"], "left").groupBy(*keep).agg(total.alias("total")).join(F.broadcast(rest), "fold")
+    probability = 1 / (1 + F.exp(-(F.col("total") + F.col("bias")) / F.lit(float(UNIT))))
+    return scored.withColumn("probability", probability).select(*keep, (F.col("probability") > 0.5).cast("int").alias("prediction"), "probability")
+
+
 def text_accuracy(model: TextClassifier, df: DataFrame, key: str, label_col: str = "label") -> tuple[int, float | None]:
     """Rows of ``df`` and the share of them that the model predicts correctly (null without rows)."""
     hit = (F.col("prediction") == F.col(label_col)).cast("double")

@@ -174,6 +174,31 @@ def tfidf(corpus: DataFrame, max_features: int = 10000) -> DataFrame:
     return w.select("review_id", "term", (F.col("_raw") / norm).alias("weight"))
 
 
+def polarity_words(corpus: DataFrame) -> DataFrame:
+    """Per term the positive and negative reviews that hold it, its log-odds between the two, and how many
+    standard errors these are from zero. Half a review is added to every count."""
+    rated = corpus.where(F.col("label").isin("pos", "neg")).select((F.col("label") == "pos").alias("pos"), "text")
+    sizes = rated.agg(F.count_if("pos"), F.count_if(~F.col("pos"))).first()
+    terms = rated.select("pos", F.explode(F.array_distinct(unicode_terms("text"))).alias("term"))
+    counts = terms.groupBy("term").agg(F.count_if("pos").alias("n_pos"), F.count_if(~F.col("pos")).alias("n_neg"))
+    cells = [F.col("n_pos") + 0.5, F.lit(sizes[0]) - F.col("n_pos") + 0.5, F.col("n_neg") + 0.5, F.lit(sizes[1]) - F.col("n_neg") + 0.5]
+    odds = F.log(cells[0] / cells[1]) - F.log(cells[2] / cells[3])
+    return counts.select("term", "n_pos", "n_neg", odds.alias("log_odds"), (odds / F.sqrt(sum((1 / c for c in cells), F.lit(0.0)))).alias("z"))
+
+
+def movie_opinions(corpus: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per movie how many reviews it has and how many are positive: by their label, or by ``predictions``
+    (review_id, prediction) where they have none."""
+    has_label = F.col("label").isin("pos", "neg")
+    positive = F.when(has_label, F.col("label") == "pos").otherwise(F.coalesce(F.col("prediction") == 1, F.lit(False)))
+    unlabelled = corpus.where(~has_label).select("review_id").join(predictions.select("review_id", "prediction"), "review_id")
+    rows = corpus.select("review_id", "movie_id", "label", "rating").join(unlabelled, "review_id", "left")
+    out = rows.groupBy("movie_id").agg(
+        F.count("*").alias("n_reviews"), F.count_if(has_label).alias("n_labelled"),
+        F.avg(F.when(has_label, F.col("rating"))).alias("mean_rating"), F.count_if(positive).alias("n_positive"))
+    return out.withColumn("share_positive", F.col("n_positive") / F.col("n_reviews"))
+
+
 # --- reference SQL (DuckDB, input tables as views) stating what the jobs above return ----------------
 
 # The ingested corpus: rows with a valid review path, one per review_id, split/label/rating from the path.
@@ -236,3 +261,13 @@ w AS (SELECT bow.review_id, bow.term, bow.count * (ln((1.0 + n.n_docs) / (1.0 +
       FROM bow JOIN df USING (term) CROSS JOIN n)
 SELECT review_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_id)) AS weight FROM w
 """
+
+POLARITY_WORDS_SQL = f"""
+WITH {CORPUS_CTE},
+rated AS (SELECT review_id, label, text FROM corpus WHERE label IN ('pos', 'neg')),
+n AS (SELECT count(*) FILTER (WHERE label = 'pos') AS p, count(*) FILTER (WHERE label = 'neg') AS m FROM rated),
+t AS (SELECT DISTINCT review_id, label, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term FROM rated),
+c AS (SELECT term, count(*) FILTER (WHERE label = 'pos') AS n_pos, count(*) FILTER (WHERE label = 'neg') AS n_neg FROM t GROUP BY term),
+k AS (SELECT term, n_pos, n_neg, n_pos + 0.5 AS a, p - n_pos + 0.5 AS b, n_neg + 0.5 AS c, m - n_neg + 0.5 AS d FROM c CROSS JOIN n)
+SELECT term, n_pos, n_neg, ln(a / b) - ln(c / d) AS log_odds, (ln(a / b) - ln(c / d)) / sqrt(1 / a + 1 / b + 1 / c + 1 / d) AS z FROM k
+"""
