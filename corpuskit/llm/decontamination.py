@@ -89,7 +89,9 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, shingle: int = 5,
     A passage counts if it has the item's number of words and a weighted similarity of word shingles
     of at least ``similarity``. Case, punctuation and white space make no difference. Returns the best
     passage per document and item: doc_id, item_id, start_word (from 0), n_words and similarity;
-    ties go to the first passage. Null and wordless texts match nothing; other columns are ignored.
+    ties go to the first passage. Null and wordless texts match nothing, rows without doc_id are left out, and
+    other columns are ignored. An item of fewer than ``shingle`` words says too little to stand for itself within
+    a text, so it matches only a document that consists of it.
     """
     known = stored(
         items.select(F.col("item_id"), _words(F.col("text")).alias("words"))

@@ -33,6 +33,8 @@ ORDER = 3
 #: Keys of the start and of the end of a text.
 START, END = np.uint64(0x5BD1E9955BD1E995), np.uint64(0xC2B2AE3D27D4EB4F)
 MAX_FREQUENT = 1 << 19
+#: Stands for a missing doc_id while texts are packed.
+NO_ID = -(1 << 63)
 #: Counts above this one are reliable and not discounted.
 RELIABLE = 5
 
@@ -55,6 +57,12 @@ def _part(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(64 - bits)).astype(np.int32)
 
 
+def _runs(parts: np.ndarray) -> list[tuple[int, int, int]]:
+    """Each part that occurs in the sorted ``parts``, and where it begins and ends."""
+    first = np.flatnonzero(np.diff(parts, prepend=-1))
+    return list(zip(parts[first].tolist(), first.tolist(), [*first[1:].tolist(), len(parts)]))
+
+
 def _join(history: np.ndarray, ending: np.ndarray) -> np.ndarray:
     """The keys of n-grams by those of their histories and endings."""
     keys = history * np.uint64(0x9E3779B97F4A7C15) + ending
@@ -71,8 +79,7 @@ def _rows(bits: int, size: int, keys: np.ndarray, **columns: np.ndarray) -> list
     """n-grams dealt to the parts of their ``keys``."""
     order = np.argsort(keys)
     keys, columns = keys[order], {k: v[order] for k, v in columns.items()}
-    cuts = np.searchsorted(_part(keys, bits), np.arange((1 << bits) + 1))
-    return [_row(p, size, keys[low:high], **{k: v[low:high] for k, v in columns.items()}) for p, (low, high) in enumerate(zip(cuts, cuts[1:])) if high > low]
+    return [_row(p, size, keys[low:high], **{k: v[low:high] for k, v in columns.items()}) for p, low, high in _runs(_part(keys, bits))]
 
 
 def _table(rows: list[dict]) -> pa.Table:
@@ -314,11 +321,9 @@ def _ask(shared):
                 known[:, 3] += np.bincount(owner[found], gains[at[found]], batch.num_rows)
                 keys, owner, part = keys[~found], owner[~found], _part((history if size == ORDER else keys)[~found], model.bits)
                 order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange((1 << model.bits) + 1))
-                for p, (low, high) in enumerate(zip(cuts, cuts[1:])):
-                    if high > low or not rows:
-                        take = order[low:high]
-                        rows.append((p, size, base, _columns(keys[take]), _columns(np.diff(owner[take], prepend=np.uint32(0)))))
+                for p, low, high in _runs(part[order]) or [(0, 0, 0)] * (not rows):
+                    take = order[low:high]
+                    rows.append((p, size, base, _columns(keys[take]), _columns(np.diff(owner[take], prepend=np.uint32(0)))))
             count = len(rows)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))]
@@ -374,11 +379,11 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     Texts are whole; null counts as empty, which leaves the end of the text as its only token. Returns
     doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score (by the words' own
-    shares) and score (by the model). A null doc_id is treated as -1.
+    shares) and score (by the model). Rows without a doc_id are scored like any other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.plain())
-    source = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
+    source = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     asked = source.mapInArrow(_ask(shared), ASKED)
     answers = asked.groupBy("part").cogroup(model.table.groupBy("part")).applyInArrow(_answer, ANSWER)
     return answers.groupBy("base").applyInArrow(_total, SCORES).select(
-        "doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -146,8 +146,7 @@ class LanguageModel:
         letters = letters[np.argsort(-counts, kind="stable")]
         size = alphabet + max(0, len(letters) - (alphabet - 2))  # every letter of the samples has its own symbol
         self.codes = np.zeros(0x110000, np.min_scalar_type(size))
-        other = [c for c in range(0x10000) if chr(c).isalpha()]
-        self.codes[other] = self.codes[0x10000:] = alphabet - 1  # letters that no sample holds
+        self.codes[[c for c in range(0x110000) if chr(c).isalpha()]] = alphabet - 1  # letters that no sample holds
         for i, letter in enumerate(letters, 1):
             self.codes[ord(letter)] = i if i < alphabet - 1 else i + 1
         self.tables, self.weights = [], []
@@ -158,6 +157,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The best language per text (``und`` without letters) and its score from 0 to 1."""
+        if not self.languages:
+            return ["und"] * len(texts), np.zeros(len(texts))
         symbols, sizes = to_symbols(texts, self.codes)
         letters = np.add.reduceat(symbols != BLANK, np.cumsum(sizes) - sizes, dtype=np.int64)
         cost = count_phrases(symbols.astype(np.int32), sizes, self.tables, self.block) * np.array(self.weights)
@@ -188,7 +189,8 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 100, max_ch
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row of ``docs`` (doc_id, text; other columns are ignored): doc_id, lang_pred and score.
 
-    Whole texts are read. A text that is null or has no letter is ``und`` with score 0; ties go to
+    Whole texts are read. A text that is null or has no letter is ``und`` with score 0, and so is every
+    text if the model was fitted without labelled rows. Ties go to
     the language that sorts first. The score is the best language's share of the evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

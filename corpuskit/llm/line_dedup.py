@@ -111,13 +111,13 @@ def _suspects(shared, bits: int, min_chars: int):
     return run
 
 
-def _rewrite(min_chars: int, columns: list[str]):
-    """Drop the lines whose key stands in the row's ``_drop`` list."""
+def _rewrite(min_chars: int, columns: list[str], repeated: str):
+    """Drop the lines whose key stands in the row's list in the column ``repeated``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts, lines, dropped = [], [], []
-            for text, drop in zip(batch.column("text").to_pylist(), batch.column("_drop").to_pylist()):
+            for text, drop in zip(batch.column("text").to_pylist(), batch.column(repeated).to_pylist()):
                 if drop:
                     drop = set(drop)
                     all_lines = text.split(b"\n")
@@ -151,7 +151,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, bits_per_line: int
     and shuffles more, but the result stays exact.
     """
     spark = docs.sparkSession
-    docs = docs.drop("n_lines", "n_dropped", "_drop")
+    docs = docs.drop("n_lines", "n_dropped")
+    own_id, drop = (name + "_" * max(map(len, docs.columns)) for name in ("id", "drop"))  # longer than any column's name
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     breaks = F.length("text") - F.length(F.replace(F.col("text"), F.lit("\n"), F.lit(""))) + 1
     lines = docs.agg(F.sum(breaks)).first()[0] or 1
@@ -173,13 +174,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, bits_per_line: int
     )
     drops = (
         suspects.join(repeated, "key").where("doc_id > first_id")
-        .groupBy("doc_id").agg(F.collect_set("key").alias("_drop")).withColumnRenamed("doc_id", "_id")
+        .groupBy("doc_id").agg(F.collect_set("key").alias(drop)).withColumnRenamed("doc_id", own_id)
     )
     marked = (
         docs.withColumn("text", F.col("text").cast("binary"))
-        .join(drops, F.col("doc_id").cast("long") == F.col("_id"), "left").drop("_id")
+        .join(drops, F.col("doc_id").cast("long") == F.col(own_id), "left").drop(own_id)
     )
-    fields = [f for f in marked.schema if f.name != "_drop"] + [
+    fields = [f for f in marked.schema if f.name != drop] + [
         T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]
-    out = marked.mapInArrow(_rewrite(min_chars, [f.name for f in fields]), T.StructType(fields))
+    out = marked.mapInArrow(_rewrite(min_chars, [f.name for f in fields], drop), T.StructType(fields))
     return out.withColumn("text", F.col("text").cast("string"))

@@ -130,7 +130,7 @@ class FactorisationMachine:
 
 def _metadata(docs: DataFrame) -> Column:
     """What the table records of a text besides its words: its length, where there is such a column."""
-    return F.col("n_chars").cast("double") if "n_chars" in docs.columns else F.lit(None).cast("double")
+    return F.col("n_chars").try_cast("double") if "n_chars" in docs.columns else F.lit(None).cast("double")
 
 
 def _text_bytes() -> Column:
