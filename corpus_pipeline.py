@@ -19,6 +19,10 @@ from corpuskit.llm.simhash_dedup import near_duplicates
 from corpuskit.sources.tables import read_table
 
 
+#: Names a row while a stage works on it.
+ROW = "pipeline_row_id"
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
@@ -30,16 +34,32 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id of its own for every row: the doc_id, unless some are missing or repeated.
+
+    Operators name rows by doc_id. Where two rows share one, a unique text would go with the copy beside it.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of every group of near duplicates."""
-    others = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_ids(docs)
+    others = near_duplicates(_by_row(rows)).where("doc_id <> component_id").select(F.col("doc_id").alias(ROW))
+    return rows.join(others, ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat a benchmark item."""
-    found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_ids(docs)
+    found = find_benchmark_passages(_by_row(rows), read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias(ROW)).distinct()
+    return rows.join(found, ROW, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
