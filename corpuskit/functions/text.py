@@ -62,19 +62,22 @@ def punct_tokens(col: Column | str, normalize_digits: bool = True, lower: bool =
     return F.regexp_extract_all(s, F.lit(f"{punct}|{other}"), 0)
 
 
-def clean_sentence(col: Column | str) -> Column:
+def clean_sentence(col: Column | str, escape_punct: bool = False) -> Column:
     """Normalise a sentence for classification.
 
     In order: every character other than ASCII letters, digits, ``( ) , ! ? '`` and the backtick
     becomes a space; a space is inserted before each contraction suffix (case-sensitive); the
     punctuation ``, ! ( ) ?`` gets spaces on both sides; runs of spaces collapse, the ends are
-    trimmed and the text is lower-cased.
+    trimmed and the text is lower-cased. With ``escape_punct`` a backslash stands before ``( ) ?``, as in corpora
+    that were cleaned so.
     """
     s = F.regexp_replace(_text(col), r"[^A-Za-z0-9(),!?'`]", " ")
     # no two suffixes (nor two punctuation marks) can overlap, so one alternation per family does
     # what a replacement per suffix would, in one pass over the text
     s = F.regexp_replace(s, "(" + "|".join(CONTRACTIONS) + ")", " $1")
     s = F.regexp_replace(s, "([" + "".join("\\" + p if p in "()?" else p for p in SPACED_PUNCT) + "])", " $1 ")
+    if escape_punct:
+        s = F.regexp_replace(s, r"([()?])", r"\\$1")
     s = F.trim(F.regexp_replace(s, " {2,}", " "))
     return F.lower(s)
 

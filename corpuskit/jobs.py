@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuskit.plans import language_model as lm
-from corpuskit.plans import models, parallel, reviews, runs, sentences, translations, trees, vectors, word_translation
+from corpuskit.plans import fluent_translation, models, parallel, reviews, runs, sentences, translations, trees, vectors, word_translation
 from corpuskit.plans.higher_order import higher_order_losses
 from corpuskit.plans.near_copies import fold_groups, near_copy_groups, split_groups
 from corpuskit.plans.subwords import encode_subwords, learn_merges
@@ -203,6 +203,16 @@ def translate_corpus(spark, root):
     return materialized(out, "corpus_translations")
 
 
+def translate_fluently(spark, root):
+    """Every English line in the Japanese words that satisfy the saved translation model and a language model best."""
+    vocabulary, probabilities = _translation_tables(spark, root)
+    if probabilities.latest_version() is None:
+        train_translation_model(spark, root)
+    lines = _t(spark, root, "parallel_lines")
+    prepared = parallel.prepare_parallel(lines)
+    return materialized(fluent_translation.translate_fluently(lines, prepared, vocabulary.read(), probabilities.read()), "fluent_translations")
+
+
 def translate_with_user_model(spark, root, score_batch, run_id: int = 0, batch_size: int = 64):
     """Translate every English line with a user batch scoring function, decode greedily and store
     the hypotheses as a table shaped like ``translations``, ready for BLEU scoring.

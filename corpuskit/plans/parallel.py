@@ -201,8 +201,9 @@ def sample_bucket_batches(prepared: DataFrame, steps: int = 1000, batch_size: in
     return out.select("step", F.col("slot").cast("int").alias("slot"), "bucket", "line_no")
 
 
-def collate_batches(batches: DataFrame, features: DataFrame) -> DataFrame:
-    """Time-major records: per step, side and time, the values of the step's examples in slot order.
+def collate_batches(batches: DataFrame, features: DataFrame, time_major: bool = True) -> DataFrame:
+    """Time-major records: per step, side and time ``t``, the values of the step's examples in slot order.
+    Without ``time_major``, batches stacked by example: per step, side and ``slot``, the example's values in time order.
 
     Each step's examples are gathered into one group (a batch holds ``batch_size`` rows, a bound
     fixed by the caller) and transposed with array functions, so the shuffle moves one row per
@@ -217,6 +218,8 @@ def collate_batches(batches: DataFrame, features: DataFrame) -> DataFrame:
     sides = F.array(*[F.struct(F.lit(side).alias("side"), F.transform("_ex", field(side)).alias("m"))
                       for side in ("encoder", "decoder")])
     e = g.select("step", F.explode(sides).alias("s")).select("step", "s.side", "s.m")
+    if not time_major:
+        return e.select("step", "side", F.posexplode("m").alias("slot", "values"))
     width = F.size(F.get(F.col("m"), 0))
     columns = F.transform(F.sequence(F.lit(0), width - 1), lambda t: F.transform("m", lambda row: F.get(row, t)))
     out = e.select("step", "side", F.posexplode(columns).alias("t", "values"))
