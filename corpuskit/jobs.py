@@ -15,6 +15,7 @@ from corpuskit.plans import language_model as lm
 from corpuskit.plans import fluent_translation, models, parallel, reviews, runs, sentences, translations, trees, vectors, word_translation
 from corpuskit.plans.higher_order import higher_order_losses
 from corpuskit.plans.near_copies import fold_groups, near_copy_groups, split_groups
+from corpuskit.plans.sentence_alignment import align_sentences as align_by_length
 from corpuskit.plans.subwords import encode_subwords, learn_merges
 from corpuskit.plans.word_alignment import align_words as align_pairs
 from corpuskit.session import materialized, work_path
@@ -128,6 +129,11 @@ def align_parallel(spark, root):
     return parallel.align(_t(spark, root, "parallel_lines"))
 
 
+def align_sentences(spark, root):
+    """English and Japanese lines paired by length and order, whatever their line numbers."""
+    return align_by_length(_t(spark, root, "parallel_lines"))
+
+
 def assign_buckets(spark, root):
     """Token lengths of each aligned pair and the first length bucket that fits it (or none)."""
     return parallel.assign_buckets(_t(spark, root, "parallel_lines"))
