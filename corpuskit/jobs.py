@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuskit.plans import bleu_differences as differences
 from corpuskit.plans import language_model as lm
 from corpuskit.plans import fluent_translation, models, parallel, reviews, runs, sentences, translations, trees, vectors, word_translation
 from corpuskit.plans.higher_order import higher_order_losses
@@ -289,6 +290,11 @@ def evaluate_translations(spark, root):
     return translations.evaluate_translations(_t(spark, root, "translations"), _t(spark, root, "parallel_lines"))
 
 
+def bleu_differences(spark, root):
+    """How much better each run translates than each other one on the same lines, with a 95% interval."""
+    return differences.bleu_differences(_t(spark, root, "translations"), _t(spark, root, "parallel_lines"))
+
+
 def latest_translations(spark, root):
     """The latest decode per run and source line, merged into a stored table."""
     table = translations.decode_table(spark, _stable(spark, "latest_translations", root, "translations"))
