@@ -654,6 +654,18 @@ def fit_text_classifier(spark, root):
     return models.score_text(model, rows.filter(F.col("split") == "test"), ["line_id", "label"])
 
 
+def corpus_transfer(spark, root):
+    """How well a sentiment classifier fitted on reviews, sentences or trees predicts each of the three."""
+    def rows(corpus: str, table, key: str, label: str):
+        return table.select(F.lit(corpus).alias("corpus"), F.col(key).alias("id"), "split", "text", F.col(label).alias("label"))
+
+    good = trees.parse_trees(_t(spark, root, "tree_lines"))[0]
+    labelled_trees = good.select("line_id", "split", "text").join(trees.encode_labels(good), "line_id")
+    corpora = rows("reviews", reviews.labelled(_corpus(spark, root)), "review_id", "target").union(
+        rows("sentences", _polarity_split(spark, root), "line_id", "label")).union(rows("trees", labelled_trees, "line_id", "label_index"))
+    return models.transfer_accuracy(corpora, ["reviews", "sentences", "trees"], work_path(spark, "transfer_models"))
+
+
 def fit_embedding_classifier(spark, root):
     """A one-hidden-layer network over mean word vectors, fitted, saved and applied to the test split."""
     rows = _polarity_split(spark, root)

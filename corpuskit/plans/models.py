@@ -17,6 +17,7 @@ import math
 import random
 import time
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +138,25 @@ def cross_validate(rows: DataFrame, max_n: int = 2, shrinkage: float = 2.0) -> D
     return scored.withColumn("probability", probability).select(*keep, (F.col("probability") > 0.5).cast("int").alias("prediction"), "probability")
 
 
+def transfer_accuracy(rows: DataFrame, corpora: list[str], folder: str) -> DataFrame:
+    """How well a text classifier fitted on one of ``corpora`` predicts the others, itself included.
+
+    ``rows`` (corpus, id, split, text, label) holds the train and test rows of every corpus. Returns, per pair of
+    corpora, train_corpus, test_corpus, n_train, n_test and accuracy, which is null without test rows.
+    """
+    rows = materialized(rows.where(F.col("split").isin("train", "test")), "labelled_corpora")
+    sizes = rows.groupBy("corpus").agg(*[F.count_if(F.col("split") == s).alias(f"n_{s}") for s in ("train", "test")])
+    named = rows.sparkSession.createDataFrame([(c,) for c in corpora], "corpus string")
+    sizes = materialized(named.join(sizes, "corpus", "left").fillna(0), "corpus_sizes")
+    test, results = rows.where("split = 'test'").select("corpus", "id", "label", "text"), []
+    for corpus, n_train, _ in sizes.collect():
+        model = fit_text_classifier(rows.where((F.col("corpus") == corpus) & (F.col("split") == "train")), f"{folder}/{corpus}")
+        hits = score_text(model, test, ["corpus", "id", "label"]).groupBy("corpus").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+        results.append(sizes.join(hits, "corpus", "left").select(
+            F.lit(corpus).alias("train_corpus"), F.col("corpus").alias("test_corpus"), F.lit(n_train).alias("n_train"), "n_test", "accuracy"))
+    return reduce(DataFrame.union, results)
+
+
 def text_accuracy(model: TextClassifier, df: DataFrame, key: str, label_col: str = "label") -> tuple[int, float | None]:
     """Rows of ``df`` and the share of them that the model predicts correctly (null without rows)."""
     hit = (F.col("prediction") == F.col(label_col)).cast("double")

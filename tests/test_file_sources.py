@@ -6,9 +6,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpuskit.plans import reviews, sentences
-from corpuskit.sources.text_files import read_folder_tree, read_labelled_lines
+from corpuskit.plans.parallel import collate_batches
+from corpuskit.sources.text_files import read_folder_tree, read_labelled_lines, write_ordered_lines
 
 # made-up review files, including a stray non-review file, odd casing and CRLF line ends
 FILES = {
@@ -55,3 +57,24 @@ def test_labelled_lines_keep_order_and_blank_lines(spark):
     assert labels["a good one ."] == 1 and labels["worse ."] == 0
     with pytest.raises(FileNotFoundError):
         read_labelled_lines(spark, {"x": os.path.join(root, "missing")})
+
+
+def test_every_group_is_one_file_unless_several_are_asked_for(spark):
+    lines = spark.range(40_000).select("id", F.when(F.col("id") % 3 == 0, "test").otherwise("train").alias("split"), F.concat(F.lit("line "), "id").alias("line")).repartition(8)
+    for one_file in (True, False):
+        folder = tempfile.mkdtemp(prefix="lines-") + "/out"
+        write_ordered_lines(lines, folder, "line", group=["split"], order=["id"], one_file=one_file)
+        for split in ("train", "test"):
+            parts = sorted(f for f in os.listdir(f"{folder}/split={split}") if f.startswith("part-"))
+            assert len(parts) == 1 or not one_file
+            text = "".join(open(f"{folder}/split={split}/{f}", encoding="utf-8").read() for f in parts)
+            assert text.split("\n")[:-1] == [f"line {i}" for i in range(40_000) if (i % 3 == 0) == (split == "test")]
+
+
+def test_batches_stacked_by_time_or_by_example(spark):
+    batches = spark.createDataFrame([(0, 0, 7), (0, 1, 8), (1, 0, 7)], "step int, slot int, line_no long")
+    features = spark.createDataFrame([("train", 7, [1, 2], [3]), ("train", 8, [4, 5], [6])], "split string, line_no long, encoder array<int>, decoder array<int>")
+    by_time = {tuple(r)[:3]: r["values"] for r in collate_batches(batches, features).collect()}
+    by_example = {tuple(r)[:3]: r["values"] for r in collate_batches(batches, features, time_major=False).collect()}
+    assert by_time[0, "encoder", 1] == [2, 5] and by_example[0, "encoder", 1] == [4, 5]
+    assert by_example[1, "decoder", 0] == [3] and len(by_example) == 6
