@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from corpuskit.functions.text import whitespace_tokens
 from corpuskit.operators.encode import encode_tokens, regroup_ordered
+from corpuskit.operators.factorisation import principal_directions
 from corpuskit.operators.sequences import next_word_windows, number_sequence
 from corpuskit.operators.vocab import by_frequency, token_counts
 from corpuskit.session import materialized
@@ -141,10 +142,9 @@ def fit_word_embeddings(lines: DataFrame, dim: int = 50, min_count: int = 5, see
     """A vector for every train token seen at least ``min_count`` times (``token, vector``).
 
     A token is described by the tokens up to ``window`` places away, each weighted by how much more
-    often the two meet than chance would have it. That long, sparse description is projected on
-    ``dim`` values by giving every neighbour a seeded random sign per value, which keeps the angles
-    between tokens. The work is joins and sums of whole numbers, so the vectors depend only on the
-    lines and the seed. Vectors have length 1; a token without a telling neighbour gets zeros.
+    often the two meet than chance would have it. Of that long, sparse description the ``dim`` directions
+    that say most are kept (``principal_directions``). Vectors have length 1; a token without a telling
+    neighbour gets zeros.
     """
     train = line_tokens(lines.filter(F.col("split") == "train")).select("tokens")
     counts = materialized(token_counts(train, "tokens"), "embedding_tokens")
@@ -165,16 +165,10 @@ def fit_word_embeddings(lines: DataFrame, dim: int = 50, min_count: int = 5, see
            .join(counts.select(F.col("token").alias("b"), F.col("count").alias("n_b")), "b"))
     surprise = F.log(F.col("n") * F.lit(float(total)) / (F.lit(2.0 * window) * F.col("n_a") * F.col("n_b")))
     # a single meeting says little: count it half, two meetings two thirds, and so on
-    weight = F.round(F.lit(1 << 20) * surprise * F.col("n") / (F.col("n") + 1)).cast("long")
-    met = met.select("a", "b", weight.alias("_w")).where("_w > 0")
-    bits = [F.xxhash64(F.lit(seed), F.lit(i), F.col("b")).alias(f"_h{i}") for i in range(-(-dim // 64))]
-    met = met.select("a", "_w", *bits)
-    sums = [F.sum(F.when(F.getbit(F.col(f"_h{k // 64}"), F.lit(k % 64)) == 1, F.col("_w")).otherwise(-F.col("_w")))
-            for k in range(dim)]
-    projected = met.groupBy("a").agg(*[c.alias(f"_v{k}") for k, c in enumerate(sums)])
-    v = projected.select(F.col("a").alias("token"), F.array(*[F.col(f"_v{k}").cast("double") for k in range(dim)]).alias("_v"))
-    v = v.withColumn("_len", F.sqrt(F.aggregate("_v", F.lit(0.0), lambda s, x: s + x * x)))
-    v = v.where("_len > 0").select("token", F.transform("_v", lambda x: (x / F.col("_len")).cast("float")).alias("vector"))
+    met = met.select("a", "b", (surprise * F.col("n") / (F.col("n") + 1)).alias("weight")).where("weight > 0")
+    v = principal_directions(materialized(met, "telling_neighbours"), dim, seed).withColumn(
+        "_len", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)))
+    v = v.where("_len > 0").select(F.col("a").alias("token"), F.transform("vector", lambda x: F.round(x / F.col("_len"), 7).cast("float")).alias("vector"))
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
     return frequent.select("token").join(v, "token", "left").select("token", F.coalesce("vector", zeros).alias("vector"))
 
