@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpuskit.plans import bleu_differences as differences
 from corpuskit.plans import language_model as lm
-from corpuskit.plans import fluent_translation, models, parallel, reviews, runs, sentences, translations, trees, vectors, word_translation
+from corpuskit.plans import fluent_translation, models, parallel, regression, reviews, runs, sentences, translations, trees, vectors, word_translation
 from corpuskit.plans.higher_order import higher_order_losses
 from corpuskit.plans.near_copies import fold_groups, near_copy_groups, split_groups
 from corpuskit.plans.sentence_alignment import align_sentences as align_by_length
@@ -654,6 +654,13 @@ def fit_text_classifier(spark, root):
     return models.score_text(model, rows.filter(F.col("split") == "test"), ["line_id", "label"])
 
 
+def regression_text_classifier(spark, root):
+    """The polarity of the test sentences by a regularised logistic regression that weighs all words together."""
+    train, val, test = (_polarity_split(spark, root).where(F.col("split") == s) for s in ("train", "val", "test"))
+    model = regression.fit_regression_classifier(train, val, work_path(spark, "regression_model"))
+    return regression.score_regression(model, test, ["line_id", "label"])
+
+
 def corpus_transfer(spark, root):
     """How well a sentiment classifier fitted on reviews, sentences or trees predicts each of the three."""
     def rows(corpus: str, table, key: str, label: str):
