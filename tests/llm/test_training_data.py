@@ -9,6 +9,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -376,6 +377,51 @@ def test_licenses_of_wrapped_notices(spark):
     assert got == {i: ([name], 0) for i, name in enumerate(name for name in NOTICES for _ in range(3))}
 
 
+def test_short_licence_statements(spark):
+    texts = {
+        "// SPDX-License-Identifier: Apache-2.0\nint x;": ["Apache-2.0"], "Released under the BSD license.": ["BSD"], "By us, licensed under the MIT license (see LICENSE).": ["MIT"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": ["GPL-3.0-only"],
+        "This project is\nlicensed under the terms of the GNU GPL v2, see below": ["GPL-2.0-only"], "This software is fast. Licensed under no licence at all.": None,
+    }
+    got = find_licenses(frame(spark, list(texts))).collect()
+    assert {r.doc_id: r.licenses for r in got} == {i: names for i, names in enumerate(texts.values()) if names}
+
+
+def test_rows_that_share_an_id_are_read_separately(spark):
+    mit = NOTICES["MIT"]
+    got = find_licenses(frame(spark, [mit, "Licensed under CC0 1.0\n" * 9, mit, "nothing"], [7, 7, None, 7])).collect()
+    assert sorted((r.doc_id or 0, r.licenses, r.unmatched) for r in got) == [(0, ["MIT"], 0), (7, ["CC0-1.0"], 0), (7, ["MIT"], 0)]
+
+
+def test_licences_equal_a_plain_search(spark):
+    draw = random.Random(21)
+    words = "a b c d".split()
+    sentences = {f"s{i}": [" ".join(draw.choices(words, k=draw.randrange(2, 6)))] for i in range(40)}
+    rules = [(f"L{i}", draw.choices(sorted(sentences), k=draw.randrange(1, 3))) for i in range(30)]
+    rules.sort(key=lambda r: -len(r[1]))
+    texts = ["".join(draw.choice(words) + draw.choice([" ", " ", "\n", ". "]) for _ in range(draw.randrange(60))) for _ in range(150)]
+    known = {texts[0]: name for name, texts in sentences.items()}
+
+    def plain(text: str) -> tuple | None:
+        pieces, at, ids, names = [p.strip() for p in re.split(r"\n|\. ", text) if p.strip()], 0, [], set()
+        while at < len(pieces):
+            n = max((n for n in range(1, len(pieces) - at + 1) if " ".join(pieces[at:at + n]) in known), default=0)
+            ids += [known[" ".join(pieces[at:at + n])]] if n else []
+            at += n or 1
+        left = list(ids)
+        for name, rule in rules:
+            at = 0
+            while at < len(left):
+                if left[at:at + len(rule)] == rule:
+                    left[at:at + len(rule)] = [None]
+                    names.add(name)
+                at += 1
+        return (sorted(names), ids, sum(i is not None for i in left)) if ids else None
+
+    got = {r.doc_id: (r.licenses, r.sentence_ids, r.unmatched) for r in find_licenses(frame(spark, texts), sentences, rules).collect()}
+    assert len(got) > 50 and got == {i: found for i, t in enumerate(texts) if (found := plain(t))}
+
+
 def test_language_model_matches_a_plain_katz_model(spark):
     training = [prose(i, 60) for i in range(60)] + [None, "", "Amber BASIN amber", " amber  basin\tamber\r\n", "été ÉTÉ \u00a0 x"]
     model = katz.KatzModel(frame(spark, training), part_bytes=1000, max_frequent=60)
