@@ -42,6 +42,11 @@ def _shingles(words: Column, size: int) -> Column:
     return _with(words, hashes)
 
 
+def _runs(words: Column, n: int) -> Column:
+    """The hash of every ``n`` neighbouring words, as for a text that has no others."""
+    return _with(words, lambda words: F.transform(F.sequence(F.lit(1), F.size(words) - (n - 1)), lambda i: F.xxhash64(F.slice(words, i, n))))
+
+
 def simhash(shingles: Column) -> Column:
     """64-bit fingerprint: a bit is set where more than half of the shingle hashes have it."""
     def fingerprint(shingles: Column) -> Column:
@@ -86,34 +91,47 @@ def _sized(table: DataFrame, rows: int) -> DataFrame:
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that are similar to an item of ``items`` (item_id, text).
 
-    A passage counts if it has the item's number of words and a weighted similarity of word shingles
-    of at least ``similarity``. Case, punctuation and white space make no difference. Returns the best
-    passage per document and item: doc_id, item_id, start_word (from 0), n_words and similarity;
-    ties go to the first passage. Null and wordless texts match nothing, rows without doc_id are left out, and
-    other columns are ignored. An item of fewer than ``shingle`` words says too little to stand for itself within
-    a text, so it matches only a document that consists of it.
+    A passage counts if it has the item's number of words and a weighted similarity of word shingles of at
+    least ``similarity``. Case, punctuation and white space make no difference. Returns the best passage per
+    document and item: doc_id, item_id, start_word (from 0), n_words and similarity; ties go to the first of
+    the passages in which a shared shingle stands where the item has it. Rows that share a doc_id, or have
+    none, count as one document here. Null and wordless texts match nothing, and other columns are ignored.
+    An item of fewer than ``shingle`` words is one shingle of its own length, so only the same words in the
+    same order match it. Leave out items of a word or two that are common in any text.
     """
     known = stored(
         items.select(F.col("item_id"), _words(F.col("text")).alias("words"))
         .select("item_id", F.size("words").alias("n_words"), _shingles(F.col("words"), shingle).alias("item"))
         .where("n_words > 0").distinct()
         .withColumns({"item_fp": simhash(F.col("item")), "item_key": F.xxhash64("item_id", "item")}), "benchmark_items")
-    n_items, n_shingles = known.agg(F.count("*"), F.coalesce(F.sum(F.size("item")), F.lit(0))).first()
+    n_items, n_shingles, short = known.agg(
+        F.count("*"), F.coalesce(F.sum(F.size("item")), F.lit(0)), F.collect_set(F.when(F.col("n_words") < shingle, F.col("n_words")))).first()
 
-    worded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _words(F.col("text")).alias("words"))
-    placed = known.select("n_words", F.posexplode("item").alias("offset", "hash")).distinct()
+    row = ["doc_id", "digest"]  # tells rows apart that share a doc_id
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"), "text")
+    worded = texts.select(*row, _words(F.col("text")).alias("words"))
+    placed = known.where(F.col("n_words") >= shingle).select("n_words", F.posexplode("item").alias("offset", "hash")).distinct()
     # where a shingle of a document stands in an item, the item's window would start so much earlier
     starts = stored(
-        worded.select("doc_id", F.posexplode(_shingles(F.col("words"), shingle)).alias("at", "hash"))
+        worded.select(*row, F.posexplode(_shingles(F.col("words"), shingle)).alias("at", "hash"))
         .join(_sized(placed, n_shingles), "hash")
-        .select("doc_id", "n_words", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")).distinct(), "window_starts")
-    wanted = starts.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words")).alias("windows"))
-    windows = stored(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
-        .select("doc_id", "windows", _shingles(_words(F.col("text")), shingle).alias("all"))
-        .select("doc_id", "all", F.inline("windows"))
-        .select("doc_id", "start", "n_words", F.slice("all", F.col("start") + 1, F.greatest(F.col("n_words") - (shingle - 1), F.lit(1))).alias("window"))
-        .where(F.size("window") > 0).withColumn("fp", simhash(F.col("window"))), "windows")
+        .select(*row, "n_words", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")).distinct(), "window_starts")
+    wanted = starts.groupBy(*row).agg(F.collect_set(F.struct("start", "n_words")).alias("windows")).select(
+        F.col("doc_id").alias("id"), F.col("digest").alias("same"), "windows")
+
+    def cut(shingles: Column, windows: Column) -> Column:
+        return F.transform(windows, lambda w: F.struct(
+            w.start.alias("start"), w.n_words.alias("n_words"), F.slice(shingles, w.start + 1, F.greatest(w.n_words - (shingle - 1), F.lit(1))).alias("window")))
+
+    windows = (
+        texts.join(wanted, texts.doc_id.eqNullSafe(wanted.id) & (texts.digest == wanted.same))
+        .select("doc_id", F.inline(_with(F.struct(_shingles(_words(F.col("text")), shingle).alias("all"), "windows"), lambda x: cut(x["all"], x["windows"]))))
+    )
+    for n in short:
+        own = worded.where(F.size("words") >= n).select("doc_id", F.posexplode(_runs(F.col("words"), n)).alias("start", "hash"))
+        items_of_n = known.where(F.col("n_words") == n).select(F.col("item")[0].alias("hash")).distinct()
+        windows = windows.union(own.join(_sized(items_of_n, n_items), "hash").select("doc_id", "start", F.lit(n).alias("n_words"), F.array("hash").alias("window")))
+    windows = stored(windows.where(F.size("window") > 0).withColumn("fp", simhash(F.col("window"))), "windows")
 
     probes = known.select("item_key", "n_words", "item_fp", _block_keys(F.col("item_fp"), flips=True).alias("key"))
     near = (

@@ -281,13 +281,54 @@ def test_benchmark_passages_found_whole_and_edited(spark):
     texts = ODD + [prose(900, 50) + ". " + items[2].upper().replace(" ", ", ") + " " + prose(901, 50), prose(902, 9) + " " + " ".join(edited), half + " " + prose(903, 80), "so: three  small words!", prose(904, 4000)]
     got = {(r.doc_id, r.item_id): r for r in find_benchmark_passages(frame(spark, texts), table).collect()}
     first = len(ODD)
-    assert set(got) == {(first, 2), (first + 1, 3)} | ({(first + 3, 8)} if (first + 3, 8) in got else set())
+    assert set(got) == {(first, 2), (first + 1, 3), (first + 3, 8)}
     assert (got[first, 2].start_word, got[first, 2].n_words, got[first, 2].similarity) == (50, 32, 1.0)
     assert got[first + 1, 3].similarity == pytest.approx(28 / 30)
     assert find_benchmark_passages(frame(spark, []), table).count() == 0
     assert find_benchmark_passages(frame(spark, texts), table.where("false")).count() == 0
 
 
+def test_benchmark_passages_equal_a_search_of_all_windows(spark):
+    draw = random.Random(31)
+    items = [" ".join(draw.choices("abcdefghij", k=n)) for n in (1, 2, 3, 4, 4, 5, 8, 12, 25, 40, 40)] + ["", None]
+    texts, ids = list(ODD), [None] * 3 + [7] * 2
+    for _ in range(120):
+        words = draw.choices("klmnopqrstuvw", k=draw.randrange(40))
+        passage = draw.choice(items[1:-2]).split()
+        if len(passage) > 20 and draw.random() < 0.5:
+            passage[draw.choice([0, 1, -2, -1])] = "changed"
+        at = draw.randrange(len(words) + 1)
+        texts.append(" ".join(words[:at] + passage + words[at:]))
+    ids += range(100, 100 + len(texts) - len(ids))
+
+    def shingles(words: list[str]) -> Counter:
+        return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
+
+    want = {}
+    for doc_id, text in zip(ids, texts):
+        words = [w for w in re.split(r"[\W_]+", (text or "").lower()) if w]
+        for item_id, item in enumerate(items):
+            item = (item or "").split()
+            for at in range(len(words) - len(item) + 1) if item else []:
+                a, b = shingles(item), shingles(words[at:at + len(item)])
+                similarity = (a & b).total() / (a | b).total()
+                if similarity >= 0.8:
+                    want.setdefault((doc_id, item_id), {})[at] = similarity
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r for r in find_benchmark_passages(frame(spark, texts, ids), table).collect()}
+    assert len(want) > 120 and set(got) == set(want)
+    for pair, passages in want.items():
+        assert got[pair].similarity == passages[got[pair].start_word] == max(passages.values())
+
+
+def test_borderline_passages_are_found(spark):
+    items = [prose(2000 + i, 49) for i in range(400)]  # 45 shingles; changing the last five words leaves 40 of 50
+    texts = [" ".join([*item.split()[:-5], *prose(9000 + i, 5).split()]) for i, item in enumerate(items)]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_benchmark_passages(frame(spark, texts), table).where("doc_id = item_id").count()
+    assert found >= 0.98 * len(items)
+
+
 def test_fingerprint_blocks_meet_within_the_radius(spark):
     draw = random.Random(11)
     rows = []
