@@ -102,11 +102,12 @@ def align_words(prepared: DataFrame, vocab: DataFrame, model: DataFrame, rounds:
 
     pairs = prepared.where("split = 'train'").select("line_no", "src_ids", F.slice("tgt_ids", 1, F.size("tgt_ids") - 1).alias("tgt_ids"))
     pairs = materialized(pairs.where((F.size("src_ids") > 0) & (F.size("tgt_ids") > 0)), "alignment_pairs")
-    links = pairs.select("line_no", "tgt_ids", F.explode(F.array_distinct("src_ids")).alias("s")).select("line_no", "s", F.explode(F.array_distinct("tgt_ids")).alias("t"))
+    # short files of packed ids become very many rows, which Spark does not foresee: never send them whole to every task
+    links = pairs.select("line_no", "tgt_ids", F.explode(F.array_distinct("src_ids")).alias("s")).select("line_no", "s", F.explode(F.array_distinct("tgt_ids")).alias("t")).hint("merge")
     known = model.join(ids("en", "source", "s"), "source").join(ids("ja", "target", "t"), "target").select("s", "t", F.col("probability").alias("p"))
     moves = None
     for round_ in range(rounds + 1):
-        ready = pairs.join(links.join(known, ["s", "t"]).groupBy("line_no").agg(F.collect_list(F.struct("s", "t", "p")).alias("links")), "line_no")
+        ready = pairs.hint("merge").join(links.join(known, ["s", "t"]).groupBy("line_no").agg(F.collect_list(F.struct("s", "t", "p")).alias("links")), "line_no")
         if round_ == rounds:
             break
         expected = materialized(ready.mapInArrow(_expect(moves), EXPECTED).groupBy("s", "t").agg(F.sum("credit").alias("credit")), "alignment_credit")
@@ -115,5 +116,5 @@ def align_words(prepared: DataFrame, vocab: DataFrame, model: DataFrame, rounds:
         totals = F.broadcast(credit.groupBy("s").agg(F.sum("credit").alias("total")))  # a row per entry of a capped vocabulary
         known = credit.join(totals, "s").select("s", "t", (F.col("credit") / F.col("total")).alias("p"))
     places = ready.mapInArrow(_choose(moves), PLACES)
-    words = places.join(pairs, "line_no").select(places.columns + [F.get("src_ids", "src_pos").alias("s"), F.get("tgt_ids", "tgt_pos").alias("t")])
+    words = places.join(pairs.hint("merge"), "line_no").select(places.columns + [F.get("src_ids", "src_pos").alias("s"), F.get("tgt_ids", "tgt_pos").alias("t")])
     return words.join(ids("en", "source", "s"), "s").join(ids("ja", "target", "t"), "t").select(*places.columns, "source", "target")
