@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
+from corpuskit import jobs
 from corpuskit.plans import word_alignment, word_translation
 
 
@@ -29,3 +32,10 @@ def test_links_between_tokens_are_not_broadcast(spark, small_broadcasts):
     sums = model.groupBy("source").agg(F.sum("probability").alias("p"))
     assert sums.count() == 60 and sums.where("abs(p - 1) > 1e-9").count() == 0
     assert word_alignment.align_words(pairs, vocab, model, rounds=1).count() == 25 * 2_500
+
+
+def test_labelled_sentences_are_not_broadcast(spark, small_broadcasts):
+    root = tempfile.mkdtemp(prefix="lines-")
+    lines = spark.range(0, 600_000, 1, 1).select(F.col("id").alias("line_id"), F.lit("sentences.pos").alias("file"), F.col("id").alias("line_no"), F.lit("made-up words " * 8).alias("text"))
+    lines.write.parquet(f"{root}/polarity_lines.parquet")
+    assert jobs._polarity_split(spark, root).where("text IS NOT NULL").groupBy("text").count().first()["count"] == 600_000
