@@ -14,3 +14,8 @@ def test_terms_are_counted_within_their_review(spark):
     assert "keys=[review_id" not in bow._jdf.queryExecution().executedPlan().toString()
     assert sorted(tuple(r) for r in bow.where("review_id = 1").collect()) == [(1, "aa", 3), (1, "b_b", 2), (1, "éé", 1)]
     assert bow.count() == 3 * 40
+
+
+def test_more_rows_are_weighed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reviews, "TASK_ROWS", 4)
+    assert reviews.tfidf(_corpus(spark)).rdd.getNumPartitions() == 30
