@@ -3,7 +3,7 @@ and the n-gram preparation of labelled reviews.
 
 Sentences are cleaned, split into words and n-grams, padded, split into seeded hold-out sets and
 cut into shuffled epochs. Reviews become fixed-length sequences of n-gram ids whose vocabularies
-are fitted on training reviews only; n-gram sets are capped, so their joins are broadcast.
+are fitted on training reviews only; n-gram sets are capped, so every task can hold them.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from corpuskit.functions.text import clean_sentence, ngrams, space_tokens, strip_unicode, word_runs
 from corpuskit.operators.encode import regroup_ordered
+from corpuskit.operators.grams import encode_grams, gram_counts
 from corpuskit.operators.ordering import ordered_index, seeded_hash
 from corpuskit.operators.vocab import top_k
 from corpuskit.session import checkpointed
@@ -142,15 +143,10 @@ def vocab_first_seen(lines: DataFrame) -> DataFrame:
 
 # --- reviews as n-gram id sequences -------------------------------------------------------------
 
-def review_grams(corpus: DataFrame, orders: Sequence[int]) -> DataFrame:
-    """Per review and order, every gram of the cleaned text (``review_id, split, target, n, pos, gram``)."""
-    return gram_rows(corpus, "review_id", space_tokens(clean_sentence("text")), orders, extra=["split", "target"])
-
-
 def ngram_vocab(corpus: DataFrame, sizes: Sequence[int] = GRAM_SIZES) -> DataFrame:
     """Per order, the most frequent grams of the cleaned train reviews (``n, gram, count, rank``)."""
-    train = corpus.filter(F.col("split") == "train").withColumn("target", F.lit(0))
-    return frequent_grams(review_grams(train, range(1, len(sizes) + 1)), sizes)
+    train = corpus.filter(F.col("split") == "train").select("review_id", clean_sentence("text").alias("clean"))
+    return _top_per_order(gram_counts(train, [size - 1 for size in sizes]), sizes).select("n", "gram", "count", "rank")
 
 
 def labelled_reviews(corpus: DataFrame) -> DataFrame:
@@ -159,98 +155,49 @@ def labelled_reviews(corpus: DataFrame) -> DataFrame:
         .withColumn("target", F.when(F.col("label") == "pos", 1).otherwise(0))
 
 
-def labelled_review_words(corpus: DataFrame) -> DataFrame:
-    """Cleaned words of the labelled reviews (``review_id, split, target, words``).
+def cleaned_reviews(corpus: DataFrame) -> DataFrame:
+    """Cleaned texts of the labelled reviews (``review_id, split, label, clean``).
 
-    Cleaning is a chain of regular expressions over every review and preparation reads the grams
-    three times (counts, first appearances, encoding), so callers persist these rows once: one row
-    per review, much smaller than the gram rows, which are recomputed from them cheaply.
+    Cleaning is a chain of regular expressions over every review and preparation reads its result
+    twice or more (counts, then every encoding), so callers persist these rows once.
     """
-    rows = labelled_reviews(corpus)
-    return rows.select("review_id", "split", "target", space_tokens(clean_sentence("text")).alias("words"))
+    return labelled_reviews(corpus).select("review_id", "split", F.col("target").cast("int").alias("label"), clean_sentence("text").alias("clean"))
 
 
-def grams_of_words(words: DataFrame, max_n: int = 3) -> DataFrame:
-    """Gram rows of orders 1..max_n from ``labelled_review_words`` rows."""
-    t = words.select("review_id", "split", "target", F.col("words").alias("_w"),
-                     F.explode(F.array(*[F.lit(n) for n in range(1, max_n + 1)])).alias("n"))
-    return t.select("review_id", "split", "target", "n", F.size("_w").alias("_nw"),
-                    F.posexplode(ngrams(F.col("_w"), F.col("n"), " ")).alias("pos", "gram"))
-
+def first_appearances(cleaned: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Per order, the frequent grams of the train reviews with their first ``review_id, seq_pos``
+    (``n, gram, review_id, seq_pos``); at most ``sum(sizes)`` rows.
 
-def sequenced_grams(words: DataFrame, max_n: int) -> DataFrame:
-    """Gram rows with ``seq_pos``, the place in the review's sequence (all grams of order 1, then of
-    order 2, ...). A gram's place depends only on lower orders, so it is the same for every
-    ``max_n``; offsets come from the review's own word count and need no shuffle."""
-    grams = grams_of_words(words, max_n)
-    start = sum((F.greatest(F.col("_nw") - F.lit(k - 1), F.lit(0)) * (F.col("n") > k).cast("int")
-                 for k in range(1, max_n + 1)), F.lit(0))
-    return grams.withColumn("seq_pos", start + F.col("pos")).drop("_nw")
-
-
-def capped_sequenced_grams(words: DataFrame, max_n: int, max_len: int) -> DataFrame:
-    """The gram rows of ``sequenced_grams`` whose ``seq_pos`` is below ``max_len``, generated
-    directly: order n starts after all grams of lower orders, so only the first
-    ``max_len - offset`` grams of each order are formed. A long review costs ``max_len`` rows here,
-    not one row per gram of every order."""
-    nw = F.size("words")
-    orders = []
-    for n in range(1, max_n + 1):
-        offset = sum((F.greatest(nw - F.lit(k - 1), F.lit(0)) for k in range(1, n)), F.lit(0))
-        take = F.greatest(F.lit(max_len) - offset, F.lit(0))
-        head = F.slice("words", 1, take + F.lit(n - 1))
-        orders.append(F.struct(F.lit(n).alias("n"), offset.alias("offset"), ngrams(head, n, " ").alias("grams")))
-    t = words.select("review_id", "split", "target", F.explode(F.array(*orders)).alias("o"))
-    g = t.select("review_id", "split", "target", F.col("o.n").alias("n"), F.col("o.offset").alias("_off"),
-                 F.posexplode("o.grams").alias("pos", "gram"))
-    return g.select("review_id", "split", "target", "n", "pos", "gram",
-                    (F.col("_off") + F.col("pos")).alias("seq_pos"))
-
-
-def first_appearances(seq: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Per order, the frequent grams of the train reviews with their first ``(review_id, seq_pos)``
-    (``n, gram, _f``); at most ``sum(sizes)`` rows.
-
-    One partial aggregate gives each gram's count and first place together, so the grams are read
-    once; the per-order top-k then keeps ``size - 1`` grams of each order (ties by gram).
+    A gram's place depends only on lower orders, so it is the same whatever the longest order is.
     """
-    train = seq.filter(F.col("split") == "train")
-    stats = train.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("count"),
-                                           F.min(F.struct("review_id", "seq_pos")).alias("_f"))
-    return _top_per_order(stats, sizes).select("n", "gram", "_f")
+    counts = gram_counts(cleaned.filter(F.col("split") == "train"), [size - 1 for size in sizes])
+    return _top_per_order(counts, sizes).select("n", "gram", "review_id", "seq_pos")
 
 
 def prepare_reviews(corpus: DataFrame, max_n: int = 3, sizes: Sequence[int] = GRAM_SIZES,
                     max_len: int = MAX_SEQUENCE, vocab_path: str | None = None,
-                    words: DataFrame | None = None, firsts: DataFrame | None = None) -> DataFrame:
+                    cleaned: DataFrame | None = None, firsts: DataFrame | None = None) -> DataFrame:
     """Labelled reviews as ``max_len`` n-gram ids (``review_id, split, label, ids``).
 
     Grams outside their order's frequent set (fitted on train reviews) are ``oov``; the sequence is
     the unigrams, then bigrams, then trigrams, cut to ``max_len``. Kept grams get ids 1, 2, ... in
     order of first appearance over the train reviews (by review_id, then sequence position); 0 is
-    ``oov`` and padding. The gram vocabularies are bounded by ``sum(sizes)`` rows. ``words`` may hold
-    the (persisted) rows of ``labelled_review_words`` and ``firsts`` those of ``first_appearances``
+    ``oov`` and padding. The gram vocabularies are bounded by ``sum(sizes)`` rows. ``cleaned`` may hold
+    the (persisted) rows of ``cleaned_reviews`` and ``firsts`` those of ``first_appearances``
     for ``max_n`` orders or more, so several variants can share them.
     """
-    if words is None:
-        words = labelled_review_words(corpus)
+    if cleaned is None:
+        cleaned = cleaned_reviews(corpus)
     if firsts is None:
-        firsts = first_appearances(sequenced_grams(words, max_n), sizes[:max_n])
+        firsts = first_appearances(cleaned, sizes[:max_n])
     first = firsts.filter(F.col("n") <= max_n)
-    ids = top_k(first, [], [F.col("_f.review_id"), F.col("_f.seq_pos"), F.col("n"), F.col("gram")],
+    ids = top_k(first, [], [F.col("review_id"), F.col("seq_pos"), F.col("n"), F.col("gram")],
                 sum(sizes[:max_n]), name="id")
     ids = ids.select("n", "gram", "id")
     if vocab_path:
         ids.write.mode("overwrite").partitionBy("n").parquet(vocab_path)
         ids = corpus.sparkSession.read.parquet(vocab_path).select(F.col("n").cast("int"), "gram", F.col("id").cast("int"))
-    capped = capped_sequenced_grams(words, max_n, max_len)
-    j = capped.join(F.broadcast(ids), ["n", "gram"], "left").withColumn("_id", F.coalesce("id", F.lit(0)))
-    enc = regroup_ordered(j, ["review_id"], "seq_pos", "_id", "_ids")
-    base = words.select("review_id", "split", F.col("target").cast("int").alias("label"))
-    out = base.join(enc, "review_id", "left")
-    ids_col = F.coalesce("_ids", F.array().cast("array<int>"))
-    padded = F.concat(ids_col, F.array_repeat(F.lit(0), F.lit(max_len) - F.size(ids_col)))
-    return out.select("review_id", "split", "label", padded.cast("array<int>").alias("ids"))
+    return encode_grams(cleaned, ids, max_n, max_len)
 
 
 def materialize_variants(corpus: DataFrame, root: str, variants=(1, 2, 3), **kwargs) -> DataFrame:
@@ -262,26 +209,26 @@ def materialize_variants(corpus: DataFrame, root: str, variants=(1, 2, 3), **kwa
     spark = corpus.sparkSession
     paths = {m: f"{root.rstrip('/')}/max_n={m}" for m in variants}
     todo = [m for m in variants if not fs.is_complete(spark, paths[m])]
-    # every variant still to build starts from the same cleaned words, and shares the frequent grams
+    # every variant still to build starts from the same cleaned texts, and shares the frequent grams
     # and their first appearances (a bounded table, stored once in the shared checkpoint folder)
-    words = firsts = None
+    cleaned = firsts = None
     if todo:
-        words = labelled_review_words(corpus).persist(StorageLevel.MEMORY_AND_DISK)
+        cleaned = cleaned_reviews(corpus).persist(StorageLevel.MEMORY_AND_DISK)
         sizes = kwargs.get("sizes", GRAM_SIZES)
-        firsts = checkpointed(first_appearances(sequenced_grams(words, max(todo)), sizes[:max(todo)]))
+        firsts = checkpointed(first_appearances(cleaned, sizes[:max(todo)]))
     frames = []
     for max_n in variants:
         path = paths[max_n]
         if max_n in todo:
-            prepared = prepare_reviews(corpus, max_n=max_n, words=words, firsts=firsts, **kwargs)
+            prepared = prepare_reviews(corpus, max_n=max_n, cleaned=cleaned, firsts=firsts, **kwargs)
             prepared.write.mode("overwrite").partitionBy("split").parquet(path)
         stored = spark.read.parquet(path)
         frames.append(stored.groupBy("split").agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.sum(F.size(F.filter("ids", lambda i: i != 0))).cast("long").alias("n_nonzero"))
             .select(F.lit(max_n).cast("int").alias("max_n"), "split", "n_rows", "n_nonzero"))
-    if words is not None:
-        words.unpersist()
+    if cleaned is not None:
+        cleaned.unpersist()
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
