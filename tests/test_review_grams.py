@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from corpuskit.operators import grams
+from corpuskit.plans import sentences
 
 TEXTS = ["a b a b a", "", "c", "b a c a b", "a b", "d d d d d d d d", "c a"]
 
@@ -30,3 +31,14 @@ def test_a_task_keeps_only_grams_that_can_be_frequent(spark):
     got = grams.gram_counts(rows.coalesce(1), [2, 1]).coalesce(1).collect()
     assert {("often", 200), ("w000", 1), ("often w000", 1)} <= {(r.gram, r["count"]) for r in got}
     assert len(got) <= 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_preparing_reviews_makes_no_row_per_gram(spark):
+    corpus = spark.createDataFrame([(i, "train", "pos", text) for i, text in enumerate(TEXTS)], "review_id long, split string, label string, text string")
+    prepared = sentences.prepare_reviews(corpus, max_n=2, sizes=(4, 3), max_len=6)
+    plan = prepared._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "keys=[review_id" not in plan
+    # kept: d, a, b and "d d", "a b"; numbered as they appear
+    ids = {"a": 1, "b": 2, "a b": 3, "d": 4, "d d": 5}
+    expected = {i: ([ids.get(gram, 0) for _, gram in _grams(text, 2)] + [0] * 6)[:6] for i, text in enumerate(TEXTS)}
+    assert {r.review_id: r.ids for r in prepared.collect()} == expected
