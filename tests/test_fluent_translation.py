@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import product
 
 from corpuskit.functions.text import clean_sentence
+from corpuskit.plans import fluent_translation
 from corpuskit.plans.fluent_translation import translate_fluently
 
 
@@ -45,6 +46,26 @@ def test_no_other_translation_scores_higher(spark):
         assert (got[i].bleu is None) == (i != 2)
 
 
+def test_neighbours_are_kept_once_per_block(spark, monkeypatch):
+    sizes, materialized = {}, fluent_translation.materialized
+
+    def counted(df, name):
+        out = materialized(df, name)
+        sizes[name] = out.count()
+        return out
+
+    monkeypatch.setattr(fluent_translation, "materialized", counted)
+    monkeypatch.setattr(fluent_translation, "BLOCK_TOKENS", 200)
+    vocab = [(lang, i, token) for lang in ("en", "ja") for i, token in enumerate(["_PAD", "_GO", "_EOS", "_UNK", "a", "b"])]
+    out = translate_fluently(
+        spark.createDataFrame([(i, "train", "en", i, "a b a b") for i in range(100)], "line_id long, split string, lang string, line_no long, text string"),
+        spark.createDataFrame([("train", [4, 5, 2])], "split string, tgt_ids array<int>"),
+        spark.createDataFrame(vocab, "lang string, id int, token string"),
+        spark.createDataFrame([("a", "a", 1.0), ("b", "b", 1.0)], "source string, target string, probability double"))
+    assert [(r.hypothesis, r["count"]) for r in out.groupBy("hypothesis").count().collect()] == [("a b a b", 100)]
+    assert sizes["source_tokens"] <= 4 * 5  # blocks times different pairs of neighbours, and not 600 tokens
+
+
 def test_cleaning_with_backslashes(spark):
     frame = spark.createDataFrame([("So (what)? It's!",)], "text string")
     assert frame.select(clean_sentence("text", escape_punct=True)).first()[0] == r"so \( what \) \? it 's !"
