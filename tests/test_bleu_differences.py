@@ -6,8 +6,9 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 
-from corpuskit.plans.bleu_differences import compare_scores
+from corpuskit.plans.bleu_differences import _redraw, compare_scores
 
 SCHEMA = "run_id long, split string, line_no long, bleu double"
 
@@ -48,3 +49,13 @@ def test_many_values_in_several_blocks(spark):
     differences = scores[1] - scores[0]
     check(np.array([rng.choice(differences, 900).mean() for _ in range(20_000)]), row)
     assert compare_scores(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_redraws_of_a_pair_leave_a_task_as_one_row():
+    row = {"split": "dev", "run_a": 1, "run_b": 2, "blocks": 1, "block": 0, "weights": [{"block": 0, "n": 3}],
+           "values": [{"difference": 0.5, "n": 2}, {"difference": -0.25, "n": 1}]}
+    both = [row, row | {"split": "test", "blocks": 2, "weights": [{"block": 0, "n": 3}, {"block": 1, "n": 4}]}]
+    got = [r for batch in _redraw(1000, 1)(iter([pa.RecordBatch.from_pylist(both)])) for r in batch.to_pylist()]
+    assert [r["split"] for r in got] == ["dev", "test"]
+    assert got[0]["totals"] is None and -0.75 <= got[0]["low"] <= got[0]["high"] <= 1.5
+    assert len(np.frombuffer(got[1]["totals"])) == 1000 and got[1]["low"] is None
