@@ -145,8 +145,10 @@ def vocab_first_seen(lines: DataFrame) -> DataFrame:
 
 def ngram_vocab(corpus: DataFrame, sizes: Sequence[int] = GRAM_SIZES) -> DataFrame:
     """Per order, the most frequent grams of the cleaned train reviews (``n, gram, count, rank``)."""
-    train = corpus.filter(F.col("split") == "train").select("review_id", clean_sentence("text").alias("clean"))
-    return _top_per_order(gram_counts(train, [size - 1 for size in sizes]), sizes).select("n", "gram", "count", "rank")
+    train = corpus.filter(F.col("split") == "train").select("review_id", clean_sentence("text").alias("clean")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = gram_counts(train, [size - 1 for size in sizes])
+    train.unpersist()
+    return _top_per_order(counts, sizes).select("n", "gram", "count", "rank")
 
 
 def labelled_reviews(corpus: DataFrame) -> DataFrame:

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from corpuskit.operators import grams
 from corpuskit.plans import sentences
 
@@ -42,3 +47,24 @@ def test_preparing_reviews_makes_no_row_per_gram(spark):
     ids = {"a": 1, "b": 2, "a b": 3, "d": 4, "d d": 5}
     expected = {i: ([ids.get(gram, 0) for _, gram in _grams(text, 2)] + [0] * 6)[:6] for i, text in enumerate(TEXTS)}
     assert {r.review_id: r.ids for r in prepared.collect()} == expected
+
+
+def test_rare_grams_are_not_counted_on_their_own(spark):
+    texts = pa.array([f"often seen w{i} x{i}" for i in range(2000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), texts], ["review_id", "clean"])
+    totals = [np.frombuffer(t, np.int64) for b in grams._fill(2, 1 << 18)(iter([batch])) for t in b.column("totals").to_pylist()]
+    assert [int(t.sum()) for t in totals] == [8000, 6000]
+    rows = [r for b in grams._count([t >= 1000 for t in totals])(iter([batch])) for r in b.to_pylist()]
+    assert {("often", 2000), ("seen", 2000), ("often seen", 2000)} <= {(r["gram"], r["count"]) for r in rows} and len(rows) < 50
+
+
+@pytest.mark.parametrize("buckets", [1, 20, 1 << 18])
+def test_most_frequent_grams_whatever_the_buckets(spark, buckets):
+    draw = random.Random(buckets)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.7)) % 300}" for _ in range(draw.randrange(30))) for _ in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "review_id long, clean string").repartition(3)
+    counts = Counter(gram for text in texts for gram in _grams(text, 3))
+    got = grams.gram_counts(rows, [20, 15, 10], buckets).collect()
+    for n, k in enumerate([20, 15, 10], 1):
+        best = sorted((-count, gram) for (size, gram), count in counts.items() if size == n)[:k]
+        assert sorted((-r["count"], r.gram) for r in got if r.n == n)[:k] == best
