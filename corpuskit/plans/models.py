@@ -16,15 +16,20 @@ from __future__ import annotations
 import math
 import random
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuskit.functions.text import ngrams
+from corpuskit.operators.grams import hashed_grams, slices
 from corpuskit.operators.ordering import ordered_index, seeded_hash
-from corpuskit.session import materialized, work_path
+from corpuskit.session import materialized
 from corpuskit.sources import fs
 
 TOKEN_PATTERN = r"[a-z0-9']+|[(),!?]"
@@ -44,11 +49,14 @@ class TextClassifier:
     max_n: int
 
 
+def _term_words(text_col: str) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(TOKEN_PATTERN), F.lit(0))
+
+
 def text_terms(df: DataFrame, keep: list[str], text_col: str, max_n: int) -> DataFrame:
     """``keep`` columns and ``term``: every word of the text and its word n-grams up to ``max_n``,
     repeats included. A text without words keeps one row with a null term."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(TOKEN_PATTERN), F.lit(0))
-    split = df.select(*keep, words.alias("_words"))
+    split = df.select(*keep, _term_words(text_col).alias("_words"))
     grams = F.concat("_words", *[ngrams(F.col("_words"), n) for n in range(2, max_n + 1)])
     return split.select(*keep, F.explode_outer(grams).alias("term"))
 
@@ -78,19 +86,21 @@ def fit_text_classifier(train: DataFrame, folder: str, text_col: str = "text", l
     counts = terms.groupBy("term").agg(F.count_if(F.col("label") == 1).alias("n_pos"),
                                        F.count_if(F.col("label") == 0).alias("n_neg"))
     counts.withColumn("feature", _feature("term")).write.parquet(f"{folder}/vocabulary")
-    features = spark.read.parquet(f"{folder}/vocabulary").groupBy("feature").agg(
-        F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
+    weights, bias = _weigh(spark.read.parquet(f"{folder}/vocabulary"), rows, shrinkage)
+    settings = spark.createDataFrame([(-1, bias, max_n)], "feature int, weight long, max_n int")
+    weights.withColumn("max_n", F.lit(max_n)).unionByName(settings).write.parquet(f"{folder}/weights")
+    return load_text_classifier(spark, folder)
 
+
+def _weigh(counts: DataFrame, rows: DataFrame, shrinkage: float = 2.0) -> tuple[DataFrame, int]:
+    """The weights (feature, weight) by ``counts`` (feature, n_pos, n_neg) of the terms in ``rows``, and the weight of every text."""
+    features = counts.groupBy("feature").agg(F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
     totals = features.agg(F.sum("n_pos"), F.sum("n_neg")).first()
     pos, neg = (t or 0 for t in totals)
     texts = rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     bias = round(UNIT * math.log((texts[0] + 0.5) / (texts[1] + 0.5)))
-
     weight = _weight(F.col("n_pos"), F.col("n_neg"), F.lit(pos), F.lit(neg), shrinkage)
-    weights = features.select("feature", weight.alias("weight")).where("weight <> 0")
-    settings = spark.createDataFrame([(-1, bias, max_n)], "feature int, weight long, max_n int")
-    weights.withColumn("max_n", F.lit(max_n)).unionByName(settings).write.parquet(f"{folder}/weights")
-    return load_text_classifier(spark, folder)
+    return features.select("feature", weight.alias("weight")).where("weight <> 0"), bias
 
 
 def load_text_classifier(spark: SparkSession, folder: str) -> TextClassifier:
@@ -163,6 +173,62 @@ def text_accuracy(model: TextClassifier, df: DataFrame, key: str, label_col: str
     return tuple(score_text(model, df, [key, label_col]).agg(F.count(F.lit(1)), F.avg(hit)).first())
 
 
+def _hashed(df: DataFrame, run, schema: str) -> DataFrame:
+    """``run`` over batches of labels and cleaned texts, in which spaces separate the words."""
+    return df.select("label", F.array_join(_term_words("text"), " ").alias("clean")).mapInArrow(run, schema)
+
+
+def feature_counts(rows: DataFrame, max_n: int) -> DataFrame:
+    """``feature, size, n_pos, n_neg``: how often the texts of each class (text, label) hold terms of each feature and
+    number of words. Features are bounded in number, so a task adds them up in place."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((max_n, 2, FEATURES), np.int64)
+        for batch in slices(batches):
+            label = batch.column("label").fill_null(-1).to_numpy()
+            for size, (text, hashes) in enumerate(hashed_grams(batch.column("clean"), max_n)):
+                for value in (0, 1):
+                    some = hashes[label[text] == value] % np.uint64(FEATURES)
+                    counts[size, value] += np.bincount(some.astype(np.int64), minlength=FEATURES)
+        for size, (neg, pos) in enumerate(counts, 1):
+            used = np.flatnonzero(neg + pos).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.full(len(used), size, np.int32)), pa.array(pos[used]), pa.array(neg[used])],
+                                             ["feature", "size", "n_pos", "n_neg"])
+
+    counts = _hashed(rows, run, "feature int, size int, n_pos long, n_neg long")
+    return counts.groupBy("feature", "size").agg(F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
+
+
+def order_accuracies(fitted: dict[int, tuple[DataFrame, int]], df: DataFrame) -> tuple[int, list[float | None]]:
+    """Rows of ``df`` (text, label), and the share of them that each model predicts correctly (null without rows).
+
+    ``fitted`` holds the weights (feature, weight) and the weight of every text by the longest n-gram. The terms of a text are
+    hashed once for all models, and every task holds all weights, which are bounded in number.
+    """
+    tables = np.zeros((len(fitted), FEATURES), np.int64)
+    for table, (weights, _) in zip(tables, fitted.values()):
+        held = weights.toArrow()
+        table[held["feature"].to_numpy()] = held["weight"].to_numpy()
+    shared = df.sparkSession.sparkContext.broadcast(tables)
+    orders, biases = list(fitted), [bias for _, bias in fitted.values()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            totals = np.repeat(np.array(biases, np.int64)[:, None], batch.num_rows, axis=1)
+            for size, (text, hashes) in enumerate(hashed_grams(batch.column("clean"), max(orders)), 1):
+                features = (hashes % np.uint64(FEATURES)).astype(np.int64)
+                for total, order, table in zip(totals, orders, shared.value):
+                    if size <= order:
+                        np.add.at(total, text, table[features])
+            # a total above zero is a probability above one half
+            label = batch.column("label")
+            yield pa.RecordBatch.from_arrays([pc.equal(pa.array((t > 0).astype(np.int32)), label) for t in totals], [f"right_{n}" for n in orders])
+
+    right = _hashed(df, run, ", ".join(f"right_{n} boolean" for n in orders))
+    n, *shares = right.agg(F.count(F.lit(1)), *[F.avg(F.col(f"right_{n}").cast("double")) for n in orders]).first()
+    return n, shares
+
+
 class ModelStore:
     """Saved text classifiers, one folder ``<root>/<time in ms>`` each."""
 
@@ -195,10 +261,11 @@ def select_ngram_order(train: DataFrame, test: DataFrame, key: str, store: Model
     n_held = -(-ranked.count() // 10)
     held = materialized(train.join(ranked.where(F.col("_place") < n_held), key, "left_semi"), "held_back")
     rest = materialized(train.join(held.select(key), key, "left_anti"), "fitted")
-    rows = []
-    for n in orders:
-        model = fit_text_classifier(rest, work_path(spark, "ngram_order_model"), max_n=n)
-        rows.append((n, *text_accuracy(model, held, key), *text_accuracy(model, test, key)))
+    # the terms of a shorter order are among those of the longest, so all models share one count
+    counts = materialized(feature_counts(rest, max(orders)), "feature_counts")
+    fitted = {n: _weigh(counts.where(F.col("size") <= n), rest) for n in orders}
+    (n_val, val), (n_test, tested) = order_accuracies(fitted, held), order_accuracies(fitted, test)
+    rows = [(n, n_val, v, n_test, t) for n, v, t in zip(orders, val, tested)]
     best = max(rows, key=lambda r: (r[2] if r[2] is not None else -1.0, -r[0]))[0]
     fit_text_classifier(rest, store.new_folder(), max_n=best)
     return spark.createDataFrame([(*r, r[0] == best) for r in rows], "max_n int, n_val long, val_accuracy double, "
