@@ -4,13 +4,15 @@ A text's UTF-8 bytes are cut before every space. Each piece starts as one id per
 neighbouring ids into longer ones, so no text is ever unknown and its ids spell it exactly.
 
 Learning picks the most frequent pair, joins it everywhere, and starts again. Spark counts the pairs of
-all distinct pieces, and one count serves many merges: the pairs are taken from the most frequent down, up
-to the first that touches an earlier one somewhere. Until then a merge takes nothing from the pairs that
-follow it, and a pair that it creates is no more frequent than one that is still to come.
+all distinct pieces, and one count serves many merges. The most frequent pairs are followed exactly: only where
+they stand next to each other does joining one change another, so Spark also counts these stretches, and the merges
+are found on them. A pair that is not followed never becomes more frequent, nor does one that a merge makes of it.
+So the merges hold until none of the followed pairs comes before all others.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +24,9 @@ from corpuskit.session import materialized
 
 #: Ids 0 to 3 are reserved, a byte b is 4 + b, and merges count on from here.
 FIRST_BYTE, FIRST_MERGE = 4, 260
-#: Pairs looked at after each count, and counts after which the joined pieces are stored.
-CANDIDATES, STORE_EVERY = 1000, 8
+#: Most pairs followed after each count, and most ids in the distinct stretches of them, over all languages.
+#: Fewer pairs are followed where the stretches would exceed this.
+MAX_FOLLOWED, MAX_STRETCHED = 2000, 200_000
 
 PACKED = "lang string, ids binary, counts binary"
 
@@ -70,59 +73,135 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("lang", pa.string()), ("ids", pa.binary()), ("counts", pa.binary())]))
 
 
-def _joined(batches: Iterator[pa.RecordBatch], steps: dict) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """The packed pieces after the merges in ``steps``: per language, (sorted keys, new ids) per count."""
+def _merged(ids: np.ndarray, known: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Pieces, each ended by -1, after merges: of the pairs in a piece, the one learned first is joined, again and again."""
+    none = np.iinfo(np.int64).max
+    while len(ids):
+        found = np.append(_look_up(_keys(ids), known, new), none)
+        ends = np.flatnonzero(ids < 0)
+        sizes = np.diff(ends, prepend=-1)
+        first = np.minimum.reduceat(found, ends - sizes + 1)
+        live = first < none
+        if not live.any():
+            break
+        if 2 * live.sum() < len(live):  # go on with the unfinished pieces alone
+            open_ids = np.repeat(live, sizes)
+            rest = _merged(ids[open_ids], known, new)
+            sizes[live] = np.diff(np.flatnonzero(rest < 0), prepend=-1)
+            out, places = np.empty(sizes.sum(), np.int64), np.repeat(live, sizes)
+            out[places], out[~places] = rest, ids[~open_ids]
+            return out
+        hits = np.flatnonzero((found == np.repeat(first, sizes)) & (found < none))
+        ids, _ = _join_pairs(ids, hits, found[hits])
+    return ids
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     for batch in batches:
         for row in batch.to_pylist():
-            ids, counts = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["counts"], np.int64)
-            for known, new in steps.get(row["lang"], []):
-                found = _look_up(_keys(ids), known, new)
-                hits = np.flatnonzero(found < np.iinfo(np.int64).max)
-                ids, stay = _join_pairs(ids, hits, found[hits])
-                counts = counts[stay]
-            yield row["lang"], ids, counts
+            yield row["lang"], np.frombuffer(row["ids"], np.int64), np.frombuffer(row["counts"], np.int64)
+
 
+def _repack(merges: dict[str, tuple[np.ndarray, np.ndarray]]):
+    """The packed pieces after each language's merges (sorted keys, new ids)."""
 
-def _repack(steps: dict):
     def run(batches):
-        for lang, ids, counts in _joined(batches, steps):
+        for lang, ids, counts in _unpacked(batches):
+            if lang in merges:
+                each = counts[ids < 0]
+                ids = _merged(ids, *merges[lang])
+                counts = np.repeat(each, np.diff(np.flatnonzero(ids < 0), prepend=-1))
             yield pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), pa.array([ids.tobytes()], pa.binary()), pa.array([counts.tobytes()], pa.binary())], ["lang", "ids", "counts"])
 
     return run
 
 
-def _count_pairs(steps: dict):
-    def run(batches):
-        for lang, ids, counts in _joined(batches, steps):
-            keys = _keys(ids)
-            pairs, at = np.unique(keys, return_inverse=True)
-            n = np.zeros(len(pairs), np.int64)
-            np.add.at(n, at, counts[:-1])
-            real = pairs >= 0
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * int(real.sum()), pa.string()), pa.array(pairs[real]), pa.array(n[real])], ["lang", "pair", "n"])
-
-    return run
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, ids, counts in _unpacked(batches):
+        keys = _keys(ids)
+        pairs, at = np.unique(keys, return_inverse=True)
+        n = np.zeros(len(pairs), np.int64)
+        np.add.at(n, at, counts[:-1])
+        real = pairs >= 0
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * int(real.sum()), pa.string()), pa.array(pairs[real]), pa.array(n[real])], ["lang", "pair", "n"])
 
 
-def _first_touch(steps: dict, candidates: dict[str, np.ndarray]):
-    """The rank of the first candidate that shares an id somewhere with one before it, or with itself."""
+def _stretches(followed: dict[str, np.ndarray]):
+    """The longest stretches of at least three ids in which all neighbours are ``followed`` pairs."""
 
     def run(batches):
-        for lang, ids, _ in _joined(batches, steps):
-            pairs = candidates.get(lang, np.empty(0, np.int64))
-            order = np.argsort(pairs)
-            ranks = _look_up(_keys(ids), pairs[order], order)
-            later = np.maximum(ranks[:-1], ranks[1:])
-            yield pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), pa.array([min(later, default=len(pairs))], pa.int64())], ["lang", "rank"])
+        for lang, ids, counts in _unpacked(batches):
+            pairs = np.sort(followed.get(lang, np.empty(0, np.int64)))
+            linked = np.concatenate([[False], _look_up(_keys(ids), pairs, pairs) < np.iinfo(np.int64).max, [False]])
+            first, last = np.flatnonzero(linked[1:] & ~linked[:-1]), np.flatnonzero(linked[:-1] & ~linked[1:])
+            first, sizes = first[last - first > 1], (last - first + 1)[last - first > 1]
+            ends = np.cumsum(sizes)
+            data = ids[np.arange(sizes.sum()) + np.repeat(first - ends + sizes, sizes)].astype(np.int32)
+            offsets = np.concatenate([[0], 4 * ends]).astype(np.int32)
+            runs = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(first), pa.string()), runs, pa.array(counts[first])], ["lang", "ids", "n"])
 
     return run
 
 
+def _next_merges(pairs: np.ndarray, totals: np.ndarray, last: tuple, stretches: list[tuple[bytes, int]], new: int, room: int) -> list[int]:
+    """The next merges, at most ``room``, as far as the followed ``pairs`` tell; the first gets the id ``new``.
+
+    ``totals`` says how often each of the ``pairs`` occurs, and ``stretches`` are what ``_stretches`` finds, with their
+    counts. No other pair comes before ``last``, a negative count and a pair.
+    """
+    count = dict(zip(pairs.tolist(), totals.tolist()))
+    best = [(-n, pair) for pair, n in count.items()]
+    ids = np.concatenate([np.empty(0, np.int64), *[x for s, _ in stretches for x in (np.frombuffer(s, np.int32), [-1])]]).astype(np.int64)
+    weights = np.repeat(np.array([n for _, n in stretches], np.int64), [len(s) // 4 + 1 for s, _ in stretches])
+    merges: list[int] = []
+    while best and len(merges) < room:
+        n, pair = heapq.heappop(best)
+        if count.get(pair) != -n:
+            continue  # it has changed since
+        if (n, pair) > last:
+            break
+        merges.append(pair)
+        hits = np.flatnonzero((ids[:-1] == pair >> 31) & (ids[1:] == pair & ((1 << 31) - 1)))
+        if len(hits):
+            joined, stay = _join_pairs(ids, hits, np.full(len(hits), new))
+            taken, made = hits[~stay[hits + 1]], np.flatnonzero(joined == new)
+            changed = set()
+            for sign, line, weight, near in ((-1, ids, weights, (taken - 1, taken, taken + 1)), (1, joined, weights[stay], (made - 1, made))):
+                at = np.unique(np.concatenate(near))
+                at = at[(at >= 0) & (at < len(line) - 1)]
+                at = at[(line[at] >= 0) & (line[at + 1] >= 0)]
+                for key, k in zip((line[at] << 31 | line[at + 1]).tolist(), weight[at].tolist()):
+                    count[key] = count.get(key, 0) + sign * k
+                    changed.add(key)
+            for key in changed - {pair}:
+                if count[key] > 1:
+                    heapq.heappush(best, (-count[key], key))
+            ids, weights = joined, weights[stay]
+        del count[pair]
+        new += 1
+    return merges
+
+
 def pieces(text: str) -> F.Column:
     """A text cut before every space; an empty or null one has no pieces."""
     return F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "(?= )"), lambda p: p != "")
 
 
+def _collect_stretches(words: DataFrame, followed: dict[str, np.ndarray]) -> dict[str, list[tuple[bytes, int]]] | None:
+    """Per language the distinct stretches of ``followed`` pairs with their counts; None if they are too long in all.
+
+    A single pair touches only itself, so its stretches differ in nothing but length and are always taken.
+    """
+    found = words.mapInArrow(_stretches(followed), "lang string, ids binary, n long").groupBy("lang", "ids").agg(F.sum("n").alias("n"))
+    out: dict[str, list] = {}
+    size, one = 0, max(map(len, followed.values())) == 1
+    for r in found.select("lang", "ids", "n").limit(MAX_STRETCHED // 3 + 1).collect():
+        size += len(r.ids) // 4
+        out.setdefault(r.lang, []).append((bytes(r.ids), r.n))
+    return out if one or size <= MAX_STRETCHED else None
+
+
 def learn_merges(lines: DataFrame, max_size: int = 10_000) -> DataFrame:
     """Per language of ``lines`` (lang, text) the merges in the order learned: lang, id, left, right.
 
@@ -133,42 +212,40 @@ def learn_merges(lines: DataFrame, max_size: int = 10_000) -> DataFrame:
     counted = lines.select("lang", F.explode(pieces("text")).alias("piece")).groupBy("lang", "piece").agg(F.count("*").alias("n"))
     words = materialized(counted.select("lang", F.col("piece").cast("binary").alias("piece"), "n").mapInArrow(_pack, PACKED), "subword_pieces")
     merges: dict[str, list[int]] = {}
-    steps: dict[str, list] = {}
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "pair")
-    for count in range(1, max_size):
-        full = [lang for lang, known in merges.items() if len(known) >= max_size - FIRST_MERGE]
-        pairs = words.mapInArrow(_count_pairs(steps), "lang string, pair long, n long").groupBy("lang", "pair").agg(F.sum("n").alias("n")).where("n > 1")
-        top = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= CANDIDATES).collect()
-        candidates = {lang: np.array([r.pair for r in sorted((r for r in top if r.lang == lang), key=lambda r: r.rank)]) for lang in {r.lang for r in top} if lang not in full}
-        if not candidates or max_size <= FIRST_MERGE:
+    order, follow = Window.partitionBy("lang").orderBy(F.desc("n"), "pair"), MAX_FOLLOWED
+    while max_size > FIRST_MERGE:
+        pairs = words.mapInArrow(_count_pairs, "lang string, pair long, n long").groupBy("lang", "pair").agg(F.sum("n").alias("n")).where("n > 1")
+        ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= MAX_FOLLOWED).orderBy("lang", "rank").collect()
+        top: dict[str, list] = {}
+        for r in ranked:
+            if len(merges.get(r.lang, [])) < max_size - FIRST_MERGE:
+                top.setdefault(r.lang, []).append((r.pair, r.n))
+        if not top:
             break
-        touched = words.mapInArrow(_first_touch(steps, candidates), "lang string, rank long").groupBy("lang").agg(F.min("rank").alias("rank")).collect()
-        for lang, rank in touched:
-            if lang in candidates:
-                known = merges.setdefault(lang, [])
-                new = candidates[lang][:max(rank, 1)][:max_size - FIRST_MERGE - len(known)]
-                by_key = np.argsort(new)
-                steps.setdefault(lang, []).append((new[by_key], by_key + FIRST_MERGE + len(known)))
-                known += new.tolist()
-        if count % STORE_EVERY == 0:
-            words, steps = materialized(words.mapInArrow(_repack(steps), PACKED), "subword_pieces"), {}
+        top = {lang: np.array(rows).T for lang, rows in top.items()}
+        follow = min(2 * follow, MAX_FOLLOWED)
+        while (stretches := _collect_stretches(words, {lang: known[0, :follow] for lang, known in top.items()})) is None:
+            follow = max(follow // 4, 1)
+        steps = {}
+        for lang, (known, totals) in top.items():
+            have = merges.setdefault(lang, [])
+            every = len(totals) <= follow and len(totals) < MAX_FOLLOWED  # then all others occur once
+            last = (-2, np.inf) if every else (-totals[:follow][-1], known[:follow][-1])
+            new = np.array(_next_merges(known[:follow], totals[:follow], last, stretches.get(lang, []), FIRST_MERGE + len(have), max_size - FIRST_MERGE - len(have)))
+            by_key = np.argsort(new)
+            steps[lang] = new[by_key], by_key + FIRST_MERGE + len(have)
+            have += new.tolist()
+        words = materialized(words.mapInArrow(_repack(steps), PACKED), "subword_pieces")
     rows = [(lang, FIRST_MERGE + i, pair >> 31, pair & ((1 << 31) - 1)) for lang, known in merges.items() for i, pair in enumerate(known)]
     return spark.createDataFrame(rows, "lang string, id int, left int, right int")
 
 
 def _encoded(texts: pa.Array, known: np.ndarray, new: np.ndarray) -> list[np.ndarray]:
-    """The ids of every piece: of the pairs in it, the one learned first is joined, again and again."""
+    """The ids of every piece."""
     sizes = np.array([len(t) for t in texts.to_pylist()], np.int64)
     ids = np.full(sizes.sum() + len(sizes), -1)
     ids[np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)), sizes)] = np.frombuffer(b"".join(texts.to_pylist()), np.uint8).astype(np.int64) + FIRST_BYTE
-    while len(ids):
-        found = np.append(_look_up(_keys(ids), known, new), np.iinfo(np.int64).max)
-        ends = np.flatnonzero(ids < 0)
-        first = np.minimum.reduceat(found, np.concatenate([[0], ends[:-1] + 1]))
-        hits = np.flatnonzero((found == np.repeat(first, np.diff(ends, prepend=-1))) & (found < np.iinfo(np.int64).max))
-        if not len(hits):
-            break
-        ids, _ = _join_pairs(ids, hits, found[hits])
+    ids = _merged(ids, known, new)
     return np.split(ids, np.flatnonzero(ids < 0) + 1)[:-1]
 
 

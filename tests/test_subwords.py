@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from corpuskit.plans import subwords
 from corpuskit.plans.subwords import decode_subwords, encode_subwords, learn_merges
 from corpuskit.sources.tables import read_table
 
@@ -58,6 +59,28 @@ def test_merges_equal_those_learned_one_at_a_time(spark, max_size):
         assert [r.id for r in got if r.lang == lang] == list(range(260, 260 + len(expected)))
 
 
+@pytest.mark.parametrize("followed,stretched", [(1, 200_000), (7, 200_000), (2000, 40), (5, 0)])
+def test_merges_do_not_depend_on_how_many_pairs_are_followed(spark, monkeypatch, followed, stretched):
+    monkeypatch.setattr(subwords, "MAX_FOLLOWED", followed)
+    monkeypatch.setattr(subwords, "MAX_STRETCHED", stretched)
+    rows = made_up_lines()[:40]
+    merges = learn_merges(spark.createDataFrame(rows, SCHEMA), 285).orderBy("id").collect()
+    for lang in ("en", "ja"):
+        assert [(r.left, r.right) for r in merges if r.lang == lang] == plain_merges([t for _, other, t in rows if other == lang], 285)
+
+
+def test_one_count_of_the_text_serves_many_merges(spark):
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefghij", k=draw.randint(3, 9))) for _ in range(400)]
+    texts = [" ".join(draw.choices(words, k=12)) for _ in range(300)]
+    spark.sparkContext.setJobGroup("subword merges", "")
+    merges = learn_merges(spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], SCHEMA), 1000).orderBy("id").collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("subword merges")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [(r.left, r.right) for r in merges] == plain_merges(texts, 1000)
+    assert 0 < len(jobs) < 60
+
+
 def test_encoding_applies_merges_in_order_and_spells_the_text(spark, data_dir):
     rows = made_up_lines()
     lines = spark.createDataFrame(rows, SCHEMA)
